@@ -111,6 +111,12 @@ def counted_transactions(txns: DataFrame, first: dt.date | None = None,
     return out.dropDuplicates(["txn_id"])
 
 
+def month_before(d: dt.date) -> dt.date:
+    """One calendar month before ``d`` (same day, or the shorter month's last day)."""
+    last_prev = d.replace(day=1) - dt.timedelta(days=1)
+    return last_prev.replace(day=min(d.day, last_prev.day))
+
+
 def _scan_bounds(first: dt.date, last: dt.date) -> tuple[dt.date, dt.date]:
     """Oldest transaction date any cycle closing in [first, last] can hold."""
     prev_month = (first.replace(day=1) - dt.timedelta(days=1)).replace(day=1)

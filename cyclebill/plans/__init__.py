@@ -18,9 +18,25 @@ _HERE = Path(__file__).resolve().parent
 
 
 def sql_text(name: str) -> str | None:
-    """DuckDB SQL stating what job ``name`` returns, when one is written."""
+    """DuckDB SQL stating what job ``name`` returns, when one is written.
+
+    A statement may use another job's result as ``{{other_name}}``; it is
+    replaced by that job's SQL in parentheses.
+    """
     p = _HERE / f"{name}.sql"
-    return p.read_text() if p.exists() else None
+    if not p.exists():
+        return None
+    text = p.read_text()
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        inner = sql_text(text[start + 2:end].strip())
+        text = text[:start] + "(" + _strip_comments(inner) + ")" + text[end + 2:]
+    return text
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
 def sql_names() -> list[str]:
