@@ -40,4 +40,5 @@ def _strip_comments(sql: str) -> str:
 
 
 def sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    """Jobs with a SQL statement (files starting with ``_`` are shared parts)."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cyclebill.operators import quality as Q
-from cyclebill.schema import CARD_TXNS, TEXT_LIMITS
+from cyclebill.schema import CARD_TXNS, QUARANTINE, TEXT_LIMITS
 from cyclebill.session import fresh_dir
 from cyclebill.sources import dated
 from cyclebill.sources.tables import BillingTables
@@ -97,7 +97,7 @@ def admit_transactions(spark: SparkSession, data_dir: str,
     txn_path, q_path = f"{root}/transactions", f"{root}/quarantine"
     for path in (txn_path, q_path):
         if dated.exists(spark, path):
-            seen = spark.read.parquet(path).select("txn_id")
+            seen = spark.read.schema(QUARANTINE).parquet(path).select("txn_id")
             decided = decided.join(seen, "txn_id", "left_anti")
     cols = [f.name for f in CARD_TXNS.fields]
     decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
@@ -108,6 +108,6 @@ def admit_transactions(spark: SparkSession, data_dir: str,
     admitted = spark.read.schema(CARD_TXNS).parquet(txn_path).select(
         "txn_id", F.lit(True).alias("accepted"),
         F.array().cast("array<string>").alias("reasons"))
-    rejected = spark.read.parquet(q_path).select(
+    rejected = spark.read.schema(QUARANTINE).parquet(q_path).select(
         "txn_id", F.lit(False).alias("accepted"), "reasons")
     return admitted.unionByName(rejected)

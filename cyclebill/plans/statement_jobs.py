@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cyclebill.operators import outbox as O
 from cyclebill.operators import pdf
 from cyclebill.operators import statements as ST
+from cyclebill.schema import MANIFEST, OUTBOX
 from cyclebill.session import fresh_dir
 from cyclebill.sources import dated
 from cyclebill.sources.statement_files import read_statement_files
@@ -77,7 +78,7 @@ def render_bills(spark: SparkSession, bills: DataFrame, cards: DataFrame,
     pages = ST.statement_pages(headers, ST.bill_lines(billed, txns))
     folder = f"{root}/pdfs"
     pdf.write_statement_pdfs(pages, folder).write.mode("overwrite").parquet(f"{root}/manifest")
-    manifest = spark.read.parquet(f"{root}/manifest")
+    manifest = spark.read.schema(MANIFEST).parquet(f"{root}/manifest")
     files = read_statement_files(spark, folder)
     return manifest.join(files.select("file_name", "content"), "file_name").select(
         "bill_id", "file_name", "pages", "content")
@@ -108,7 +109,8 @@ def missing_from_folder(spark: SparkSession, data_dir: str, folder: str) -> Data
 def write_outbox(spark: SparkSession, outbox: DataFrame, path: str) -> None:
     """Append e-mails whose bill_id is not in the outbox yet."""
     if dated.exists(spark, path):
-        outbox = outbox.join(spark.read.parquet(path).select("bill_id"), "bill_id", "left_anti")
+        stored = spark.read.schema(OUTBOX).parquet(path).select("bill_id")
+        outbox = outbox.join(stored, "bill_id", "left_anti")
     outbox.write.mode("append").parquet(path)
 
 
@@ -126,4 +128,4 @@ def build_outbox_from_folder(spark: SparkSession, data_dir: str, folder: str,
     write_outbox(spark, O.mail_outbox(mailing, files), f"{out_root}/outbox")
     O.missing_statements(mailing, files).write.mode("overwrite").parquet(
         f"{out_root}/missing_statements")
-    return spark.read.parquet(f"{out_root}/outbox")
+    return spark.read.schema(OUTBOX).parquet(f"{out_root}/outbox")

@@ -116,3 +116,22 @@ PAYMENT_STATUSES = ["SUCCESS", "FAILED", "PENDING"]
 
 # Column defaults of the billing schema, applied when a column is not given.
 CARD_DEFAULTS = {"grace_days": 2, "card_status": "ACTIVE"}
+
+
+def _with(base: StructType, names: list[str], *extra: tuple[str, object]) -> StructType:
+    fields = [base[n] for n in names] + [StructField(n, t, True) for n, t in extra]
+    return StructType([StructField(f.name, f.dataType, True) for f in fields])
+
+
+# Outputs of the billing day, read back with these schemas.
+DECISIONS = _with(BILLS, BILL_COLUMNS, ("bill_id", LongType()), ("outcome", StringType()),
+                  ("reasons", ArrayType(StringType())), ("run_date", DateType()))
+REJECTS = _with(BILLS, BILL_COLUMNS, ("reasons", ArrayType(StringType())),
+                ("run_date", DateType()))
+DATED_BILL_LINES = _with(BILL_LINES, BILL_LINES.fieldNames(), ("run_date", DateType()))
+MANIFEST = _s(("bill_id", LongType()), ("file_name", StringType()), ("pages", IntegerType()),
+              ("path", StringType()))
+OUTBOX = _s(("bill_id", LongType()), ("recipient", StringType()), ("subject", StringType()),
+            ("body", StringType()), ("importance", StringType()),
+            ("attachment_name", StringType()), ("attachment_base64", StringType()))
+QUARANTINE = _with(CARD_TXNS, CARD_TXNS.fieldNames(), ("reasons", ArrayType(StringType())))
