@@ -231,3 +231,21 @@ def public_card_totals(totals: DataFrame) -> DataFrame:
     return totals.select(*CYCLE_KEY, "total_amount",
                          F.col("cash_fee_total").cast(DecimalType(22, 4)).alias("cash_fee_total"),
                          "txn_count")
+
+
+def billing_day_summary(cards: DataFrame, first: str | dt.date, last: str | dt.date) -> DataFrame:
+    """Due cards per run date of [first, last]; ``no_cards_due`` marks empty days.
+
+    Cards are counted per billing day first (one row per distinct day), then
+    matched to a calendar of the run dates, so the work does not multiply
+    cards by days.
+    """
+    a, b = as_date(first), as_date(last)
+    spark = cards.sparkSession
+    calendar = (spark.range((b - a).days + 1)
+                .select(F.date_add(F.lit(a), F.col("id").cast("int")).alias("run_date"))
+                .withColumn("billing_day", F.dayofmonth("run_date")))
+    per_day = cards.groupBy("billing_day").agg(F.count(F.lit(1)).alias("due_cards"))
+    due = F.coalesce(F.col("due_cards"), F.lit(0)).cast("bigint")
+    return (calendar.join(per_day, "billing_day", "left")
+            .select("run_date", due.alias("due_cards"), (due == 0).alias("no_cards_due")))

@@ -78,9 +78,13 @@ def apply_payments(bills: DataFrame, payments: DataFrame, as_of: dt.date) -> Dat
             .drop("_paid"))
 
 
-def is_overdue(as_of: dt.date) -> Column:
+def _day(as_of: dt.date | Column) -> Column:
+    return as_of if isinstance(as_of, Column) else F.lit(as_of)
+
+
+def is_overdue(as_of: dt.date | Column) -> Column:
     """Past the deadline with less than min(minimum due, total) paid by then."""
-    return ((F.lit(as_of) > F.col("deadline"))
+    return ((_day(as_of) > F.col("deadline"))
             & (F.col("paid_by_deadline") < F.least("minimum_due", "total_amount")))
 
 
@@ -109,14 +113,14 @@ def fee_for(amount: Column, slabs: DataFrame) -> Column:
     return (expr if expr is not None else F.lit(None)).cast(MONEY)
 
 
-def interest(remaining_amount: Column, due_date: Column, as_of: dt.date,
+def interest(remaining_amount: Column, due_date: Column, as_of: dt.date | Column,
              annual_rate: Decimal) -> tuple[Column, Column]:
     """(days_past_due, interest): remaining x rate x days / 365, half-up to cents.
 
     Computed in integer units so that rounding is exact: K = remaining x rate
     x days in ten-thousandths, cents = floor((2K + 36500) / 73000).
     """
-    days = F.greatest(F.datediff(F.lit(as_of), due_date), F.lit(0)).cast("int")
+    days = F.greatest(F.datediff(_day(as_of), due_date), F.lit(0)).cast("int")
     k = (remaining_amount * dec(annual_rate) * days * F.lit(10000)).cast(DecimalType(38, 0))
     cents = F.floor((k * 2 + F.lit(36500)) / F.lit(73000))
     value = F.when(days > 0, (cents / F.lit(100)).cast(MONEY)).otherwise(zero_money())
@@ -189,3 +193,48 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
                  F.sort_array(F.collect_list("payment_id")).cast(ArrayType(LongType()))
                  .alias("payment_ids"))
             .filter(F.col("payment_count") >= 2))
+
+
+def servicing_rollforward(bills: DataFrame, cards: DataFrame, payments: DataFrame,
+                          slabs: DataFrame, as_of: dt.date, annual_rate: Decimal) -> DataFrame:
+    """Roll each card's account forward bill by bill.
+
+    Each stored bill is serviced at the date the card's next bill closes (the
+    last one at ``as_of``): payments received by then, the late fee when it is
+    overdue by then, and interest on what remains for the days past due.  The
+    closing balance carries into the next bill as its opening balance:
+    closing = opening + purchases + late fee + interest - payments.
+
+    The per-card window holds one row per stored bill (about one a month), so
+    even the busiest card is a short partition.
+    """
+    w = Window.partitionBy("card_id").orderBy("bill_date", "bill_id")
+    period = bills.withColumn("service_date",
+                              F.coalesce(F.lead("bill_date").over(w), F.lit(as_of)))
+    with_deadline = bill_deadlines(period, cards)
+    pay = counted_payments(payments).groupBy("bill_id", "payment_date").agg(
+        F.sum("amount").alias("amt"))
+    keyed = pay.join(with_deadline.select("bill_id", "deadline", "service_date"), "bill_id")
+    sums = keyed.groupBy("bill_id").agg(
+        F.sum(F.when(F.col("payment_date") <= F.col("service_date"), F.col("amt"))).alias("_p"),
+        F.sum(F.when(F.col("payment_date") <= F.col("deadline"), F.col("amt"))).alias("_d"))
+    pos = (with_deadline.join(sums, "bill_id", "left")
+           .withColumn("paid_amount", _paid(F.col("_p")))
+           .withColumn("paid_by_deadline", _paid(F.col("_d"))))
+    overdue = is_overdue(F.col("service_date"))
+    rem = remaining(F.col("total_amount"), F.col("paid_amount"))
+    _, charged = interest(rem, F.col("due_date"), F.col("service_date"), annual_rate)
+    fee = F.when(overdue, fee_for(remaining(F.col("total_amount"), F.col("paid_by_deadline")),
+                                  slabs)).otherwise(zero_money())
+    step = pos.select("card_id", "bill_id", "bill_date", "service_date",
+                      F.col("total_amount").alias("purchases"),
+                      F.col("paid_amount").alias("payments"),
+                      fee.alias("late_fee"), charged.alias("interest"))
+    change = F.col("purchases") + F.col("late_fee") + F.col("interest") - F.col("payments")
+    money = DecimalType(20, 2)
+    closing = F.sum(change).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast(money)
+    return (step.withColumn("closing_balance", closing)
+            .withColumn("opening_balance",
+                        (F.col("closing_balance") - change).cast(money))
+            .select("card_id", "bill_id", "bill_date", "service_date", "opening_balance",
+                    "purchases", "payments", "late_fee", "interest", "closing_balance"))

@@ -63,3 +63,9 @@ def generate_bills_clamped(spark: SparkSession, data_dir: str, first: str = RANG
     t = BillingTables(spark, data_dir)
     policy = B.BillingPolicy(clamp_month_end=True)
     return B.generate_bills(t.cards, t.card_txns, first, last, policy)
+
+
+def billing_day_summary(spark: SparkSession, data_dir: str, first: str = "2025-01-01",
+                        last: str = "2025-12-31") -> DataFrame:
+    """Cards due on each run date of a year, flagging days with none."""
+    return B.billing_day_summary(BillingTables(spark, data_dir).cards, first, last)

@@ -131,3 +131,11 @@ def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment references collected successfully more than once."""
     return S.duplicate_payments(BillingTables(spark, data_dir).payments)
+
+
+def monthly_servicing_rollforward(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
+                                  annual_rate: str = ANNUAL_RATE) -> DataFrame:
+    """Each card's account rolled forward bill by bill, carrying the balance."""
+    t = BillingTables(spark, data_dir)
+    return S.servicing_rollforward(t.bills, t.cards, t.payments, t.late_fee_config, _d(as_of),
+                                   Decimal(annual_rate))
