@@ -100,15 +100,24 @@ def counted_transactions(txns: DataFrame, first: dt.date | None = None,
                          last: dt.date | None = None) -> DataFrame:
     """Transactions that count towards bills: ``amount > 0``, once per ``txn_id``.
 
-    Optional literal date bounds are applied before deduplication so that the
-    Parquet scan skips row groups outside them.
+    Rows that share a ``txn_id`` are identical copies, so removing repeated
+    rows (``distinct`` over the selected columns) keeps exactly one per
+    ``txn_id``; it plans as a hash aggregate with map-side partial
+    deduplication.  Optional literal date bounds are applied first so that
+    the Parquet scan skips row groups outside them.
     """
+    return dated_positive(txns, first, last).distinct()
+
+
+def dated_positive(txns: DataFrame, first: dt.date | None = None,
+                   last: dt.date | None = None) -> DataFrame:
+    """Rows with ``amount > 0`` inside optional literal date bounds."""
     out = txns.filter(F.col("amount") > 0)
     if first is not None:
         out = out.filter(F.col("txn_date") >= F.lit(first))
     if last is not None:
         out = out.filter(F.col("txn_date") <= F.lit(last))
-    return out.dropDuplicates(["txn_id"])
+    return out
 
 
 def month_before(d: dt.date) -> dt.date:
@@ -143,6 +152,11 @@ def cycle_transactions(cards: DataFrame, txns: DataFrame, first: str | dt.date,
                        policy: BillingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Counted transactions of cards with a cycle closing in [first, last].
 
+    Plan: literal date bounds and ``amount > 0`` reach the Parquet scan; the
+    card terms are joined next (a broadcast when Spark measures them small,
+    otherwise a shuffle join whose hot-card partition AQE splits); repeats
+    are removed with a hash aggregate; cycles come from column expressions.
+
     One row per (cycle, transaction): with the strict calendar a transaction
     dated on a closing day appears in both cycles that share that day.
     Columns: card_id, billing_start_date, billing_end_date, txn_id, txn_date,
@@ -151,11 +165,13 @@ def cycle_transactions(cards: DataFrame, txns: DataFrame, first: str | dt.date,
     a = as_date(first)
     b = as_date(last) if last is not None else a
     lo, hi = _scan_bounds(a, b)
-    counted = counted_transactions(
-        txns.select("txn_id", "card_id", "txn_date", "amount", "txn_type"), lo, hi)
+    rows = dated_positive(txns.select("txn_id", "card_id", "txn_date", "amount", "txn_type"),
+                          lo, hi)
     terms = _due_day_filter(cards, date_range(a, b), policy).select(
         "card_id", "billing_day", "due_days")
-    joined = counted.join(terms, "card_id")
+    # Join the (often very selective) card terms before removing repeats, so
+    # only transactions of cards that can close in the range are shuffled.
+    joined = rows.join(terms, "card_id").distinct()
     day = F.col("billing_day")
     if policy.clamp_month_end:
         with_cycles = joined.withColumn("cycle", cal.clamped_cycle(F.col("txn_date"), day))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cyclebill.functions import calendar as cal
-from cyclebill.operators.billing import as_date, counted_transactions
+from cyclebill.operators.billing import as_date, counted_transactions, dated_positive
 
 
 def transactions_with_cycles(cards: DataFrame, txns: DataFrame, first: str | dt.date,
@@ -24,13 +24,12 @@ def transactions_with_cycles(cards: DataFrame, txns: DataFrame, first: str | dt.
     """Counted transactions of known cards with the array ``cycles`` of the
     strict cycles (closing in [first, last]) that hold each one."""
     a, b = as_date(first), as_date(last)
-    counted = counted_transactions(
-        txns.select("txn_id", "card_id", "txn_date", "amount", "created_ts"),
-        None, as_date(txn_until) if txn_until else None)
+    rows = dated_positive(txns.select("txn_id", "card_id", "txn_date", "amount", "created_ts"),
+                          None, as_date(txn_until) if txn_until else None)
     terms = cards.select("card_id", "billing_day")
     cands = cal.strict_candidate_closes(F.col("txn_date"), F.col("billing_day"))
     in_span = F.filter(cands, lambda c: c["billing_end_date"].between(F.lit(a), F.lit(b)))
-    return counted.join(terms, "card_id").withColumn("cycles", in_span)
+    return rows.join(terms, "card_id").distinct().withColumn("cycles", in_span)
 
 
 def unbilled_transactions(cards: DataFrame, txns: DataFrame, first, last,

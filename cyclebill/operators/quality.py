@@ -137,12 +137,13 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Every violation of every rule over the given billing tables."""
     parts = []
     for name, df in tables.items():
-        if name in REQUIRED_COLUMNS:
-            parts.append(check_not_null(df, name))
+        # Not-null and row rules of a table are evaluated in one scan.
+        rules = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(name, [])]
+        rules += [(n, _violated(cond)) for n, cond in row_rules(name)]
+        if rules:
+            parts.append(_rules_to_rows(df, name, rules))
         if name in PRIMARY_KEYS:
             parts.append(check_primary_key(df, name).select(*VIOLATION_COLUMNS))
-        if row_rules(name):
-            parts.append(check_rules(df, name))
     if "customers" in tables and "bills" in tables:
         parts.append(check_unique(tables["customers"], tables["bills"]))
     parts.append(check_foreign_keys(tables))
@@ -188,7 +189,7 @@ def transaction_reasons(txns: DataFrame, cards: DataFrame) -> DataFrame:
     key list is small enough and otherwise shuffles with skew splitting.
     """
     known = cards.select(F.col("card_id").alias("_known_card")).distinct()
-    t = txns.dropDuplicates(["txn_id"])
+    t = txns.distinct()
     j = t.join(known, t.card_id == known._known_card, "left")
     c = F.col
     reasons = F.array_compact(F.array(

@@ -26,7 +26,7 @@ def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 def customer_transactions(customers: DataFrame, cards: DataFrame, txns: DataFrame) -> DataFrame:
     """Every transaction (once per txn_id) with its card holder."""
-    t = txns.select("txn_id", "card_id", "amount").dropDuplicates(["txn_id"])
+    t = txns.select("txn_id", "card_id", "amount").distinct()
     return (t.join(cards.select("card_id", "customer_id"), "card_id")
             .join(customers.select("customer_id", "full_name"), "customer_id")
             .select("customer_id", "full_name", "card_id", "txn_id", "amount"))
@@ -126,11 +126,11 @@ def approx_bill_total_quantiles(bills: DataFrame, quantiles=(0.5, 0.9, 0.99),
 def heavy_cards(txns: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Cards holding at least ``min_share`` of all distinct transactions.
 
-    Transactions are deduplicated on the evenly spread ``txn_id`` first; the
+    Repeated rows are removed first (a shuffle on the evenly spread ids); the
     per-card count then aggregates partially on each task, so a card holding a
     third of all rows still costs one row per task in the final shuffle.
     """
-    per_card = (txns.select("txn_id", "card_id").dropDuplicates(["txn_id"])
+    per_card = (txns.select("txn_id", "card_id").distinct()
                 .groupBy("card_id").agg(F.count(F.lit(1)).alias("n")))
     total = per_card.agg(F.sum("n")).first()[0] or 0
     if total == 0:

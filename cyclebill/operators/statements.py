@@ -40,12 +40,15 @@ def bill_lines(bills: DataFrame, txns: DataFrame) -> DataFrame:
     """(bill_id, txn_id, txn_type, amount): counted transactions inside each
     bill's stored period.
 
-    Transactions are limited to the overall date span of the bills before
-    deduplication; the join is on card_id with the period as a range
-    condition, which AQE splits when one card dominates.
+    Transactions are limited to the overall date span of the bills (one
+    scalar aggregate over the bills) before deduplication, so the scan skips
+    the rest of the history; the join is on card_id with the period as a
+    range condition, and AQE splits the partition of a dominant card.
     """
     b = bills.select("bill_id", "card_id", "billing_start_date", "billing_end_date")
-    t = counted_transactions(txns.select("txn_id", "card_id", "txn_date", "txn_type", "amount"))
+    lo, hi = b.agg(F.min("billing_start_date"), F.max("billing_end_date")).first()
+    t = counted_transactions(txns.select("txn_id", "card_id", "txn_date", "txn_type", "amount"),
+                             lo, hi)
     j = b.join(t, (b.card_id == t.card_id)
                & t.txn_date.between(b.billing_start_date, b.billing_end_date))
     return j.select(b.bill_id, t.txn_id, t.txn_type, t.amount)
