@@ -32,8 +32,8 @@ from cyclebill.operators import outbox as O
 from cyclebill.operators import store as ST
 from cyclebill.operators.billing import as_date
 from cyclebill.plans.statement_jobs import render_bills, write_outbox
-from cyclebill.schema import (BILLS, CYCLE_KEY, DATED_BILL_LINES, DECISIONS, MANIFEST,
-                              OUTBOX, REJECTS)
+from cyclebill.schema import (BILLS, CANDIDATES, CYCLE_KEY, DATED_BILL_LINES, DECISIONS,
+                              MANIFEST, OUTBOX, REJECTS)
 from cyclebill.session import fresh_dir
 from cyclebill.sources import dated, snapshot
 from cyclebill.sources.statement_files import read_statement_files
@@ -72,15 +72,17 @@ class BillStore:
 
 
 def store_bills_for(spark: SparkSession, cards: DataFrame, txns: DataFrame, store: BillStore,
-                    root: str, first: dt.date, last: dt.date | None = None) -> DataFrame:
+                    root: str, first: dt.date, last: dt.date | None = None,
+                    candidates: DataFrame | None = None) -> DataFrame:
     """Decide, number and store the bills of run dates [first, last] (one job).
 
+    Candidates are computed from ``cards`` and ``txns`` unless given.
     Decisions are written first and read back, so the appended rows and the
     returned decisions carry the same ids even if the store changes later.
     Returns the decisions of the run.
     """
     last = last or first
-    cands = B.generate_bills(cards, txns, first, last)
+    cands = candidates if candidates is not None else B.generate_bills(cards, txns, first, last)
     decisions = ST.decide_bills(cands, store.closing(first, last),
                                 ST.max_id(store.all(), "bill_id"))
     dec_path = f"{root}/bill_decisions"
@@ -295,11 +297,22 @@ def catch_up_billing_days(spark: SparkSession, data_dir: str, first: str = "2025
     root = out_root or fresh_dir(spark, "catch_up_billing_days")
     t = BillingTables(spark, data_dir)
     store = BillStore(spark, t.bills, root)
-    days = B.date_range(first, last)
+    a, b = as_date(first), as_date(last)
+    # The candidate bills of every day come from one pass over the
+    # transactions, stored per run date; each daily run reads its partition.
+    cand_path = f"{root}/bill_candidates"
+    cands = B.generate_bills(t.cards, t.card_txns, a, b)
+    dated_cands = cands.withColumn(dated.DATE_COLUMN, F.col("bill_date"))
+    dated_cands.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(dated.DATE_COLUMN).parquet(cand_path)
+    stored_cands = spark.read.schema(CANDIDATES).parquet(cand_path)
+    days = B.date_range(a, b)
     for i in range(0, len(days), days_per_run):
         chunk = days[i:i + days_per_run]
-        store_bills_for(spark, t.cards, t.card_txns, store, root, chunk[0], chunk[-1])
-    a, b = as_date(first), as_date(last)
+        part = stored_cands.filter(F.col(dated.DATE_COLUMN).between(F.lit(chunk[0]),
+                                                                    F.lit(chunk[-1])))
+        store_bills_for(spark, t.cards, t.card_txns, store, root, chunk[0], chunk[-1],
+                        part.drop(dated.DATE_COLUMN))
     return (store.appended().filter(F.col("bill_date").between(F.lit(a), F.lit(b)))
             .select("bill_id", *CYCLE_KEY[:1], "billing_start_date", "billing_end_date",
                     "bill_date", "due_date", "total_amount", "minimum_due", "total_charges"))

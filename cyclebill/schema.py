@@ -135,3 +135,4 @@ OUTBOX = _s(("bill_id", LongType()), ("recipient", StringType()), ("subject", St
             ("body", StringType()), ("importance", StringType()),
             ("attachment_name", StringType()), ("attachment_base64", StringType()))
 QUARANTINE = _with(CARD_TXNS, CARD_TXNS.fieldNames(), ("reasons", ArrayType(StringType())))
+CANDIDATES = _with(BILLS, BILL_COLUMNS, ("run_date", DateType()))
