@@ -8,12 +8,13 @@ serialisation (``operators.pdf``) runs in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, StructField, StructType
 
 from cyclebill.functions.text import digits, money_text, or_na, statement_file_name
 from cyclebill.operators.billing import counted_transactions
+from cyclebill.operators.ids import assign_ids
 
 FIRST_PAGE_LINES = 28
 LATER_PAGE_LINES = 45
@@ -84,12 +85,11 @@ def page_count(lines):
 def statement_layout(lines: DataFrame) -> DataFrame:
     """Line number, page and vertical position of each statement line.
 
-    The numbering window is partitioned by bill; a bill's lines are one
-    monthly cycle of one card.
+    Lines are numbered per bill with ``assign_ids(group_by=bill_id)``, which
+    spreads a very long bill (a busy card's cycle) over several tasks.
     """
-    w = Window.partitionBy("bill_id").orderBy("txn_id")
-    n = F.row_number().over(w)
-    return (lines.withColumn("line_no", n.cast("int"))
+    numbered = assign_ids(lines, ["txn_id"], "line_no", 0, group_by=["bill_id"])
+    return (numbered.withColumn("line_no", F.col("line_no").cast("int"))
             .withColumn("page_no", page_of(F.col("line_no")).cast("int"))
             .withColumn("y", y_of(F.col("line_no")).cast("int")))
 

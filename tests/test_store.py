@@ -75,3 +75,18 @@ def test_billing_day_rerun_and_empty_day(spark, sf0001, tmp_path):
         counts = {r.output: r.row_count for r in empty.collect()}
         assert counts == {k: 0 for k in BD.OUTPUTS}
         assert not (tmp_path / "e" / "snapshot").exists()
+
+
+def test_grouped_ids_restart_per_group(spark):
+    # One group holds a third of the rows, as a hot card would.
+    df = spark.range(0, 6000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 97 + 2).alias("g"),
+        (F.col("id") * 7919 % 6007).alias("k"))
+    got = assign_ids(df.repartition(11), ["k"], "n", 0, partitions=6, group_by=["g"])
+    rows = {(r.g, r.k): r.n for r in got.collect()}
+    expected = {}
+    by_group = {}
+    for g, k in sorted(rows):
+        by_group[g] = by_group.get(g, 0) + 1
+        expected[(g, k)] = by_group[g]
+    assert rows == expected
