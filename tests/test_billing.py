@@ -23,7 +23,8 @@ def txns_df(spark, rows):
     return spark.createDataFrame(full, CARD_TXNS)
 
 
-# Seed scenario: ten cards, one per customer, 23 March 2026 transactions.
+# Seed scenario, made up for the test: ten cards, one per customer, 23 March 2026
+# transactions, with bills derived by hand from the billing rules.
 SEED_CARDS = [(101, 1, 1, 20), (102, 2, 5, 18), (103, 3, 10, 20), (104, 4, 12, 15),
               (105, 5, 15, 20), (106, 6, 18, 22), (107, 7, 20, 18), (108, 8, 22, 20),
               (109, 9, 25, 15), (110, 10, 28, 20)]
