@@ -32,43 +32,46 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def assign_ids(df: DataFrame, order_by: list[str | Column], id_col: str,
-               start_after: int | Column = 0, partitions: int | None = None,
-               group_by: list[str] | None = None) -> DataFrame:
-    """Add ``id_col`` = ``start_after`` + row number in ``order_by`` order.
-
-    With ``group_by`` the numbering restarts at 1 (plus ``start_after``) in
-    every group, like ``row_number() over (partition by group order by ...)``,
-    but a large group is spread over several range partitions instead of
-    being handled by one task: the offsets come from per-(group, partition)
-    counts, a table with at most one row per group and partition.
-    """
+               start_after: int | Column = 0, partitions: int | None = None) -> DataFrame:
+    """Add ``id_col`` = ``start_after`` + global row number in ``order_by`` order."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    groups = list(group_by or [])
-    keys = [*groups, *order_by]
     shared_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    ranged = (df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
               .checkpoint(eager=True))
     base = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
-    if not groups:
-        counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-        offsets = counts.select(
-            "_part",
-            (F.sum("_n").over(Window.orderBy("_part")
-                              .rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
-        return (ranged.join(F.broadcast(offsets), "_part")
-                .withColumn(id_col, (base + F.coalesce(F.col("_before"), F.lit(0))
-                                     + F.col("_pos") + 1).cast("bigint"))
-                .drop("_part", "_pos", "_before"))
-    # Rows of one group are contiguous inside a range partition, so a row's
-    # rank within its group there is its position minus the group's first
-    # position; earlier partitions of the same group supply the offset.
-    counts = ranged.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"),
-                                                   F.min("_pos").alias("_first"))
-    w = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*groups, "_part", "_first", F.sum("_n").over(w).alias("_before"))
-    return (ranged.join(offsets, [*groups, "_part"])
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part")
+                          .rowsBetween(Window.unboundedPreceding, -1))).alias("_before"))
+    return (ranged.join(F.broadcast(offsets), "_part")
             .withColumn(id_col, (base + F.coalesce(F.col("_before"), F.lit(0))
-                                 + F.col("_pos") - F.col("_first") + 1).cast("bigint"))
-            .drop("_part", "_pos", "_before", "_first"))
+                                 + F.col("_pos") + 1).cast("bigint"))
+            .drop("_part", "_pos", "_before"))
+
+
+def number_within_groups(df: DataFrame, group: str, order_key: str, id_col: str,
+                         bucket_width: int = 1 << 20) -> DataFrame:
+    """Add ``id_col`` = 1, 2, ... per ``group`` in ascending ``order_key``.
+
+    Equal to ``row_number() over (partition by group order by order_key)``
+    for an integer key unique within each group, without one task ever
+    holding a whole group: rows are ranked inside (group, key bucket) slices
+    of at most ``bucket_width`` rows, and each slice is offset by the row
+    counts of the group's earlier slices (one row per slice).  Everything is
+    hash-partitioned and deterministic, so recomputation after a lost
+    executor reproduces the same numbers.
+    """
+    bucket = F.floor(F.col(order_key) / F.lit(bucket_width)).cast("long")
+    sliced = df.withColumn("_bucket", bucket)
+    ranked = sliced.withColumn("_rank", F.row_number().over(
+        Window.partitionBy(group, "_bucket").orderBy(order_key)))
+    counts = sliced.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.partitionBy(group).orderBy("_bucket")
+                              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select(group, "_bucket", F.coalesce(before, F.lit(0)).alias("_before"))
+    return (ranked.join(offsets, [group, "_bucket"])
+            .withColumn(id_col, (F.col("_before") + F.col("_rank")).cast("bigint"))
+            .drop("_bucket", "_rank", "_before"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, Stru
 
 from cyclebill.functions.text import digits, money_text, or_na, statement_file_name
 from cyclebill.operators.billing import counted_transactions
-from cyclebill.operators.ids import assign_ids
+from cyclebill.operators.ids import number_within_groups
 
 FIRST_PAGE_LINES = 28
 LATER_PAGE_LINES = 45
@@ -85,10 +85,10 @@ def page_count(lines):
 def statement_layout(lines: DataFrame) -> DataFrame:
     """Line number, page and vertical position of each statement line.
 
-    Lines are numbered per bill with ``assign_ids(group_by=bill_id)``, which
-    spreads a very long bill (a busy card's cycle) over several tasks.
+    Lines are numbered per bill with ``number_within_groups``, which spreads a
+    very long bill (a busy card's cycle) over many small slices.
     """
-    numbered = assign_ids(lines, ["txn_id"], "line_no", 0, group_by=["bill_id"])
+    numbered = number_within_groups(lines, "bill_id", "txn_id", "line_no")
     return (numbered.withColumn("line_no", F.col("line_no").cast("int"))
             .withColumn("page_no", page_of(F.col("line_no")).cast("int"))
             .withColumn("y", y_of(F.col("line_no")).cast("int")))
@@ -193,7 +193,7 @@ def statement_pages(headers: DataFrame, lines: DataFrame) -> DataFrame:
     pages = (elements.groupBy("bill_id", "page_no")
              .agg(F.sort_array(F.collect_list(F.struct("seq", "bold", "size", "y", "text")))
                   .alias("elements")))
-    counts = lines.groupBy("bill_id").agg(F.count(F.lit(1)).alias("_lines"))
+    counts = laid.groupBy("bill_id").agg(F.max("line_no").alias("_lines"))
     meta = (headers.select("bill_id", "card_id").join(counts, "bill_id", "left")
             .select("bill_id", statement_file_name(F.col("bill_id"), F.col("card_id"))
                     .alias("file_name"),

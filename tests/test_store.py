@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from compare import rows_of_df
-from cyclebill.operators.ids import assign_ids
+from cyclebill.operators.ids import assign_ids, number_within_groups
 from cyclebill.plans import billing_day as BD
 from cyclebill.schema import DATED_BILL_LINES
 
@@ -82,7 +82,7 @@ def test_grouped_ids_restart_per_group(spark):
     df = spark.range(0, 6000).select(
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 97 + 2).alias("g"),
         (F.col("id") * 7919 % 6007).alias("k"))
-    got = assign_ids(df.repartition(11), ["k"], "n", 0, partitions=6, group_by=["g"])
+    got = number_within_groups(df.repartition(11), "g", "k", "n", bucket_width=64)
     rows = {(r.g, r.k): r.n for r in got.collect()}
     expected = {}
     by_group = {}
