@@ -200,3 +200,59 @@ def transaction_reasons(txns: DataFrame, cards: DataFrame) -> DataFrame:
         F.when(F.length("description") > 255, F.lit("description_too_long"))))
     return (j.withColumn("reasons", F.array_sort(reasons).cast(ArrayType(StringType())))
             .drop("_known_card").withColumn("accepted", F.size("reasons") == 0))
+
+
+def conform_to_schema(df: DataFrame, schema) -> DataFrame:
+    """Cast every column to its declared type; a value that does not fit
+    becomes NULL (and is then caught by the not-null and row rules)."""
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name)
+                       if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                       for f in schema.fields])
+
+
+def validated_insert(new: DataFrame, stored: DataFrame | None, table: str,
+                     parents: dict[str, DataFrame] | None = None,
+                     on_error: str = "split") -> tuple[DataFrame, DataFrame]:
+    """Split rows to insert into ``(accepted, rejected)``.
+
+    A row is rejected, with every reason that applies, when a required column
+    is NULL, a row rule fails, a reference names no parent row (parents are
+    given by table name), its key is NULL or repeats a stored key or another
+    new row, or a declared text length is exceeded.  ``on_error="fail"``
+    raises instead when any row would be rejected, as the database would for
+    the whole statement.
+    """
+    key = PRIMARY_KEYS.get(table)
+    c = F.col
+    reasons = [F.when(c(col).isNull(), F.lit(f"not_null:{col}"))
+               for col in REQUIRED_COLUMNS.get(table, []) if col in new.columns]
+    reasons += [F.when(_violated(cond), F.lit(name)) for name, cond in row_rules(table)]
+    reasons += [F.when(F.length(col) > n, F.lit(f"too_long:{col}"))
+                for col, n in TEXT_LIMITS.get(table, {}).items() if col in new.columns]
+    rows = new
+    for child, col, parent, pcol in FOREIGN_KEYS:
+        if child != table or not parents or parent not in parents:
+            continue
+        flag = f"_has_{col}"
+        keys = parents[parent].select(F.col(pcol).alias(f"_p_{col}")).distinct() \
+            .withColumn(flag, F.lit(True))
+        rows = rows.join(keys, rows[col] == keys[f"_p_{col}"], "left").drop(f"_p_{col}")
+        reasons.append(F.when(c(col).isNotNull() & c(flag).isNull(), F.lit(f"fk:{col}")))
+    if key is not None:
+        if stored is not None:
+            taken = stored.select(F.col(key).alias("_stored_key")).distinct() \
+                .withColumn("_taken", F.lit(True))
+            rows = rows.join(taken, rows[key] == taken["_stored_key"], "left").drop("_stored_key")
+            reasons.append(F.when(c("_taken").isNotNull(), F.lit("primary_key:stored")))
+        repeats = (new.groupBy(key).agg(F.count(F.lit(1)).alias("_copies"))
+                   .filter("_copies > 1").withColumnRenamed(key, "_dup_key"))
+        rows = rows.join(repeats, rows[key].eqNullSafe(repeats["_dup_key"]), "left").drop("_dup_key")
+        reasons.append(F.when(c("_copies").isNotNull(), F.lit("primary_key:repeated")))
+    helper = [x for x in rows.columns if x.startswith("_")]
+    decided = rows.withColumn("reasons", F.array_compact(F.array(*reasons))).drop(*helper)
+    accepted = decided.filter(F.size("reasons") == 0).drop("reasons")
+    rejected = decided.filter(F.size("reasons") > 0)
+    if on_error == "fail" and rejected.limit(1).count() > 0:
+        first = rejected.first()
+        raise ValueError(f"insert into {table} rejected: {first['reasons']}")
+    return accepted, rejected

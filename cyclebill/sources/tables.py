@@ -8,6 +8,8 @@ filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cyclebill.schema import TABLES
 
@@ -32,3 +34,22 @@ class BillingTables:
         if name in TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def load_rows(spark: SparkSession, name: str, rows: list[tuple], columns: list[str]) -> DataFrame:
+    """Literal rows of table ``name`` given for ``columns``, typed by the
+    declared schema; columns not given get the schema defaults or NULL."""
+    from cyclebill.operators.quality import apply_defaults
+    from cyclebill.schema import CARD_DEFAULTS
+    schema = TABLES[name]
+    given = StructType([schema[c] for c in columns])
+    df = spark.createDataFrame(rows, given)
+    if name == "cards":
+        df = apply_defaults(df, {k: v for k, v in CARD_DEFAULTS.items() if k not in columns})
+    return df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns
+                       else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def lookup_by_key(df: DataFrame, key: str, value) -> DataFrame:
+    """Rows whose ``key`` equals ``value``; the filter reaches the scan."""
+    return df.filter(F.col(key) == F.lit(value))
