@@ -52,22 +52,33 @@ def strict_cycle_start(close: Column) -> Column:
     return F.add_months(close, -1)
 
 
-def strict_candidate_closes(txn_date: Column, day: Column) -> Column:
-    """Array of the (at most two) strict closes whose cycle can hold ``txn_date``.
-
-    Elements are structs ``(billing_start_date, billing_end_date)``; entries
-    that do not contain the date are NULL and removed by ``array_compact``.
+def strict_candidates(txn_date: Column, day: Column, first=None, last=None) -> list[Column]:
+    """The two strict cycles that can hold ``txn_date``: this month's close and
+    next month's.
+
+    Each is a struct ``(billing_start_date, billing_end_date)``, or NULL when
+    the cycle does not exist, does not contain the date, or (with ``first``
+    and ``last``) does not close inside [first, last].  Plain CASE
+    expressions, so they stay inside generated code.
     """
     m0 = month_start(txn_date)
-    m1 = F.add_months(m0, 1)
-    cands = []
-    for m in (m0, m1):
+    out = []
+    for m in (m0, F.add_months(m0, 1)):
         end = strict_close(m, day)
         start = strict_cycle_start(end)
-        cands.append(F.when((start <= txn_date) & (txn_date <= end),
-                            F.struct(start.alias("billing_start_date"),
-                                     end.alias("billing_end_date"))))
-    return F.array_compact(F.array(*cands))
+        cond = (start <= txn_date) & (txn_date <= end)
+        if first is not None:
+            cond = cond & (end >= F.lit(first))
+        if last is not None:
+            cond = cond & (end <= F.lit(last))
+        out.append(F.when(cond, F.struct(start.alias("billing_start_date"),
+                                          end.alias("billing_end_date"))))
+    return out
+
+
+def explode_cycles(candidates: list[Column]) -> Column:
+    """One row per candidate (NULL candidates are filtered out afterwards)."""
+    return F.explode(F.array(*candidates))
 
 
 def clamped_cycle(txn_date: Column, day: Column) -> Column:

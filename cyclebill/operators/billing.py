@@ -176,10 +176,11 @@ def cycle_transactions(cards: DataFrame, txns: DataFrame, first: str | dt.date,
     if policy.clamp_month_end:
         with_cycles = joined.withColumn("cycle", cal.clamped_cycle(F.col("txn_date"), day))
     else:
-        with_cycles = joined.withColumn(
-            "cycle", F.explode(cal.strict_candidate_closes(F.col("txn_date"), day)))
+        with_cycles = joined.withColumn("cycle", cal.explode_cycles(
+            cal.strict_candidates(F.col("txn_date"), day, a, b)))
     return (with_cycles
-            .filter(F.col("cycle.billing_end_date").between(F.lit(a), F.lit(b)))
+            .filter(F.col("cycle").isNotNull()
+                    & F.col("cycle.billing_end_date").between(F.lit(a), F.lit(b)))
             .select("card_id",
                     F.col("cycle.billing_start_date").alias("billing_start_date"),
                     F.col("cycle.billing_end_date").alias("billing_end_date"),

@@ -21,39 +21,39 @@ from cyclebill.operators.billing import as_date, counted_transactions, dated_pos
 def transactions_with_cycles(cards: DataFrame, txns: DataFrame, first: str | dt.date,
                              last: str | dt.date, txn_until: str | dt.date | None = None
                              ) -> DataFrame:
-    """Counted transactions of known cards with the array ``cycles`` of the
-    strict cycles (closing in [first, last]) that hold each one."""
+    """Counted transactions of known cards with ``cycles`` (how many strict
+    cycles closing in [first, last] hold each one, 0 to 2) and ``last_close``
+    (the latest of their closing dates)."""
     a, b = as_date(first), as_date(last)
     rows = dated_positive(txns.select("txn_id", "card_id", "txn_date", "amount", "created_ts"),
                           None, as_date(txn_until) if txn_until else None)
     terms = cards.select("card_id", "billing_day")
-    cands = cal.strict_candidate_closes(F.col("txn_date"), F.col("billing_day"))
-    in_span = F.filter(cands, lambda c: c["billing_end_date"].between(F.lit(a), F.lit(b)))
-    return rows.join(terms, "card_id").distinct().withColumn("cycles", in_span)
+    c1, c2 = cal.strict_candidates(F.col("txn_date"), F.col("billing_day"), a, b)
+    return (rows.join(terms, "card_id").distinct()
+            .withColumn("cycles", (c1.isNotNull().cast("int") + c2.isNotNull().cast("int"))
+                        .cast("bigint"))
+            .withColumn("last_close", F.coalesce(c2["billing_end_date"], c1["billing_end_date"])))
 
 
 def unbilled_transactions(cards: DataFrame, txns: DataFrame, first, last,
                           txn_until) -> DataFrame:
     """Counted transactions that no cycle of their card covers."""
     t = transactions_with_cycles(cards, txns, first, last, txn_until)
-    return t.filter(F.size("cycles") == 0).select("txn_id", "card_id", "txn_date")
+    return t.filter(F.col("cycles") == 0).select("txn_id", "card_id", "txn_date")
 
 
 def double_billed_transactions(cards: DataFrame, txns: DataFrame, first, last) -> DataFrame:
     """Counted transactions lying in two or more cycles of their card."""
     t = transactions_with_cycles(cards, txns, first, last)
-    return (t.filter(F.size("cycles") >= 2)
-            .select("txn_id", "card_id", "txn_date",
-                    F.size("cycles").cast("bigint").alias("cycles")))
+    return t.filter(F.col("cycles") >= 2).select("txn_id", "card_id", "txn_date", "cycles")
 
 
 def late_arriving_transactions(cards: DataFrame, txns: DataFrame, first, last) -> DataFrame:
     """Transactions recorded after the last bill that covers them was produced."""
     t = transactions_with_cycles(cards, txns, first, last)
-    bill_date = F.array_max(F.transform("cycles", lambda c: c["billing_end_date"]))
     recorded = F.to_date("created_ts")
-    return (t.filter(F.size("cycles") >= 1)
-            .select("txn_id", "card_id", "txn_date", bill_date.alias("bill_date"),
+    return (t.filter(F.col("cycles") >= 1)
+            .select("txn_id", "card_id", "txn_date", F.col("last_close").alias("bill_date"),
                     recorded.alias("recorded_date"))
             .filter(F.col("recorded_date") > F.col("bill_date"))
             .withColumn("days_late",

@@ -29,10 +29,10 @@ def row_key(df: DataFrame) -> Column:
 
 def _rules_to_rows(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
     """Evaluate ``(rule, violated)`` pairs in one pass and emit one row per hit."""
-    hits = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]))
-    return (df.select(row_key(df).alias("row_key"), hits.alias("hits"))
-            .filter(F.size("hits") > 0)
-            .select(F.lit(table).alias("table_name"), F.explode("hits").alias("rule"), "row_key")
+    hits = F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
+    return (df.select(row_key(df).alias("row_key"), F.explode(hits).alias("rule"))
+            .filter(F.col("rule").isNotNull())
+            .select(F.lit(table).alias("table_name"), "rule", "row_key")
             .distinct())
 
 

@@ -100,10 +100,10 @@ class CycleTotals:
                                                     "left_semi"))
         new = self.ledger.unseen(counted, batch_id).persist()
         self.ledger.write(new, batch_id)
-        cycles = F.filter(cal.strict_candidate_closes(F.col("txn_date"), F.col("billing_day")),
-                          lambda c: c["billing_end_date"].between(F.lit(self.first),
-                                                                  F.lit(self.last)))
-        delta = (new.join(self.terms, "card_id").withColumn("c", F.explode(cycles))
+        cycles = cal.explode_cycles(cal.strict_candidates(F.col("txn_date"), F.col("billing_day"),
+                                                          self.first, self.last))
+        delta = (new.join(self.terms, "card_id").withColumn("c", cycles)
+                 .filter(F.col("c").isNotNull())
                  .groupBy("card_id", F.col("c.billing_start_date").alias("billing_start_date"),
                           F.col("c.billing_end_date").alias("billing_end_date"))
                  .agg(F.sum("amount").alias("total_amount"),
