@@ -50,6 +50,7 @@ class BillStore:
         self.spark = spark
         self.base = base
         self.path = f"{root.rstrip('/')}/bills"
+        self._base_max: int | None = None
 
     def appended(self) -> DataFrame | None:
         if not dated.exists(self.spark, self.path):
@@ -64,7 +65,27 @@ class BillStore:
         return reduce(DataFrame.unionByName, parts)
 
     def closing(self, first: dt.date, last: dt.date) -> DataFrame:
-        return self.all().filter(F.col("billing_end_date").between(F.lit(first), F.lit(last)))
+        """Stored bills closing in [first, last]; appended bills are read only
+        from those bill-date partitions (their bill date is their close)."""
+        span = F.col("billing_end_date").between(F.lit(first), F.lit(last))
+        parts = []
+        if self.base is not None:
+            parts.append(self.base.select(*BILLS.fieldNames()).filter(span))
+        appended = self.appended()
+        if appended is not None:
+            parts.append(appended.filter(F.col("bill_date").between(F.lit(first), F.lit(last)))
+                         .filter(span).select(*BILLS.fieldNames()))
+        if not parts:
+            return self.spark.createDataFrame([], BILLS)
+        return reduce(DataFrame.unionByName, parts)
+
+    def max_id(self) -> int:
+        """Largest stored bill id.  The base table does not change during a
+        job, so its maximum is read once; appended bills are scanned each time."""
+        if self._base_max is None:
+            self._base_max = ST.max_id(self.base, "bill_id") if self.base is not None else 0
+        appended = self.appended()
+        return max(self._base_max, ST.max_id(appended, "bill_id") if appended is not None else 0)
 
     def append(self, rows: DataFrame) -> None:
         rows.select(*BILLS.fieldNames()).write.mode("append").partitionBy("bill_date") \
@@ -83,8 +104,7 @@ def store_bills_for(spark: SparkSession, cards: DataFrame, txns: DataFrame, stor
     """
     last = last or first
     cands = candidates if candidates is not None else B.generate_bills(cards, txns, first, last)
-    decisions = ST.decide_bills(cands, store.closing(first, last),
-                                ST.max_id(store.all(), "bill_id"))
+    decisions = ST.decide_bills(cands, store.closing(first, last), store.max_id())
     dec_path = f"{root}/bill_decisions"
     dec_df = decisions.withColumn(dated.DATE_COLUMN, F.col("bill_date"))
     dec_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
