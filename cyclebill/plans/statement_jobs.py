@@ -47,6 +47,16 @@ def statement_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.statement_fields(ST.statement_header(t.bills, t.cards, t.customers))
 
 
+def statement_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every statement page with its text elements in reading order, the
+    input of the PDF writer: (bill_id, page_no, file_name, pages, elements)."""
+    t = BillingTables(spark, data_dir)
+    headers = ST.statement_header(t.bills, t.cards, t.customers)
+    billed = t.bills.join(headers.select("bill_id"), "bill_id", "left_semi")
+    return ST.statement_pages(headers, ST.bill_lines(billed, t.card_txns)).select(
+        "bill_id", "page_no", "file_name", "pages", "elements")
+
+
 def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """One recipient row per stored bill."""
     t = BillingTables(spark, data_dir)

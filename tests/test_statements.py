@@ -87,3 +87,24 @@ def test_render_sf0001(spark, sf0001, tmp_path):
     assert len(rows) == header
     for r in rows:
         assert check_structure(bytes(r.content)) == r.pages
+
+
+def test_statement_pages_match_layout(spark, sf0001):
+    pages = SJ.statement_pages(spark, sf0001).collect()
+    layout = SJ.statement_layout(spark, sf0001).collect()
+    headers = SJ.statement_header(spark, sf0001).count()
+    per_bill = {}
+    for p in pages:
+        per_bill.setdefault(p.bill_id, set()).add(p.page_no)
+        assert [e.seq for e in p.elements] == sorted(e.seq for e in p.elements)
+        assert 1 <= p.page_no <= p.pages
+    assert len(per_bill) == headers
+    for bill, nums in per_bill.items():
+        assert nums == set(range(1, len(nums) + 1))
+    lines_per_page = {}
+    for r in layout:
+        lines_per_page[(r.bill_id, r.page_no)] = lines_per_page.get((r.bill_id, r.page_no), 0) + 1
+    for p in pages:
+        texts = [e.text for e in p.elements]
+        header = 17 if p.page_no == 1 else 0
+        assert len(texts) == header + lines_per_page.get((p.bill_id, p.page_no), 0)
