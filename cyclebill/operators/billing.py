@@ -4,11 +4,12 @@ Plan shape (for one run date or a range of them):
 
 1. scan ``card_txns`` with literal date bounds and ``amount > 0`` pushed into
    the Parquet reader;
-2. drop repeated rows by ``txn_id`` (a shuffle on a uniformly spread key, with
-   map-side partial deduplication);
-3. inner-join the card terms (``billing_day``, ``due_days``); Spark broadcasts
-   the card side only when its measured size allows, otherwise it uses a
-   shuffle join whose skewed partitions (a very busy card) AQE splits;
+2. inner-join the card terms (``billing_day``, ``due_days``) of the cards
+   that can close in the range; Spark broadcasts the card side only when its
+   measured size allows, otherwise it uses a shuffle join whose skewed
+   partition (a very busy card) AQE splits;
+3. drop repeated rows (copies share every column) with a hash aggregate:
+   partial deduplication on each task, then a shuffle on the row values;
 4. compute the at most two cycles that can hold each transaction directly from
    its date and the billing day, and keep cycles closing on a run date;
 5. aggregate per cycle key; the partial aggregate collapses a hot card to one
@@ -67,18 +68,14 @@ class BillingPolicy:
 DEFAULT_POLICY = BillingPolicy()
 
 
-def _lit_date(d: dt.date) -> Column:
-    return F.lit(d)
-
-
 def cards_due(cards: DataFrame, run_date: str | dt.date,
               policy: BillingPolicy = DEFAULT_POLICY) -> DataFrame:
     """Cards whose cycle closes on ``run_date`` (card status plays no part)."""
     r = as_date(run_date)
     day = F.col("billing_day")
     if policy.clamp_month_end:
-        first = _lit_date(r.replace(day=1))
-        return cards.filter(cal.clamped_close(first, day) == _lit_date(r))
+        first = F.lit(r.replace(day=1))
+        return cards.filter(cal.clamped_close(first, day) == F.lit(r))
     return cards.filter(day == F.lit(r.day))
 
 
@@ -87,9 +84,9 @@ def billing_period(cards: DataFrame, run_date: str | dt.date,
     """Each due card with ``billing_start_date`` and ``billing_end_date``."""
     r = as_date(run_date)
     due = cards_due(cards, r, policy)
-    end = _lit_date(r)
+    end = F.lit(r)
     if policy.clamp_month_end:
-        prev_first = F.add_months(_lit_date(r.replace(day=1)), -1)
+        prev_first = F.add_months(F.lit(r.replace(day=1)), -1)
         start = F.date_add(cal.clamped_close(prev_first, F.col("billing_day")), 1)
     else:
         start = F.add_months(end, -1)
