@@ -24,13 +24,13 @@ import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cyclebill.functions import calendar as cal
 from cyclebill.functions.money import (CASH_FEE_RATE, MINIMUM_DUE_FLOOR,
-                                       MINIMUM_DUE_RATE, MONEY, cash_fee,
+                                       MINIMUM_DUE_RATE, cash_fee,
                                        fit_money, half_up, minimum_due,
                                        zero_money)
 from cyclebill.schema import BILL_COLUMNS, CYCLE_KEY

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cyclebill.operators import billing as B
 from cyclebill.sources.tables import BillingTables

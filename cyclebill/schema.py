@@ -8,9 +8,8 @@ defaults come from the billing database design and are enforced by
 
 from __future__ import annotations
 
-from pyspark.sql.types import (BinaryType, BooleanType, DateType, DecimalType,
-                               IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampNTZType, ArrayType)
+from pyspark.sql.types import (ArrayType, DateType, DecimalType, IntegerType, LongType,
+                               StringType, StructField, StructType, TimestampNTZType)
 
 MONEY = DecimalType(10, 2)
 

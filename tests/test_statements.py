@@ -4,11 +4,8 @@ import json
 import os
 from decimal import Decimal
 
-import pytest
-from pyspark.sql import functions as F
 
 from cyclebill.operators import outbox as O
-from cyclebill.operators import statements as ST
 from cyclebill.plans import statement_jobs as SJ
 from cyclebill.schema import BILLS, CARD_TXNS, CARDS, CUSTOMERS
 from cyclebill.sources.statement_files import read_statement_files

@@ -2,7 +2,6 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
-import pytest
 
 from compare import rows_of_df
 from cyclebill.operators.billing import cycle_transactions, card_totals
