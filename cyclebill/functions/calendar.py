@@ -58,15 +58,29 @@ def strict_candidates(txn_date: Column, day: Column, first=None, last=None) -> l
 
     Each is a struct ``(billing_start_date, billing_end_date)``, or NULL when
     the cycle does not exist, does not contain the date, or (with ``first``
-    and ``last``) does not close inside [first, last].  Plain CASE
-    expressions, so they stay inside generated code.
+    and ``last``) does not close inside [first, last].
+
+    Membership reduces to day-number comparisons, with n0 and n1 the lengths
+    of the date's month and the next month: this month's close (day d) holds
+    the date when d <= n0 and day(date) <= d; next month's close holds it
+    when d <= n1 and min(d, n0) <= day(date).  Dates are built only for the
+    result, which keeps the expression cheap wherever Spark evaluates it.
     """
     m0 = month_start(txn_date)
+    m1 = F.add_months(m0, 1)
+    n0 = F.dayofmonth(F.last_day(txn_date))
+    n1 = F.dayofmonth(F.last_day(m1))
+    t = F.dayofmonth(txn_date)
+    valid = valid_billing_day(day)
+    end0 = F.date_add(m0, (day - 1).cast("int"))
+    end1 = F.date_add(m1, (day - 1).cast("int"))
+    holds0 = valid & (day <= n0) & (t <= day)
+    holds1 = valid & (day <= n1) & (F.least(day, n0) <= t)
+    start0 = F.add_months(end0, -1)
+    start1 = F.date_add(m0, (F.least(day, n0) - 1).cast("int"))
     out = []
-    for m in (m0, F.add_months(m0, 1)):
-        end = strict_close(m, day)
-        start = strict_cycle_start(end)
-        cond = (start <= txn_date) & (txn_date <= end)
+    for holds, start, end in ((holds0, start0, end0), (holds1, start1, end1)):
+        cond = holds
         if first is not None:
             cond = cond & (end >= F.lit(first))
         if last is not None:

@@ -39,3 +39,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     jsc = spark.sparkContext._jsc
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

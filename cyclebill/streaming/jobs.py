@@ -26,15 +26,19 @@ from cyclebill.streaming.ledger import KeyedLedger, write_batch_partition
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, schema: StructType,
                       files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` in ``folder``.
+    """Stream the Parquet files of ``table`` in ``folder``, in arrival order.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up in
-    arrival order.
+    When ``<folder>/<table>.parquet`` is a directory (a table written by
+    Spark), every Parquet file inside it is streamed; otherwise the files
+    named ``<table>.parquet`` or ``<table>-*.parquet`` directly in ``folder``.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    table_dir = f"{folder.rstrip('/')}/{table}.parquet"
+    if dated.is_dir(spark, table_dir):
+        return reader.option("pathGlobFilter", "*.parquet").parquet(table_dir)
+    return reader.option("pathGlobFilter", f"{table}*.parquet").parquet(folder)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

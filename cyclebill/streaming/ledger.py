@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cyclebill.sources import dated
 
-BLOCK_SIZE = 1_000_000
+BLOCK_SIZE = 1 << 24
 
 
 class KeyedLedger:
