@@ -115,12 +115,18 @@ def missing_from_folder(spark: SparkSession, data_dir: str, folder: str) -> Data
                                 read_statement_files(spark, folder))
 
 
+# Outbox rows carry whole attachments; smaller Parquet row groups keep the
+# writer's per-task buffer small.
+OUTBOX_ROW_GROUP_BYTES = 16 * 1024 * 1024
+
+
 def write_outbox(spark: SparkSession, outbox: DataFrame, path: str) -> None:
     """Append e-mails whose bill_id is not in the outbox yet."""
     if dated.exists(spark, path):
         stored = spark.read.schema(OUTBOX).parquet(path).select("bill_id")
         outbox = outbox.join(stored, "bill_id", "left_anti")
-    outbox.write.mode("append").parquet(path)
+    (outbox.write.mode("append").option("parquet.block.size", OUTBOX_ROW_GROUP_BYTES)
+     .parquet(path))
 
 
 def build_outbox_from_folder(spark: SparkSession, data_dir: str, folder: str,

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "cyclebill",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the billing jobs expect.
 
     Adaptive execution stays on so that joins against small dimension tables
@@ -30,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "cyclebill",
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # Only effective when this call starts the JVM (local mode).
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
