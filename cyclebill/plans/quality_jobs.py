@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -81,33 +80,46 @@ def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
         "card_id", "grace_days", "card_status")
 
 
+ADMISSION = StructType(list(QUARANTINE.fields) + [StructField("outcome", StringType(), True)])
+
+
+def admission_path(root: str) -> str:
+    return f"{root.rstrip('/')}/admission"
+
+
+def admitted_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The transactions table: admitted rows, once per txn_id."""
+    return (spark.read.schema(ADMISSION).parquet(admission_path(root))
+            .filter(F.col("outcome") == "admitted").select(*CARD_TXNS.fieldNames()))
+
+
+def quarantined_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine: rejected rows with their reasons."""
+    return (spark.read.schema(ADMISSION).parquet(admission_path(root))
+            .filter(F.col("outcome") == "quarantined").drop("outcome"))
+
+
 def admit_transactions(spark: SparkSession, data_dir: str,
                        out_root: str | None = None) -> DataFrame:
     """Admit the raw transaction feed into the transactions table.
 
-    Repeats are dropped, valid rows are appended once each to
-    ``<out_root>/transactions`` and the rest go to ``<out_root>/quarantine``
-    with their reasons.  txn_ids already admitted or quarantined by an earlier
-    run are skipped, so a rerun writes nothing.  Returns one decision row per
-    txn_id as stored.
+    Repeats are dropped and every distinct transaction is written once to
+    ``<out_root>/admission``, partitioned by outcome: ``outcome=admitted`` is
+    the transactions table and ``outcome=quarantined`` the quarantine, with
+    reasons.  One pass writes both, so the feed is neither cached nor
+    computed twice.  txn_ids stored by an earlier run are skipped, so a rerun
+    writes nothing.  Returns one decision row per txn_id as stored.
     """
     root = out_root or fresh_dir(spark, "admit_transactions")
     t = BillingTables(spark, data_dir)
     decided = Q.transaction_reasons(t.card_txns, t.cards)
-    txn_path, q_path = f"{root}/transactions", f"{root}/quarantine"
-    for path in (txn_path, q_path):
-        if dated.exists(spark, path):
-            seen = spark.read.schema(QUARANTINE).parquet(path).select("txn_id")
-            decided = decided.join(seen, "txn_id", "left_anti")
-    cols = [f.name for f in CARD_TXNS.fields]
-    decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
-    decided.filter("accepted").select(*cols).write.mode("append").parquet(txn_path)
-    (decided.filter(~F.col("accepted")).select(*cols, "reasons")
-     .write.mode("append").parquet(q_path))
-    decided.unpersist()
-    admitted = spark.read.schema(CARD_TXNS).parquet(txn_path).select(
-        "txn_id", F.lit(True).alias("accepted"),
-        F.array().cast("array<string>").alias("reasons"))
-    rejected = spark.read.schema(QUARANTINE).parquet(q_path).select(
-        "txn_id", F.lit(False).alias("accepted"), "reasons")
-    return admitted.unionByName(rejected)
+    path = admission_path(root)
+    if dated.exists(spark, path):
+        seen = spark.read.schema(ADMISSION).parquet(path).select("txn_id")
+        decided = decided.join(seen, "txn_id", "left_anti")
+    outcome = F.when(F.col("accepted"), "admitted").otherwise("quarantined")
+    (decided.select(*CARD_TXNS.fieldNames(), "reasons", outcome.alias("outcome"))
+     .write.mode("append").partitionBy("outcome").parquet(path))
+    stored = spark.read.schema(ADMISSION).parquet(path)
+    return stored.select("txn_id", (F.col("outcome") == "admitted").alias("accepted"),
+                         "reasons")

@@ -79,3 +79,16 @@ def test_conform_to_schema_nulls_what_does_not_fit(spark):
     df = spark.createDataFrame([(1, D("123456789.99"))], "bill_id long, total_amount decimal(20,2)")
     out = Q.conform_to_schema(df, BILLS).first()
     assert out.total_amount is None and out.bill_status is None
+
+
+def test_admission_rerun_writes_nothing(spark, sf0001, tmp_path):
+    from cyclebill.plans import quality_jobs as QJ
+    root = str(tmp_path)
+    first = QJ.admit_transactions(spark, sf0001, root).count()
+    again = QJ.admit_transactions(spark, sf0001, root).count()
+    admitted = QJ.admitted_transactions(spark, root)
+    quarantined = QJ.quarantined_transactions(spark, root)
+    assert first == again == admitted.count() + quarantined.count()
+    assert admitted.select("txn_id").distinct().count() == admitted.count()
+    assert quarantined.filter("size(reasons) = 0").count() == 0
+    assert admitted.filter("amount <= 0 or amount is null").count() == 0
