@@ -115,6 +115,10 @@ PAYMENT_STATUSES = ["SUCCESS", "FAILED", "PENDING"]
 
 # Column defaults of the billing schema, applied when a column is not given.
 CARD_DEFAULTS = {"grace_days": 2, "card_status": "ACTIVE"}
+BILL_DEFAULTS = {"late_fee": "0.00", "interest": "0.00", "total_charges": "0.00"}
+# Audit stamps filled with the load time when not given.
+AUDIT_STAMPS = {"customers": "created_at", "cards": "created_at", "card_txns": "created_ts",
+                "bills": "created_ts", "payments": "created_ts"}
 
 
 def _with(base: StructType, names: list[str], *extra: tuple[str, object]) -> StructType:

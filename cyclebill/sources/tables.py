@@ -40,12 +40,15 @@ def load_rows(spark: SparkSession, name: str, rows: list[tuple], columns: list[s
     """Literal rows of table ``name`` given for ``columns``, typed by the
     declared schema; columns not given get the schema defaults or NULL."""
     from cyclebill.operators.quality import apply_defaults
-    from cyclebill.schema import CARD_DEFAULTS
+    from cyclebill.schema import AUDIT_STAMPS, BILL_DEFAULTS, CARD_DEFAULTS
     schema = TABLES[name]
     given = StructType([schema[c] for c in columns])
     df = spark.createDataFrame(rows, given)
-    if name == "cards":
-        df = apply_defaults(df, {k: v for k, v in CARD_DEFAULTS.items() if k not in columns})
+    defaults = {"cards": CARD_DEFAULTS, "bills": BILL_DEFAULTS}.get(name, {})
+    df = apply_defaults(df, {k: v for k, v in defaults.items() if k not in columns})
+    stamp = AUDIT_STAMPS.get(name)
+    if stamp and stamp not in columns:
+        df = df.withColumn(stamp, F.localtimestamp())
     return df.select(*[F.col(f.name).cast(f.dataType) if f.name in df.columns
                        else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
 
