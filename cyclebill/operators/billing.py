@@ -56,13 +56,16 @@ class BillingPolicy:
     ``clamp_month_end`` closes day-29..31 cards on the last day of shorter
     months and starts each cycle the day after the previous close, so every
     day belongs to exactly one cycle.  Without it a card closes only on its
-    exact day and both period ends are included.
+    exact day and both period ends are included.  ``cap_minimum_at_total``
+    lowers a minimum due above the total (a total under the floor) to the
+    total, so such bills pass the total-covers-minimum rule.
     """
 
     cash_fee_rate: Decimal = CASH_FEE_RATE
     minimum_due_rate: Decimal = MINIMUM_DUE_RATE
     minimum_due_floor: Decimal = MINIMUM_DUE_FLOOR
     clamp_month_end: bool = False
+    cap_minimum_at_total: bool = False
 
 
 DEFAULT_POLICY = BillingPolicy()
@@ -211,14 +214,15 @@ def bills_from_totals(totals: DataFrame,
     """
     total = F.col("total_amount")
     fits = fit_money(total)
+    minimum = minimum_due(total, policy.minimum_due_rate, policy.minimum_due_floor)
+    if policy.cap_minimum_at_total:
+        minimum = F.least(minimum, total)
     return totals.select(
         "card_id", "billing_start_date", "billing_end_date",
         F.col("billing_end_date").alias("bill_date"),
         F.date_add("billing_end_date", F.col("due_days").cast("int")).alias("due_date"),
         fits.alias("total_amount"),
-        F.when(fits.isNotNull(),
-               fit_money(minimum_due(total, policy.minimum_due_rate,
-                                     policy.minimum_due_floor))).alias("minimum_due"),
+        F.when(fits.isNotNull(), fit_money(minimum)).alias("minimum_due"),
         fits.alias("remaining_amount"),
         zero_money().alias("late_fee"),
         zero_money().alias("interest"),

@@ -87,6 +87,12 @@ def check_unique(customers: DataFrame, bills: DataFrame) -> DataFrame:
     return email.unionByName(cycle)
 
 
+def check_bill_line_pairs(lines: DataFrame) -> DataFrame:
+    """Bill lines whose (bill_id, txn_id) pair occurs more than once."""
+    return duplicated_rows(lines, [F.col("bill_id"), F.col("txn_id")], "bill_transactions",
+                           "unique:bill_txn")
+
+
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """Child rows whose non-NULL reference names no parent row (``fk:<column>``)."""
     parts = []

@@ -165,3 +165,14 @@ def test_flagship_plan_pushes_dates_and_has_no_python(spark, sf001):
     plan = J.generate_bills(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "txn_date" in plan
     assert "Python" not in plan and "CartesianProduct" not in plan
+
+
+def test_minimum_capped_at_total_on_request(spark):
+    cards = cards_df(spark, [(1, 1, 15, 20), (2, 2, 15, 20)])
+    txns = txns_df(spark, [(1, 1, "2026-04-01", D("150.00"), "food"),
+                           (2, 2, "2026-04-01", D("5000.00"), "food")])
+    plain = {b.card_id: b.minimum_due for b in B.generate_bills(cards, txns, "2026-04-15").collect()}
+    capped = {b.card_id: b.minimum_due for b in B.generate_bills(
+        cards, txns, "2026-04-15", policy=B.BillingPolicy(cap_minimum_at_total=True)).collect()}
+    assert plain == {1: D("200.00"), 2: D("250.00")}
+    assert capped == {1: D("150.00"), 2: D("250.00")}

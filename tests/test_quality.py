@@ -109,3 +109,11 @@ def test_command_line_writes_a_job_result(spark, sf0001, tmp_path):
     out = str(tmp_path / "bills")
     main(["generate_bills", sf0001, "--run-date", "2025-06-15", "--out", out])
     assert spark.read.parquet(out).columns[0] == "card_id"
+
+
+def test_repeated_bill_line_pairs(spark):
+    lines = spark.createDataFrame([(1, 10, 100, D("1.00")), (2, 10, 100, D("1.00")),
+                                   (3, 10, 101, D("2.00"))],
+                                  "bill_txn_id long, bill_id long, txn_id long, amount decimal(10,2)")
+    got = {(r.rule, r.row_key) for r in Q.check_bill_line_pairs(lines).collect()}
+    assert got == {("unique:bill_txn", "1"), ("unique:bill_txn", "2")}
