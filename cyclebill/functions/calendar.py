@@ -52,7 +52,8 @@ def strict_cycle_start(close: Column) -> Column:
     return F.add_months(close, -1)
 
 
-def strict_candidates(txn_date: Column, day: Column, first=None, last=None) -> list[Column]:
+def strict_candidates(txn_date: Column, day: Column, first=None, last=None,
+                      include_start: bool = True) -> list[Column]:
     """The two strict cycles that can hold ``txn_date``: this month's close and
     next month's.
 
@@ -65,6 +66,8 @@ def strict_candidates(txn_date: Column, day: Column, first=None, last=None) -> l
     the date when d <= n0 and day(date) <= d; next month's close holds it
     when d <= n1 and min(d, n0) <= day(date).  Dates are built only for the
     result, which keeps the expression cheap wherever Spark evaluates it.
+    With ``include_start=False`` a cycle starts the day after the date one
+    month back, so a closing day belongs to the cycle it closes only.
     """
     m0 = month_start(txn_date)
     m1 = F.add_months(m0, 1)
@@ -75,9 +78,14 @@ def strict_candidates(txn_date: Column, day: Column, first=None, last=None) -> l
     end0 = F.date_add(m0, (day - 1).cast("int"))
     end1 = F.date_add(m1, (day - 1).cast("int"))
     holds0 = valid & (day <= n0) & (t <= day)
-    holds1 = valid & (day <= n1) & (F.least(day, n0) <= t)
-    start0 = F.add_months(end0, -1)
-    start1 = F.date_add(m0, (F.least(day, n0) - 1).cast("int"))
+    if include_start:
+        holds1 = valid & (day <= n1) & (F.least(day, n0) <= t)
+        start0 = F.add_months(end0, -1)
+        start1 = F.date_add(m0, (F.least(day, n0) - 1).cast("int"))
+    else:
+        holds1 = valid & (day <= n1) & (F.least(day, n0) < t)
+        start0 = F.date_add(F.add_months(end0, -1), 1)
+        start1 = F.date_add(m0, F.least(day, n0).cast("int"))
     out = []
     for holds, start, end in ((holds0, start0, end0), (holds1, start1, end1)):
         cond = holds

@@ -56,7 +56,9 @@ class BillingPolicy:
     ``clamp_month_end`` closes day-29..31 cards on the last day of shorter
     months and starts each cycle the day after the previous close, so every
     day belongs to exactly one cycle.  Without it a card closes only on its
-    exact day and both period ends are included.  ``cap_minimum_at_total``
+    exact day and both period ends are included, unless ``include_start`` is
+    false: then a cycle starts the day after the date one month back, so no
+    transaction is billed twice.  ``cap_minimum_at_total``
     lowers a minimum due above the total (a total under the floor) to the
     total, so such bills pass the total-covers-minimum rule.
     """
@@ -65,6 +67,7 @@ class BillingPolicy:
     minimum_due_rate: Decimal = MINIMUM_DUE_RATE
     minimum_due_floor: Decimal = MINIMUM_DUE_FLOOR
     clamp_month_end: bool = False
+    include_start: bool = True
     cap_minimum_at_total: bool = False
 
 
@@ -93,6 +96,8 @@ def billing_period(cards: DataFrame, run_date: str | dt.date,
         start = F.date_add(cal.clamped_close(prev_first, F.col("billing_day")), 1)
     else:
         start = F.add_months(end, -1)
+        if not policy.include_start:
+            start = F.date_add(start, 1)
     return due.withColumns({"billing_start_date": start, "billing_end_date": end})
 
 
@@ -177,7 +182,7 @@ def cycle_transactions(cards: DataFrame, txns: DataFrame, first: str | dt.date,
         with_cycles = joined.withColumn("cycle", cal.clamped_cycle(F.col("txn_date"), day))
     else:
         with_cycles = joined.withColumn("cycle", cal.explode_cycles(
-            cal.strict_candidates(F.col("txn_date"), day, a, b)))
+            cal.strict_candidates(F.col("txn_date"), day, a, b, policy.include_start)))
     return (with_cycles
             .filter(F.col("cycle").isNotNull()
                     & F.col("cycle.billing_end_date").between(F.lit(a), F.lit(b)))

@@ -176,3 +176,18 @@ def test_minimum_capped_at_total_on_request(spark):
         cards, txns, "2026-04-15", policy=B.BillingPolicy(cap_minimum_at_total=True)).collect()}
     assert plain == {1: D("200.00"), 2: D("250.00")}
     assert capped == {1: D("150.00"), 2: D("250.00")}
+
+
+def test_start_exclusive_cycles_bill_each_transaction_once(spark, odd):
+    t_cards = spark.read.parquet(f"{odd}/cards.parquet")
+    t_txns = spark.read.parquet(f"{odd}/card_txns.parquet")
+    pol = B.BillingPolicy(include_start=False)
+    cyc = B.cycle_transactions(t_cards, t_txns, "2025-02-01", "2025-07-31", pol)
+    assert cyc.groupBy("txn_id").count().filter("count > 1").count() == 0
+    both = B.cycle_transactions(t_cards, t_txns, "2025-02-01", "2025-07-31")
+    # The only transactions lost are the ones dated on the day a cycle would start.
+    lost = both.join(cyc, ["txn_id", "billing_end_date"], "left_anti")
+    assert lost.filter(F.col("txn_date") != F.col("billing_start_date")).count() == 0
+    # Each single day still equals the policy's billing period.
+    day = B.billing_period(t_cards, "2025-03-15", pol).select("billing_start_date").distinct()
+    assert [str(r[0]) for r in day.collect()] == ["2025-02-16"]
