@@ -152,6 +152,8 @@ def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
             parts.append(check_primary_key(df, name).select(*VIOLATION_COLUMNS))
     if "customers" in tables and "bills" in tables:
         parts.append(check_unique(tables["customers"], tables["bills"]))
+    if "bill_transactions" in tables:
+        parts.append(check_bill_line_pairs(tables["bill_transactions"]))
     parts.append(check_foreign_keys(tables))
     return reduce(DataFrame.unionByName, parts).distinct()
 

@@ -77,6 +77,8 @@ PRIMARY_KEYS = {
     "card_txns": "txn_id",
     "bills": "bill_id",
     "payments": "payment_id",
+    "bill_transactions": "bill_txn_id",
+    "charges": "charge_id",
 }
 
 # Columns declared NOT NULL, besides each table's primary key.
@@ -87,6 +89,8 @@ REQUIRED_COLUMNS = {
     "bills": ["bill_id", "card_id", "billing_start_date", "billing_end_date",
               "bill_date", "due_date", "total_amount", "minimum_due", "bill_status"],
     "payments": ["payment_id", "card_id", "bill_id", "payment_date", "amount"],
+    "bill_transactions": ["bill_txn_id", "bill_id", "txn_id"],
+    "charges": ["charge_id", "bill_id"],
 }
 
 # Declared maximum text lengths in characters (VARCHAR(n) of the billing schema).
@@ -96,6 +100,7 @@ TEXT_LIMITS = {
     "card_txns": {"txn_type": 50, "description": 255},
     "bills": {"bill_status": 20},
     "payments": {"payment_status": 20, "txn_reference": 100},
+    "charges": {"charge_type": 50},
 }
 
 # Foreign keys: (child table, child column, parent table, parent column).
@@ -105,6 +110,9 @@ FOREIGN_KEYS = [
     ("bills", "card_id", "cards", "card_id"),
     ("payments", "card_id", "cards", "card_id"),
     ("payments", "bill_id", "bills", "bill_id"),
+    ("bill_transactions", "bill_id", "bills", "bill_id"),
+    ("bill_transactions", "txn_id", "card_txns", "txn_id"),
+    ("charges", "bill_id", "bills", "bill_id"),
 ]
 
 # Bill statuses the billing schema accepts.

@@ -117,3 +117,21 @@ def test_repeated_bill_line_pairs(spark):
                                   "bill_txn_id long, bill_id long, txn_id long, amount decimal(10,2)")
     got = {(r.rule, r.row_key) for r in Q.check_bill_line_pairs(lines).collect()}
     assert got == {("unique:bill_txn", "1"), ("unique:bill_txn", "2")}
+
+
+def test_audit_covers_bill_lines(spark, seed):
+    _, cards, txns = seed
+    bills = load_rows(spark, "bills",
+                      [(1, 101, dt.date(2026, 3, 1), dt.date(2026, 4, 1), dt.date(2026, 4, 1),
+                        dt.date(2026, 4, 21), D("2500.00"), D("200.00"), "GENERATED")],
+                      ["bill_id", "card_id", "billing_start_date", "billing_end_date",
+                       "bill_date", "due_date", "total_amount", "minimum_due", "bill_status"])
+    lines = spark.createDataFrame([(1, 1, 1001, D("2500.00")), (2, 1, 1001, D("2500.00")),
+                                   (3, 9, 1001, D("1.00")), (4, 1, 5555, D("1.00"))],
+                                  "bill_txn_id long, bill_id long, txn_id long, amount decimal(10,2)")
+    got = {(r.table_name, r.rule, r.row_key) for r in Q.integrity_audit(
+        {"cards": cards, "card_txns": txns, "bills": bills, "bill_transactions": lines}).collect()}
+    assert ("bill_transactions", "unique:bill_txn", "1") in got
+    assert ("bill_transactions", "fk:bill_id", "3") in got
+    assert ("bill_transactions", "fk:txn_id", "4") in got
+    assert not any(t == "bills" for t, _, _ in got)
