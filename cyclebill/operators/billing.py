@@ -139,17 +139,14 @@ def _scan_bounds(first: dt.date, last: dt.date) -> tuple[dt.date, dt.date]:
 
 def _due_day_filter(cards: DataFrame, run_dates: list[dt.date],
                     policy: BillingPolicy) -> DataFrame:
-    """Keep only cards that can close on one of the run dates (small ranges)."""
-    if len(run_dates) > 31:
-        return cards
+    """Keep only cards that can close on one of the run dates."""
+    day = F.col("billing_day")
+    closes = day.isin(sorted({r.day for r in run_dates}))
     if policy.clamp_month_end:
-        cond = None
-        for r in run_dates:
-            c = cal.clamped_close(F.lit(r.replace(day=1)), F.col("billing_day")) == F.lit(r)
-            cond = c if cond is None else (cond | c)
-        return cards.filter(cond)
-    days = sorted({r.day for r in run_dates})
-    return cards.filter(F.col("billing_day").isin(days))
+        month_ends = [r.day for r in run_dates if (r + dt.timedelta(days=1)).day == 1]
+        if month_ends:
+            closes = closes | day.between(min(month_ends), 31)
+    return cards.filter(closes)
 
 
 def cycle_transactions(cards: DataFrame, txns: DataFrame, first: str | dt.date,
@@ -176,7 +173,9 @@ def cycle_transactions(cards: DataFrame, txns: DataFrame, first: str | dt.date,
         "card_id", "billing_day", "due_days")
     # Join the (often very selective) card terms before removing repeats, so
     # only transactions of cards that can close in the range are shuffled.
-    joined = rows.join(terms, "card_id").distinct()
+    # Dealing them out by txn_id lets Spark split a very busy card in the join
+    # and spreads its transactions over all tasks afterwards.
+    joined = rows.join(terms, "card_id").repartition("txn_id").distinct()
     day = F.col("billing_day")
     if policy.clamp_month_end:
         with_cycles = joined.withColumn("cycle", cal.clamped_cycle(F.col("txn_date"), day))

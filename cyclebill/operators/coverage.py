@@ -29,7 +29,7 @@ def transactions_with_cycles(cards: DataFrame, txns: DataFrame, first: str | dt.
                           None, as_date(txn_until) if txn_until else None)
     terms = cards.select("card_id", "billing_day")
     c1, c2 = cal.strict_candidates(F.col("txn_date"), F.col("billing_day"), a, b)
-    return (rows.join(terms, "card_id").distinct()
+    return (rows.join(terms, "card_id").repartition("txn_id").distinct()
             .withColumn("cycles", (c1.isNotNull().cast("int") + c2.isNotNull().cast("int"))
                         .cast("bigint"))
             .withColumn("last_close", F.coalesce(c2["billing_end_date"], c1["billing_end_date"])))
@@ -97,4 +97,4 @@ def silent_due_cards(due_cards: DataFrame, txns: DataFrame, start, end) -> DataF
     """Due cards with no counted transaction in [start, end]."""
     active = txns.filter((F.col("amount") > 0)
                          & F.col("txn_date").between(F.lit(as_date(start)), F.lit(as_date(end))))
-    return due_cards.join(active.select("card_id"), "card_id", "left_anti")
+    return due_cards.join(active.select("card_id").distinct(), "card_id", "left_anti")

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, LongType
 
-from cyclebill.functions.money import MONEY, dec, zero_money
+from cyclebill.functions.money import MONEY, zero_money
 from cyclebill.operators.ids import assign_ids
 from cyclebill.schema import PAYMENT_STATUSES
 
 DEFAULT_GRACE_DAYS = 2
-MAX_FEE_SLABS = 1000
+PAID = DecimalType(20, 2)
 
 
 def counted_payments(payments: DataFrame) -> DataFrame:
@@ -31,7 +31,8 @@ def counted_payments(payments: DataFrame) -> DataFrame:
 
 
 def _paid(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0)).cast(MONEY)
+    """Paid sums are wider than bill amounts: an overpaid bill must not overflow."""
+    return F.coalesce(c, F.lit(0)).cast(PAID)
 
 
 def bill_deadlines(bills: DataFrame, cards: DataFrame,
@@ -94,35 +95,30 @@ def overdue_bills(positions: DataFrame, as_of: dt.date) -> DataFrame:
                         remaining(F.col("total_amount"), F.col("paid_by_deadline"))))
 
 
-def fee_for(amount: Column, slabs: DataFrame) -> Column:
-    """Slab fee for ``amount``: the slab with min <= amount < max (NULL max = no bound).
-
-    The slab table is configuration; it is read once, checked to be small and
-    compiled into a CASE expression, which keeps the lookup inside generated
-    code with no join.
-    """
-    rows = slabs.select("min_amount", "max_amount", "fee").limit(MAX_FEE_SLABS + 1).collect()
-    if len(rows) > MAX_FEE_SLABS:
-        raise ValueError(f"more than {MAX_FEE_SLABS} late-fee slabs")
-    expr = None
-    for lo, hi, fee in sorted(rows, key=lambda r: (r[0] is None, r[0])):
-        cond = amount >= F.lit(lo) if lo is not None else F.lit(True)
-        if hi is not None:
-            cond = cond & (amount < F.lit(hi))
-        expr = F.when(cond, F.lit(fee)) if expr is None else expr.when(cond, F.lit(fee))
-    return (expr if expr is not None else F.lit(None)).cast(MONEY)
+def with_slab_fee(df: DataFrame, amount: Column, slabs: DataFrame, name: str) -> DataFrame:
+    """``df`` with the fee of the slab holding ``amount`` (min <= amount < max;
+    NULL = no bound), or NULL where no slab does.  Slabs must not overlap."""
+    low, high = F.col("_slab.min_amount"), F.col("_slab.max_amount")
+    inside = (low.isNull() | (amount >= low)) & (high.isNull() | (amount < high))
+    return (df.join(slabs.select(F.struct("min_amount", "max_amount", "fee").alias("_slab")), inside, "left")
+            .withColumn(name, F.col("_slab.fee").cast(MONEY)).drop("_slab"))
 
 
 def interest(remaining_amount: Column, due_date: Column, as_of: dt.date | Column,
              annual_rate: Decimal) -> tuple[Column, Column]:
     """(days_past_due, interest): remaining x rate x days / 365, half-up to cents.
 
-    Computed in integer units so that rounding is exact: K = remaining x rate
-    x days in ten-thousandths, cents = floor((2K + 36500) / 73000).
+    Computed in whole units of the rate's last decimal place, so the only
+    rounding is the last step, for a rate of any number of decimals.
     """
     days = F.greatest(F.datediff(_day(as_of), due_date), F.lit(0)).cast("int")
-    k = (remaining_amount * dec(annual_rate) * days * F.lit(10000)).cast(DecimalType(38, 0))
-    cents = F.floor((k * 2 + F.lit(36500)) / F.lit(73000))
+    rate = Decimal(annual_rate)
+    places = max(0, -rate.as_tuple().exponent)
+    whole = DecimalType(38, 0)
+    year = F.lit(Decimal(2 * 365 * 10 ** places))
+    doubled = ((remaining_amount * 200).cast(DecimalType(14, 0)) * F.lit(Decimal(int(rate.scaleb(places))))
+               * days.cast(DecimalType(6, 0))).cast(whole) + F.lit(Decimal(365 * 10 ** places))
+    cents = ((doubled - doubled % year) / year).cast(DecimalType(20, 0))
     value = F.when(days > 0, (cents / F.lit(100)).cast(MONEY)).otherwise(zero_money())
     return days, value
 
@@ -144,23 +140,34 @@ def service_bills(bills: DataFrame, cards: DataFrame, payments: DataFrame, slabs
     unpaid_dl = remaining(F.col("total_amount"), F.col("paid_by_deadline"))
     rem = remaining(F.col("total_amount"), F.col("paid_amount"))
     days, value = interest(rem, F.col("due_date"), as_of, annual_rate)
-    return pos.select(
-        "*",
+    return with_slab_fee(pos, unpaid_dl, slabs, "_fee").select(
+        *pos.columns,
         rem.alias("_remaining"),
-        F.when(overdue, fee_for(unpaid_dl, slabs)).otherwise(zero_money()).alias("_late_fee"),
+        F.when(overdue, F.col("_fee")).otherwise(zero_money()).alias("_late_fee"),
         days.alias("days_past_due"),
         value.alias("_interest"),
         classify(F.col("paid_amount"), overdue).alias("_status"))
 
 
-def post_charges(serviced: DataFrame, as_of: dt.date, start_after: int | Column = 0) -> DataFrame:
-    """One ledger row per non-zero late fee or interest, numbered by (bill_id, type)."""
+def post_charges(serviced: DataFrame, as_of: dt.date, start_after: int | Column = 0,
+                 booked: DataFrame | None = None) -> DataFrame:
+    """Ledger rows numbered by (bill_id, type) that bring each bill's late fee
+    and interest to their amounts at ``as_of``.
+
+    Both amounts are totals since the due date, so only the difference from
+    what ``booked`` ledger rows hold is posted; it is negative where a late
+    recorded payment lowers a charge.
+    """
     rows = serviced.select(
         "bill_id",
         F.explode(F.array(
             F.struct(F.lit("late_fee").alias("charge_type"), F.col("late_fee").alias("amount")),
             F.struct(F.lit("interest").alias("charge_type"), F.col("interest").alias("amount")))
         ).alias("c")).select("bill_id", "c.charge_type", "c.amount")
+    if booked is not None:
+        sums = booked.groupBy("bill_id", "charge_type").agg(F.sum("amount").alias("_booked"))
+        rows = (rows.join(sums, ["bill_id", "charge_type"], "left")
+                .withColumn("amount", (F.col("amount") - F.coalesce("_booked", F.lit(0))).cast(MONEY)).drop("_booked"))
     rows = rows.filter(F.col("amount").isNotNull() & (F.col("amount") != 0))
     rows = rows.withColumn("applied_date", F.lit(as_of))
     return assign_ids(rows, ["bill_id", "charge_type"], "charge_id", start_after).select(
@@ -199,42 +206,50 @@ def servicing_rollforward(bills: DataFrame, cards: DataFrame, payments: DataFram
                           slabs: DataFrame, as_of: dt.date, annual_rate: Decimal) -> DataFrame:
     """Roll each card's account forward bill by bill.
 
-    Each stored bill is serviced at the date the card's next bill closes (the
-    last one at ``as_of``): payments received by then, the late fee when it is
-    overdue by then, and interest on what remains for the days past due.  The
-    closing balance carries into the next bill as its opening balance:
+    Each bill issued by ``as_of`` is serviced at the date the card's next bill
+    closes (the last one at ``as_of``): the late fee when it is overdue by
+    then, and interest on what remains for the days past due.  ``payments``
+    are all that the card's bills received since the bill before, whichever
+    bill they were for, so a late payment lowers the balance when it arrives.
     closing = opening + purchases + late fee + interest - payments.
 
-    The per-card window holds one row per stored bill (about one a month), so
-    even the busiest card is a short partition.
+    A cycle stored under several bill ids is charged once, under its smallest
+    id, and payments for any of them count.  The per-card window holds one row
+    per stored bill (about one a month), so even the busiest card is short.
     """
+    cycle = Window.partitionBy("card_id", "billing_start_date", "billing_end_date")
     w = Window.partitionBy("card_id").orderBy("bill_date", "bill_id")
-    period = bills.withColumn("service_date",
-                              F.coalesce(F.lead("bill_date").over(w), F.lit(as_of)))
+    issued = bills.filter(F.col("bill_date") <= F.lit(as_of)).withColumn("kept_id", F.min("bill_id").over(cycle))
+    kept = issued.filter("bill_id = kept_id").drop("kept_id")
+    period = (kept.withColumn("service_date", F.coalesce(F.lead("bill_date").over(w), F.lit(as_of)))
+              .withColumn("previous_date", F.lag("service_date").over(w)))
     with_deadline = bill_deadlines(period, cards)
-    pay = counted_payments(payments).groupBy("bill_id", "payment_date").agg(
-        F.sum("amount").alias("amt"))
-    keyed = pay.join(with_deadline.select("bill_id", "deadline", "service_date"), "bill_id")
+    pay = (counted_payments(payments).filter(F.col("payment_date") <= F.lit(as_of))
+           .groupBy("bill_id", "payment_date").agg(F.sum("amount").alias("amt"))
+           .join(issued.select("bill_id", "card_id", "kept_id"), "bill_id")
+           .groupBy("card_id", F.col("kept_id").alias("bill_id"), "payment_date").agg(F.sum("amt").alias("amt")))
+    keyed = pay.drop("card_id").join(with_deadline.select("bill_id", "deadline", "service_date"), "bill_id")
     sums = keyed.groupBy("bill_id").agg(
         F.sum(F.when(F.col("payment_date") <= F.col("service_date"), F.col("amt"))).alias("_p"),
         F.sum(F.when(F.col("payment_date") <= F.col("deadline"), F.col("amt"))).alias("_d"))
-    pos = (with_deadline.join(sums, "bill_id", "left")
+    received = (pay.groupBy("card_id", "payment_date").agg(F.sum("amt").alias("amt"))
+                .join(period.select("card_id", F.col("bill_id").alias("_in"), "previous_date", "service_date"), "card_id")
+                .filter((F.col("payment_date") <= F.col("service_date"))
+                        & (F.col("previous_date").isNull() | (F.col("payment_date") > F.col("previous_date"))))
+                .groupBy(F.col("_in").alias("bill_id")).agg(F.sum("amt").alias("_r")))
+    pos = (with_deadline.join(sums, "bill_id", "left").join(received, "bill_id", "left")
            .withColumn("paid_amount", _paid(F.col("_p")))
            .withColumn("paid_by_deadline", _paid(F.col("_d"))))
-    overdue = is_overdue(F.col("service_date"))
     rem = remaining(F.col("total_amount"), F.col("paid_amount"))
     _, charged = interest(rem, F.col("due_date"), F.col("service_date"), annual_rate)
-    fee = F.when(overdue, fee_for(remaining(F.col("total_amount"), F.col("paid_by_deadline")),
-                                  slabs)).otherwise(zero_money())
+    pos = with_slab_fee(pos, remaining(F.col("total_amount"), F.col("paid_by_deadline")), slabs, "_fee")
     step = pos.select("card_id", "bill_id", "bill_date", "service_date",
-                      F.col("total_amount").alias("purchases"),
-                      F.col("paid_amount").alias("payments"),
-                      fee.alias("late_fee"), charged.alias("interest"))
+                      F.col("total_amount").alias("purchases"), _paid(F.col("_r")).alias("payments"),
+                      F.when(is_overdue(F.col("service_date")), F.coalesce("_fee", zero_money()))
+                      .otherwise(zero_money()).alias("late_fee"), charged.alias("interest"))
     change = F.col("purchases") + F.col("late_fee") + F.col("interest") - F.col("payments")
-    money = DecimalType(20, 2)
-    closing = F.sum(change).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast(money)
+    closing = F.sum(change).over(w.rowsBetween(Window.unboundedPreceding, 0)).cast(PAID)
     return (step.withColumn("closing_balance", closing)
-            .withColumn("opening_balance",
-                        (F.col("closing_balance") - change).cast(money))
+            .withColumn("opening_balance", (F.col("closing_balance") - change).cast(PAID))
             .select("card_id", "bill_id", "bill_date", "service_date", "opening_balance",
                     "purchases", "payments", "late_fee", "interest", "closing_balance"))

@@ -139,10 +139,10 @@ class BillingDay:
     def has_due_cards(self) -> bool:
         return len(self.due_cards().select("card_id").limit(1).collect()) > 0
 
-    def snapshot(self) -> None:
-        """Extract due cards, their holders and all their transactions (reused
-        when the day's snapshot is already complete)."""
-        if snapshot.is_complete(self.spark, self.snap_root, self.run_date):
+    def snapshot(self, replace: bool = False) -> None:
+        """Extract due cards, their holders and all their transactions.  A
+        complete snapshot of the day is reused unless it is to be replaced."""
+        if not replace and snapshot.is_complete(self.spark, self.snap_root, self.run_date):
             return
         due = self.due_cards()
         keys = due.select("card_id", "customer_id")
@@ -261,10 +261,12 @@ class BillingDay:
 
 def extract_snapshot(spark: SparkSession, data_dir: str, run_date: str = "2025-06-15",
                      out_root: str | None = None) -> DataFrame:
-    """Write the day's snapshot (nothing when no card is due); rows per entity."""
+    """Write the day's snapshot (nothing when no card is due); rows per entity.
+
+    A rerun replaces that day's snapshot and no other."""
     day = BillingDay(spark, data_dir, out_root or fresh_dir(spark, "extract_snapshot"), run_date)
     if day.has_due_cards():
-        day.snapshot()
+        day.snapshot(replace=True)
     names = {"cards": "snapshot_cards", "customers": "snapshot_customers",
              "transactions": "snapshot_transactions"}
     rep = day.report()

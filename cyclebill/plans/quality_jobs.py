@@ -106,20 +106,30 @@ def admit_transactions(spark: SparkSession, data_dir: str,
     Repeats are dropped and every distinct transaction is written once to
     ``<out_root>/admission``, partitioned by outcome: ``outcome=admitted`` is
     the transactions table and ``outcome=quarantined`` the quarantine, with
-    reasons.  One pass writes both, so the feed is neither cached nor
-    computed twice.  txn_ids stored by an earlier run are skipped, so a rerun
-    writes nothing.  Returns one decision row per txn_id as stored.
+    reasons.  The first run writes both in one pass.
+
+    A rerun skips the txn_ids admitted earlier and decides everything else
+    again, the quarantine included: rows whose card has arrived meanwhile are
+    admitted, and the quarantine is replaced by what is still refused.
+    Returns one decision row per txn_id as stored.
     """
     root = out_root or fresh_dir(spark, "admit_transactions")
     t = BillingTables(spark, data_dir)
-    decided = Q.transaction_reasons(t.card_txns, t.cards)
     path = admission_path(root)
-    if dated.exists(spark, path):
-        seen = spark.read.schema(ADMISSION).parquet(path).select("txn_id")
-        decided = decided.join(seen, "txn_id", "left_anti")
-    outcome = F.when(F.col("accepted"), "admitted").otherwise("quarantined")
-    (decided.select(*CARD_TXNS.fieldNames(), "reasons", outcome.alias("outcome"))
-     .write.mode("append").partitionBy("outcome").parquet(path))
+    columns = [*CARD_TXNS.fieldNames(), "reasons"]
+    outcome = F.when(F.col("accepted"), "admitted").otherwise("quarantined").alias("outcome")
+    if not dated.exists(spark, path):
+        (Q.transaction_reasons(t.card_txns, t.cards).select(*columns, outcome)
+         .write.partitionBy("outcome").parquet(path))
+    else:
+        feed = t.card_txns.unionByName(quarantined_transactions(spark, root).select(*CARD_TXNS.fieldNames()))
+        open_rows = feed.join(admitted_transactions(spark, root).select("txn_id"), "txn_id", "left_anti")
+        decided_path = fresh_dir(spark, "admission_decisions")
+        Q.transaction_reasons(open_rows, t.cards).select(*columns, outcome).write.parquet(decided_path)
+        decided = spark.read.schema(ADMISSION).parquet(decided_path)
+        decided.filter("outcome = 'admitted'").write.mode("append").partitionBy("outcome").parquet(path)
+        (decided.filter("outcome = 'quarantined'").drop("outcome")
+         .write.mode("overwrite").parquet(f"{path}/outcome=quarantined"))
     stored = spark.read.schema(ADMISSION).parquet(path)
     return stored.select("txn_id", (F.col("outcome") == "admitted").alias("accepted"),
                          "reasons")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from cyclebill.functions.money import MONEY
+from cyclebill.functions.money import MONEY, fit_money
 from cyclebill.operators import servicing as S
 from cyclebill.schema import BILLS, CHARGES
 from cyclebill.session import fresh_dir
@@ -30,7 +30,7 @@ def apply_payments(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Da
     """Each stored bill's successful payments up to ``as_of`` and its remaining amount."""
     t = BillingTables(spark, data_dir)
     return S.apply_payments(t.bills, t.payments, _d(as_of)).select(
-        "bill_id", "paid_amount", "remaining_amount")
+        "bill_id", fit_money(F.col("paid_amount")).alias("paid_amount"), "remaining_amount")
 
 
 def overdue_bills(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -38,7 +38,8 @@ def overdue_bills(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Dat
     t = BillingTables(spark, data_dir)
     pos = S.payment_positions(t.bills, t.cards, t.payments, _d(as_of))
     return S.overdue_bills(pos, _d(as_of)).select(
-        "bill_id", "card_id", "deadline", "paid_by_deadline", "unpaid_at_deadline")
+        "bill_id", "card_id", "deadline", fit_money(F.col("paid_by_deadline")).alias("paid_by_deadline"),
+        "unpaid_at_deadline")
 
 
 def late_fee(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -46,21 +47,23 @@ def late_fee(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFram
     t = BillingTables(spark, data_dir)
     pos = S.payment_positions(t.bills, t.cards, t.payments, _d(as_of))
     od = S.overdue_bills(pos, _d(as_of))
-    return od.select("bill_id", "unpaid_at_deadline",
-                     S.fee_for(F.col("unpaid_at_deadline"), t.late_fee_config).alias("late_fee"))
+    return S.with_slab_fee(od, F.col("unpaid_at_deadline"), t.late_fee_config, "late_fee").select(
+        "bill_id", "unpaid_at_deadline", "late_fee")
 
 
 def bill_status(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Status of every stored bill at ``as_of``."""
     t = BillingTables(spark, data_dir)
     pos = S.payment_positions(t.bills, t.cards, t.payments, _d(as_of))
-    return pos.select("bill_id", "paid_amount",
+    return pos.select("bill_id", fit_money(F.col("paid_amount")).alias("paid_amount"),
                       S.classify(F.col("paid_amount"), S.is_overdue(_d(as_of))).alias("bill_status"))
 
 
-def interest(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
-             annual_rate: str = ANNUAL_RATE) -> DataFrame:
-    """Simple interest on each stored bill's remaining amount for its days past due."""
+def interest(spark: SparkSession, data_dir: str, as_of: str = AS_OF, *,
+             annual_rate: str) -> DataFrame:
+    """Simple interest on each stored bill's remaining amount for its days past due.
+
+    The rate is a matter of contract with the card holder and must be given."""
     t = BillingTables(spark, data_dir)
     paid = S.apply_payments(t.bills, t.payments, _d(as_of))
     days, value = S.interest(F.col("remaining_amount"), F.col("due_date"), _d(as_of),
@@ -70,21 +73,19 @@ def interest(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 
 def _serviced(t: BillingTables, as_of: dt.date, annual_rate: Decimal) -> DataFrame:
     s = S.service_bills(t.bills, t.cards, t.payments, t.late_fee_config, as_of, annual_rate)
-    return s.select("bill_id", "paid_amount", F.col("_remaining").alias("remaining_amount"),
+    return s.select("bill_id", fit_money(F.col("paid_amount")).alias("paid_amount"), F.col("_remaining").alias("remaining_amount"),
                     F.col("_late_fee").alias("late_fee"), F.col("_interest").alias("interest"),
                     F.col("_status").alias("bill_status"))
 
 
 def _append_charges(spark: SparkSession, serviced: DataFrame, as_of: dt.date,
                     ledger: str) -> None:
-    """Append this as-of date's charges once; a rerun finds them and adds nothing."""
-    start = 0
+    """Bring the ledger to the charges at ``as_of``; a rerun finds them booked and adds nothing."""
+    start, stored = 0, None
     if dated.exists(spark, ledger):
         stored = spark.read.schema(CHARGES).parquet(ledger)
-        posted = stored.filter(F.col("applied_date") == F.lit(as_of)).select("bill_id").distinct()
-        serviced = serviced.join(posted, "bill_id", "left_anti")
         start = stored.agg(F.max("charge_id")).first()[0] or 0
-    S.post_charges(serviced, as_of, start).write.mode("append").parquet(ledger)
+    S.post_charges(serviced, as_of, start, stored).write.mode("append").parquet(ledger)
 
 
 def service_bills(spark: SparkSession, data_dir: str, as_of: str = AS_OF,

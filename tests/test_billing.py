@@ -23,60 +23,51 @@ def txns_df(spark, rows):
     return spark.createDataFrame(full, CARD_TXNS)
 
 
-# Seed scenario, made up for the test: ten cards, one per customer, 23 March 2026
-# transactions, with bills derived by hand from the billing rules.
-SEED_CARDS = [(101, 1, 1, 20), (102, 2, 5, 18), (103, 3, 10, 20), (104, 4, 12, 15),
-              (105, 5, 15, 20), (106, 6, 18, 22), (107, 7, 20, 18), (108, 8, 22, 20),
-              (109, 9, 25, 15), (110, 10, 28, 20)]
-SEED_TXNS = [
-    (101, 2, "2500", "shopping"), (101, 10, "1200", "food"), (101, 15, "5000", "electronics"),
-    (101, 25, "2000", "fuel"), (102, 6, "3000", "shopping"), (102, 12, "800", "food"),
-    (102, 20, "10000", "travel"), (103, 11, "1500", "grocery"), (103, 18, "7000", "electronics"),
-    (103, 25, "2000", "fuel"), (104, 13, "2500", "shopping"), (104, 20, "1200", "food"),
-    (105, 16, "8000", "electronics"), (105, 22, "3000", "cash_withdrawal"),
-    (106, 19, "4000", "shopping"), (106, 25, "1500", "food"), (107, 21, "6000", "travel"),
-    (107, 28, "2000", "fuel"), (108, 23, "3500", "shopping"), (108, 27, "1000", "food"),
-    (109, 26, "9000", "electronics"), (110, 29, "2000", "shopping"), (110, 30, "500", "food")]
-SEED_EXPECTED = {  # card: (start, bill date, due date, total, minimum, charges)
-    101: ("2026-03-01", "2026-04-01", "2026-04-21", "10700.00", "535.00", "0.00"),
-    102: ("2026-03-05", "2026-04-05", "2026-04-23", "13800.00", "690.00", "0.00"),
-    103: ("2026-03-10", "2026-04-10", "2026-04-30", "10500.00", "525.00", "0.00"),
-    104: ("2026-03-12", "2026-04-12", "2026-04-27", "3700.00", "200.00", "0.00"),
-    105: ("2026-03-15", "2026-04-15", "2026-05-05", "11000.00", "550.00", "60.00"),
-    106: ("2026-03-18", "2026-04-18", "2026-05-10", "5500.00", "275.00", "0.00"),
-    107: ("2026-03-20", "2026-04-20", "2026-05-08", "8000.00", "400.00", "0.00"),
-    108: ("2026-03-22", "2026-04-22", "2026-05-12", "4500.00", "225.00", "0.00"),
-    109: ("2026-03-25", "2026-04-25", "2026-05-10", "9000.00", "450.00", "0.00"),
-    110: ("2026-03-28", "2026-04-28", "2026-05-18", "2500.00", "200.00", "0.00"),
+# Made up for the test: six cards and their September 2025 transactions, with the
+# bills of October derived by hand from the billing rules.
+CARD_ROWS = [(7001, 71, 3, 12), (7002, 72, 9, 25), (7003, 73, 17, 14), (7004, 74, 24, 21),
+             (7005, 75, 28, 10), (7006, 76, 9, 16)]
+TXN_ROWS = [
+    (7001, 4, "318.40", "fuel"), (7001, 19, "1260.00", "travel"), (7001, 30, "77.15", "food"),
+    (7002, 9, "6400.00", "electronics"), (7002, 21, "915.35", "cash_withdrawal"),
+    (7003, 18, "4210.05", "utilities"), (7003, 26, "39.95", "food"),
+    (7004, 25, "249.75", "cash_withdrawal"), (7004, 29, "150.25", "grocery"),
+    (7005, 28, "12000.10", "travel")]
+EXPECTED = {  # card: (start, bill date, due date, total, minimum, charges)
+    7001: ("2025-09-03", "2025-10-03", "2025-10-15", "1655.55", "200.00", "0.00"),
+    7002: ("2025-09-09", "2025-10-09", "2025-11-03", "7315.35", "365.77", "18.31"),
+    7003: ("2025-09-17", "2025-10-17", "2025-10-31", "4250.00", "212.50", "0.00"),
+    7004: ("2025-09-24", "2025-10-24", "2025-11-14", "400.00", "200.00", "5.00"),
+    7005: ("2025-09-28", "2025-10-28", "2025-11-07", "12000.10", "600.01", "0.00"),
 }
 
 
 @pytest.fixture(scope="module")
 def seed(spark):
-    cards = cards_df(spark, SEED_CARDS)
-    txns = txns_df(spark, [(1001 + i, c, f"2026-03-{d:02d}", D(a), t)
-                           for i, (c, d, a, t) in enumerate(SEED_TXNS)])
+    cards = cards_df(spark, CARD_ROWS)
+    txns = txns_df(spark, [(3300 + i, c, f"2025-09-{d:02d}", D(a), t)
+                           for i, (c, d, a, t) in enumerate(TXN_ROWS)])
     return cards, txns
 
 
-def test_seed_bills_for_all_of_april(seed):
+def test_bills_of_one_month(seed):
     cards, txns = seed
-    bills = B.generate_bills(cards, txns, "2026-04-01", "2026-04-30").collect()
-    assert len(bills) == 10
+    bills = B.generate_bills(cards, txns, "2025-10-01", "2025-10-31").collect()
+    assert len(bills) == 5
     for b in bills:
-        s, bd, due, tot, mn, ch = SEED_EXPECTED[b.card_id]
+        s, bd, due, tot, mn, ch = EXPECTED[b.card_id]
         assert str(b.billing_start_date) == s and str(b.bill_date) == bd
         assert str(b.billing_end_date) == bd and str(b.due_date) == due
         assert b.total_amount == D(tot) and b.minimum_due == D(mn)
         assert b.total_charges == D(ch) and b.remaining_amount == D(tot)
         assert b.late_fee == D("0.00") and b.interest == D("0.00")
         assert b.bill_status == "GENERATED"
-    assert sum(b.total_amount for b in bills) == D("79200.00")
+    assert sum(b.total_amount for b in bills) == D("25621.00")
 
 
-def test_seed_no_card_due(seed):
+def test_no_card_due(seed):
     cards, txns = seed
-    out = B.generate_bills(cards, txns, "2026-05-04")
+    out = B.generate_bills(cards, txns, "2025-10-05")
     assert out.count() == 0
     assert out.columns[0] == "card_id"
 

@@ -4,6 +4,7 @@ from decimal import Decimal
 import pytest
 
 from cyclebill.operators import quality as Q
+from cyclebill.plans import quality_jobs as QJ
 from cyclebill.schema import BILLS
 from cyclebill.sources.tables import load_rows, lookup_by_key
 
@@ -13,14 +14,14 @@ D = Decimal
 @pytest.fixture(scope="module")
 def seed(spark):
     # Made up for the test: two customers, two cards, two transactions.
-    customers = load_rows(spark, "customers", [(1, "Ann Lee", "ann@example.com"),
-                                                (2, "Bo Chan", "bo@example.com")],
+    customers = load_rows(spark, "customers", [(61, "Ida Voss", "ida@example.com"),
+                                                (62, "Raj Oduya", "raj@example.com")],
                           ["customer_id", "full_name", "email"])
-    cards = load_rows(spark, "cards", [(101, 1, 1, 20), (102, 2, 5, 18)],
+    cards = load_rows(spark, "cards", [(3401, 61, 7, 13), (3402, 62, 19, 24)],
                       ["card_id", "customer_id", "billing_day", "due_days"])
     txns = load_rows(spark, "card_txns",
-                     [(1001, 101, dt.date(2026, 3, 2), D("2500.00"), "shopping"),
-                      (1002, 102, dt.date(2026, 3, 6), D("3000.00"), "shopping")],
+                     [(55001, 3401, dt.date(2025, 11, 8), D("84.30"), "fuel"),
+                      (55002, 3402, dt.date(2025, 11, 21), D("412.75"), "travel")],
                      ["txn_id", "card_id", "txn_date", "amount", "txn_type"])
     return customers, cards, txns
 
@@ -29,29 +30,29 @@ def test_defaults_fill_omitted_card_columns(seed):
     _, cards, _ = seed
     rows = cards.collect()
     assert all(r.grace_days == 2 and r.card_status == "ACTIVE" for r in rows)
-    assert lookup_by_key(cards, "card_id", 102).first().billing_day == 5
+    assert lookup_by_key(cards, "card_id", 3402).first().billing_day == 19
 
 
 def test_bad_inserts_are_rejected(spark, seed):
     customers, cards, txns = seed
     new = load_rows(spark, "card_txns",
-                    [(9999, 999, dt.date(2026, 3, 1), D("100.00"), "food"),
-                     (9998, 101, dt.date(2026, 3, 1), D("-500.00"), "food"),
-                     (1001, 101, dt.date(2026, 3, 2), D("5.00"), "food"),
-                     (9997, 101, dt.date(2026, 3, 3), D("5.00"), "food")],
+                    [(56001, 3999, dt.date(2025, 11, 9), D("61.20"), "utilities"),
+                     (56002, 3401, dt.date(2025, 11, 12), D("-12.50"), "grocery"),
+                     (55001, 3401, dt.date(2025, 11, 8), D("7.10"), "food"),
+                     (56003, 3401, dt.date(2025, 11, 14), D("8.95"), "food")],
                     ["txn_id", "card_id", "txn_date", "amount", "txn_type"])
     ok, bad = Q.validated_insert(new, txns, "card_txns", {"cards": cards})
     reasons = {r.txn_id: r.reasons for r in bad.collect()}
-    assert reasons == {9999: ["fk:card_id"], 9998: ["amount_positive"],
-                       1001: ["primary_key:stored"]}
-    assert [r.txn_id for r in ok.collect()] == [9997]
+    assert reasons == {56001: ["fk:card_id"], 56002: ["amount_positive"],
+                       55001: ["primary_key:stored"]}
+    assert [r.txn_id for r in ok.collect()] == [56003]
     with pytest.raises(ValueError):
         Q.validated_insert(new, txns, "card_txns", {"cards": cards}, on_error="fail")
 
 
 def test_bill_without_required_columns(spark, seed):
     _, cards, _ = seed
-    bill = load_rows(spark, "bills", [(1, 101)], ["bill_id", "card_id"])
+    bill = load_rows(spark, "bills", [(88, 3401)], ["bill_id", "card_id"])
     _, bad = Q.validated_insert(bill, None, "bills", {"cards": cards})
     got = bad.first().reasons
     assert sorted(r for r in got if r.startswith("not_null:")) == sorted(
@@ -122,12 +123,12 @@ def test_repeated_bill_line_pairs(spark):
 def test_audit_covers_bill_lines(spark, seed):
     _, cards, txns = seed
     bills = load_rows(spark, "bills",
-                      [(1, 101, dt.date(2026, 3, 1), dt.date(2026, 4, 1), dt.date(2026, 4, 1),
+                      [(1, 3401, dt.date(2026, 3, 1), dt.date(2026, 4, 1), dt.date(2026, 4, 1),
                         dt.date(2026, 4, 21), D("2500.00"), D("200.00"), "GENERATED")],
                       ["bill_id", "card_id", "billing_start_date", "billing_end_date",
                        "bill_date", "due_date", "total_amount", "minimum_due", "bill_status"])
-    lines = spark.createDataFrame([(1, 1, 1001, D("2500.00")), (2, 1, 1001, D("2500.00")),
-                                   (3, 9, 1001, D("1.00")), (4, 1, 5555, D("1.00"))],
+    lines = spark.createDataFrame([(1, 1, 55001, D("2500.00")), (2, 1, 55001, D("2500.00")),
+                                   (3, 9, 55001, D("1.00")), (4, 1, 5555, D("1.00"))],
                                   "bill_txn_id long, bill_id long, txn_id long, amount decimal(10,2)")
     got = {(r.table_name, r.rule, r.row_key) for r in Q.integrity_audit(
         {"cards": cards, "card_txns": txns, "bills": bills, "bill_transactions": lines}).collect()}
@@ -135,3 +136,20 @@ def test_audit_covers_bill_lines(spark, seed):
     assert ("bill_transactions", "fk:bill_id", "3") in got
     assert ("bill_transactions", "fk:txn_id", "4") in got
     assert not any(t == "bills" for t, _, _ in got)
+
+
+def test_a_rerun_admits_what_was_quarantined_for_an_unknown_card(spark, tmp_path):
+    # Made up for the test: card 3402 arrives after its transaction.
+    cards = [(3401, 61, 7, 13), (3402, 62, 19, 24)]
+    names = ["card_id", "customer_id", "billing_day", "due_days"]
+    load_rows(spark, "cards", cards[:1], names).write.parquet(f"{tmp_path}/cards.parquet")
+    load_rows(spark, "card_txns", [(k, c, dt.date(2025, 11, 8), D(a), "fuel") for k, c, a in
+                                   [(1, 3401, "5.00"), (2, 3402, "6.00"), (3, 3401, "-1.00")]],
+              ["txn_id", "card_id", "txn_date", "amount", "txn_type"]).write.parquet(f"{tmp_path}/card_txns.parquet")
+    out = f"{tmp_path}/out"
+    run = lambda: {r.txn_id: r.accepted for r in QJ.admit_transactions(spark, str(tmp_path), out).collect()}
+    assert run() == {1: True, 2: False, 3: False}
+    load_rows(spark, "cards", cards, names).write.mode("overwrite").parquet(f"{tmp_path}/cards.parquet")
+    assert run() == {1: True, 2: True, 3: False}
+    assert run() == {1: True, 2: True, 3: False}
+    assert QJ.admitted_transactions(spark, out).count() == 2 and QJ.quarantined_transactions(spark, out).count() == 1

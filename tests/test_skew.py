@@ -12,8 +12,10 @@ from cyclebill.plans import billing_jobs, report_jobs, statement_jobs
 def no_broadcast(spark):
     keys = {"spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"}
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}
     old = {k: spark.conf.get(k, None) for k in keys}
     for k, v in keys.items():
         spark.conf.set(k, v)
@@ -40,3 +42,19 @@ def test_same_result_with_shuffle_joins(spark, odd, job):
         plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" not in plan
     assert shuffled == default
+
+
+@pytest.mark.parametrize("job", [billing_jobs.generate_bills_range, report_jobs.double_billed_transactions])
+def test_a_busy_card_is_split(spark, sf001, tmp_path, job):
+    for name in ("cards", "card_txns"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(16).write.parquet(f"{tmp_path}/{name}.parquet")
+    with no_broadcast(spark):
+        df = job(spark, str(tmp_path))
+        df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "skew=true" in plan
+
+
+def test_silent_cards_join_one_row_per_card(spark, sf001):
+    plan = report_jobs.silent_due_cards(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [card_id" in plan
