@@ -15,12 +15,12 @@ from cyclebill.llm.storage import stored
 
 #: Similarity (percent) from which two documents are near-duplicates.
 SIMILARITY = 75
-#: 32 bands of 4 coordinates: a pair at 0.75 is missed with probability 5e-6.
-COORDINATES, BANDS = 128, 32
+#: Bands of 4 of the coordinates: a pair at 0.75 is missed with probability 5e-6.
+COORDINATES, BANDS, BAND_WIDTH = 512, 32, 4
 #: Pairs whose sketches agree less are not compared: five standard deviations below 0.75.
-LEAST_AGREEMENT = int(COORDINATES * 0.56)
-#: Texts compared with one other text in one task, and rows of a block of sketches.
-GROUP_ROWS = 256
+LEAST_AGREEMENT = int(COORDINATES * 0.654)
+#: Texts compared with one other text in one task, and rows of a block of sketches (half a kilobyte each).
+GROUP_ROWS, BLOCK_ROWS = 256, 2048
 
 SKETCH_SCHEMA = ("doc_id long, n_shingles long, set_a long, set_b long, "
                  "bands array<long>, sketch binary")
@@ -51,9 +51,9 @@ def sketch(items: np.ndarray, size: int = COORDINATES) -> np.ndarray:
 
 
 def band_keys(filled: np.ndarray, bands: int = BANDS) -> np.ndarray:
-    """One key per band of consecutive coordinates."""
+    """One key per band of neighbouring coordinates."""
     keys = np.arange(bands, dtype=np.uint64)
-    for column in filled.reshape(bands, -1).T:
+    for column in filled[:bands * BAND_WIDTH].reshape(bands, -1).T:
         keys = mix(keys ^ column)
     return keys.view(np.int64)
 
@@ -67,7 +67,7 @@ def _sketch_rows(batches):
             if len(items):
                 filled = sketch(items)
                 row[2:] = [int(items.sum().view(np.int64)), int(mix(items).sum().view(np.int64)),
-                           band_keys(filled), mix(filled).astype(np.uint16).tobytes()]
+                           band_keys(filled), mix(filled).astype(np.uint8).tobytes()]
             rows.append(row)
         yield pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(),) * 4 + (pa.list_(pa.int64()), pa.binary()))],
@@ -85,7 +85,7 @@ def agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     """Coordinates at which two sketches agree."""
     if not len(a):
         return pd.Series([], dtype="int32")
-    left, right = (np.frombuffer(b"".join(s), np.uint16).reshape(len(s), -1) for s in (a, b))
+    left, right = (np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1) for s in (a, b))
     return pd.Series((left == right).sum(axis=1, dtype=np.int32))
 
 
@@ -122,35 +122,39 @@ def verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
             .mapInArrow(_similar_rows, "a long, b long"))
 
 
-def _across_blocks(group: pd.DataFrame) -> pd.DataFrame:
-    """Likely pairs of different components within one pair of blocks of a band's bucket."""
-    sketches = np.frombuffer(b"".join(group.sketch), np.uint16).reshape(len(group), -1)
+def _across_blocks(group: pd.DataFrame, nearest_only: bool) -> pd.DataFrame:
+    """Likely pairs of different components within one pair of blocks of a band's
+    bucket: all of them, or only each document's most similar partner."""
+    sketches = np.frombuffer(b"".join(group.sketch), np.uint8).reshape(len(group), -1)
     ids, comps, blocks = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
     low, high = group.low.iloc[0], group.high.iloc[0]
-    found = []
-    for i in np.flatnonzero(blocks == low):
-        other = (blocks == high) & (comps > comps[i]) if low != high else comps > comps[i]
-        if low != high:
-            other |= (blocks == high) & (comps < comps[i])
+    found = [np.empty((0, 2), np.int64)]
+    for i in np.arange(len(ids)) if nearest_only else np.flatnonzero(blocks == low):
+        other = blocks == (high if blocks[i] == low else low)
+        other &= comps != comps[i] if nearest_only or low != high else comps > comps[i]
         at = np.flatnonzero(other)
-        at = at[(sketches[at] == sketches[i]).sum(axis=1) >= LEAST_AGREEMENT]
+        agreed = (sketches[at] == sketches[i]).sum(axis=1)
+        if nearest_only and len(at):
+            at, agreed = at[[agreed.argmax()]], agreed.max(keepdims=True)
+        at = at[agreed >= LEAST_AGREEMENT]
         found.append(np.column_stack([np.maximum(ids[i], ids[at]), np.minimum(ids[i], ids[at])]))
-    return pd.DataFrame(np.concatenate(found) if found else np.empty((0, 2), np.int64), columns=["doc_id", "hub"])
+    return pd.DataFrame(np.concatenate(found), columns=["doc_id", "hub"]).drop_duplicates()
 
 
-def unlinked_pairs(buckets: DataFrame, sketches: DataFrame, components: DataFrame) -> DataFrame:
+def unlinked_pairs(buckets: DataFrame, sketches: DataFrame, components: DataFrame, nearest_only: bool) -> DataFrame:
     """Likely pairs (hub, doc_id) that share a bucket but not yet a component."""
     members = (buckets.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
     split = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("blocks"))
+                                         F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
              .filter("low < high").select("band", "blocks"))
     placed = members.join(split, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (paired.select("band", "doc_id", "component", "block", F.least("block", "other").alias("low"),
                           F.greatest("block", "other").alias("high"))
             .join(sketches.select("doc_id", "sketch"), "doc_id")
-            .groupBy("band", "low", "high").applyInPandas(_across_blocks, "doc_id long, hub long").distinct())
+            .groupBy("band", "low", "high")
+            .applyInPandas(lambda group: _across_blocks(group, nearest_only), "doc_id long, hub long").distinct())
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -162,9 +166,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     Texts with equal sets are grouped first and one of them stands for all.
     In every bucket of every band, each document is then compared with the
-    bucket's smallest one, and only documents still in different components
-    afterwards are compared with each other, so large groups of copies cost one
-    comparison per member.  Null, empty and blank texts have no shingles and
+    bucket's smallest one; next, again and again, with the most similar one of
+    another component, until that joins nothing more.  Only likely pairs whose
+    documents are still apart are then all compared, so a large group of
+    copies costs a few comparisons per member.  Null, empty and blank texts have no shingles and
     link with nothing; repeated doc_ids give one row each.
     """
     sketches = stored(documents.select("doc_id", "text").mapInArrow(_sketch_rows, SKETCH_SCHEMA), "sketches")
@@ -179,9 +184,17 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     one, other = first.select("doc_id", "sketch"), first.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch"))
     pairs = (buckets.filter("doc_id <> hub").select("doc_id", "hub").distinct().join(one, "doc_id").join(other, "hub")
              .filter(agreement("sketch", "hub_sketch") >= LEAST_AGREEMENT).select("doc_id", "hub"))
-    pairs = stored(pairs, "pairs")
-    edges = stored(verified(documents, pairs), "links")
-    rest = unlinked_pairs(buckets, first, connected_components(edges)).join(pairs, ["doc_id", "hub"], "left_anti")
+    compared = stored(pairs, "pairs")
+    edges = stored(verified(documents, compared), "links")
+    while True:
+        components = connected_components(edges)
+        nearest = unlinked_pairs(buckets, first, components, nearest_only=True)
+        nearest = stored(nearest.join(compared, ["doc_id", "hub"], "left_anti"), "pairs")
+        more = stored(verified(documents, nearest), "links")
+        edges, compared = edges.unionByName(more), compared.unionByName(nearest)
+        if more.isEmpty():
+            break
+    rest = unlinked_pairs(buckets, first, components, nearest_only=False).join(compared, ["doc_id", "hub"], "left_anti")
     edges = edges.unionByName(verified(documents, stored(rest, "pairs")))
     components = connected_components(edges).withColumnRenamed("id", "first_id")
 
