@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import chain
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -122,23 +125,46 @@ def verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
             .mapInArrow(_similar_rows, "a long, b long"))
 
 
-def _across_blocks(group: pd.DataFrame, nearest_only: bool) -> pd.DataFrame:
-    """Likely pairs of different components within one pair of blocks of a band's
-    bucket: all of them, or only each document's most similar partner."""
-    sketches = np.frombuffer(b"".join(group.sketch), np.uint8).reshape(len(group), -1)
-    ids, comps, blocks = (group[c].to_numpy() for c in ("doc_id", "component", "block"))
-    low, high = group.low.iloc[0], group.high.iloc[0]
-    found = [np.empty((0, 2), np.int64)]
+def _across_blocks(batches, nearest_only: bool):
+    """Likely pairs of different components within each pair of blocks of a band's
+    bucket: all of them, or only each document's most similar partner.
+
+    Rows come sorted by (band, low, high).  Most buckets are tiny, so a batch
+    holds many of them; only the last one waits for the next batch.
+    """
+    waiting = None
+    for batch in chain(batches, [None]):
+        rows = batch if waiting is None else waiting if batch is None else pd.concat([waiting, batch])
+        if rows is None or not len(rows):
+            continue
+        keys = rows[["band", "low", "high"]].to_numpy()
+        borders = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1), batch is None])
+        waiting = None if batch is None else rows.iloc[borders[-1]:]
+        rows = rows.iloc[:borders[-1]]
+        sketches = np.frombuffer(b"".join(rows.sketch), np.uint8).reshape(len(rows), -1 if len(rows) else COORDINATES)
+        ids, comps, blocks = (rows[c].to_numpy() for c in ("doc_id", "component", "block"))
+        found = [np.empty((0, 2), np.int64)]
+        for begin, end in zip(borders[:-1], borders[1:]):
+            _, low, high = keys[begin]
+            found += _likely_partners(sketches[begin:end], ids[begin:end], comps[begin:end], blocks[begin:end],
+                                      low, high, nearest_only)
+        yield pd.DataFrame(np.concatenate(found), columns=["doc_id", "hub"]).drop_duplicates()
+
+
+def _likely_partners(sketches, ids, comps, blocks, low, high, nearest_only):
+    """(doc_id, hub) arrays of one pair of blocks, one array per document with partners."""
     for i in np.arange(len(ids)) if nearest_only else np.flatnonzero(blocks == low):
         other = blocks == (high if blocks[i] == low else low)
         other &= comps != comps[i] if nearest_only or low != high else comps > comps[i]
         at = np.flatnonzero(other)
+        if not len(at):
+            continue
         agreed = (sketches[at] == sketches[i]).sum(axis=1)
-        if nearest_only and len(at):
+        if nearest_only:
             at, agreed = at[[agreed.argmax()]], agreed.max(keepdims=True)
         at = at[agreed >= LEAST_AGREEMENT]
-        found.append(np.column_stack([np.maximum(ids[i], ids[at]), np.minimum(ids[i], ids[at])]))
-    return pd.DataFrame(np.concatenate(found), columns=["doc_id", "hub"]).drop_duplicates()
+        if len(at):
+            yield np.column_stack([np.maximum(ids[i], ids[at]), np.minimum(ids[i], ids[at])])
 
 
 def unlinked_pairs(buckets: DataFrame, sketches: DataFrame, components: DataFrame, nearest_only: bool) -> DataFrame:
@@ -153,8 +179,8 @@ def unlinked_pairs(buckets: DataFrame, sketches: DataFrame, components: DataFram
     return (paired.select("band", "doc_id", "component", "block", F.least("block", "other").alias("low"),
                           F.greatest("block", "other").alias("high"))
             .join(sketches.select("doc_id", "sketch"), "doc_id")
-            .groupBy("band", "low", "high")
-            .applyInPandas(lambda group: _across_blocks(group, nearest_only), "doc_id long, hub long").distinct())
+            .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
+            .mapInPandas(partial(_across_blocks, nearest_only=nearest_only), "doc_id long, hub long").distinct())
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
