@@ -64,6 +64,21 @@ def generate_bills_clamped(spark: SparkSession, data_dir: str, first: str = RANG
     return B.generate_bills(t.cards, t.card_txns, first, last, policy)
 
 
+def generate_bills_start_exclusive(spark: SparkSession, data_dir: str, first: str = "2025-02-01",
+                                   last: str = RANGE_LAST) -> DataFrame:
+    """Bills over a range with exact closing days and no transaction billed twice:
+    each cycle starts the day after the date one month back."""
+    t = BillingTables(spark, data_dir)
+    return B.generate_bills(t.cards, t.card_txns, first, last, B.BillingPolicy(include_start=False))
+
+
+def generate_bills_capped_minimum(spark: SparkSession, data_dir: str, first: str = RANGE_FIRST,
+                                  last: str = RANGE_LAST) -> DataFrame:
+    """Bills over a range whose minimum due never exceeds the total."""
+    t = BillingTables(spark, data_dir)
+    return B.generate_bills(t.cards, t.card_txns, first, last, B.BillingPolicy(cap_minimum_at_total=True))
+
+
 def billing_day_summary(spark: SparkSession, data_dir: str, first: str = "2025-01-01",
                         last: str = "2025-12-31") -> DataFrame:
     """Cards due on each run date of a year, flagging days with none."""
