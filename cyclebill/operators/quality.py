@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from cyclebill.schema import (BILL_STATUSES, CARD_DEFAULTS, FOREIGN_KEYS,
+from cyclebill.schema import (BILL_STATUSES, CARD_DEFAULTS, CYCLE_KEY, FOREIGN_KEYS,
                               PRIMARY_KEYS, REQUIRED_COLUMNS, TEXT_LIMITS)
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
@@ -78,6 +78,13 @@ def duplicated_rows(df: DataFrame, key_cols: list[Column], table: str, rule: str
             .distinct())
 
 
+def alternate_key(table: str) -> tuple[str, list[Column]] | None:
+    """Rule name and columns of a table's key besides its primary key."""
+    return {"customers": ("unique:email", [email_match_key(F.col("email"))]),
+            "bills": ("unique:cycle", [F.col(c) for c in CYCLE_KEY]),
+            "bill_transactions": ("unique:bill_txn", [F.col("bill_id"), F.col("txn_id")])}.get(table)
+
+
 def check_unique(customers: DataFrame, bills: DataFrame) -> DataFrame:
     """Rows breaking an alternate key: customer e-mail, and the bill cycle key."""
     email = duplicated_rows(customers, [email_match_key(F.col("email"))], "customers",
@@ -218,17 +225,16 @@ def conform_to_schema(df: DataFrame, schema) -> DataFrame:
                        for f in schema.fields])
 
 
-def validated_insert(new: DataFrame, stored: DataFrame | None, table: str,
-                     parents: dict[str, DataFrame] | None = None,
-                     on_error: str = "split") -> tuple[DataFrame, DataFrame]:
-    """Split rows to insert into ``(accepted, rejected)``.
-
-    A row is rejected, with every reason that applies, when a required column
-    is NULL, a row rule fails, a reference names no parent row (parents are
-    given by table name), its key is NULL or repeats a stored key or another
-    new row, or a declared text length is exceeded.  ``on_error="fail"``
-    raises instead when any row would be rejected, as the database would for
-    the whole statement.
+def insert_reasons(new: DataFrame, stored: DataFrame | None, table: str,
+                   parents: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Rows to insert with the sorted ``reasons`` to refuse them; none = accepted.
+
+    A row is refused when a required column is NULL, a row rule fails, a
+    reference names no parent row (parents are given by table name), its key is
+    NULL or repeats a stored key or another new row, or a declared text length
+    is exceeded.  Rows without any of these compete for the table's alternate
+    key (NULLs count as equal): a stored row holds it, else the new row with the
+    smallest primary key gets it.
     """
     key = PRIMARY_KEYS.get(table)
     c = F.col
@@ -257,7 +263,36 @@ def validated_insert(new: DataFrame, stored: DataFrame | None, table: str,
         rows = rows.join(repeats, rows[key].eqNullSafe(repeats["_dup_key"]), "left").drop("_dup_key")
         reasons.append(F.when(c("_copies").isNotNull(), F.lit("primary_key:repeated")))
     helper = [x for x in rows.columns if x.startswith("_")]
-    decided = rows.withColumn("reasons", F.array_compact(F.array(*reasons))).drop(*helper)
+    decided = rows.withColumn("reasons", F.array_sort(F.array_compact(F.array(*reasons)))).drop(*helper)
+    if alternate_key(table) is None:
+        return decided
+    rule, columns = alternate_key(table)
+    names = [f"_k{i}" for i in range(len(columns))]
+
+    def claims(df: DataFrame, is_new: bool) -> DataFrame:
+        return df.select(*[col.alias(n) for n, col in zip(names, columns)],
+                         F.struct(F.lit(is_new).alias("is_new"), c(key).alias("id")).alias("claim"))
+
+    claimed = claims(decided.filter(F.size("reasons") == 0), True)
+    if stored is not None:
+        claimed = claimed.unionByName(claims(stored, False))
+    # Joined back by primary key: a group of very many equal keys (missing e-mails) stays spread.
+    holders = (claimed.groupBy(*names).agg(F.min("claim").alias("first")).filter("first.is_new")
+               .select(F.col("first.id").alias("_holder")))
+    return (decided.join(holders, c(key) == c("_holder"), "left")
+            .withColumn("reasons", F.when((F.size("reasons") == 0) & c("_holder").isNull(), F.array(F.lit(rule)))
+                        .otherwise(c("reasons"))).drop("_holder"))
+
+
+def validated_insert(new: DataFrame, stored: DataFrame | None, table: str,
+                     parents: dict[str, DataFrame] | None = None,
+                     on_error: str = "split") -> tuple[DataFrame, DataFrame]:
+    """Split rows to insert into ``(accepted, rejected)`` by ``insert_reasons``.
+
+    ``on_error="fail"`` raises instead when any row would be rejected, as the
+    database would for the whole statement.
+    """
+    decided = insert_reasons(new, stored, table, parents)
     accepted = decided.filter(F.size("reasons") == 0).drop("reasons")
     rejected = decided.filter(F.size("reasons") > 0)
     if on_error == "fail" and rejected.limit(1).count() > 0:

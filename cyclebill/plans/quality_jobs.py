@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cyclebill.operators import quality as Q
-from cyclebill.schema import CARD_TXNS, QUARANTINE, TEXT_LIMITS
+from cyclebill.schema import CARD_TXNS, PRIMARY_KEYS, QUARANTINE, TABLES, TEXT_LIMITS
 from cyclebill.session import fresh_dir
 from cyclebill.sources import dated
 from cyclebill.sources.tables import BillingTables
@@ -133,3 +133,35 @@ def admit_transactions(spark: SparkSession, data_dir: str,
     stored = spark.read.schema(ADMISSION).parquet(path)
     return stored.select("txn_id", (F.col("outcome") == "admitted").alias("accepted"),
                          "reasons")
+
+
+def load_billing_tables(spark: SparkSession, data_dir: str, run_date: str = "2025-06-15",
+                        out_root: str | None = None) -> DataFrame:
+    """Load all billing tables under the schema's constraints.
+
+    Tables load parents first.  Accepted rows are appended to
+    ``<out_root>/<table>``; refused rows go to ``<out_root>/refused/<table>``
+    with their reasons, under the run date.  Rows whose key is stored already
+    are left alone, so a rerun adds nothing.  Returns one decision per row.
+    """
+    root, day = out_root or fresh_dir(spark, "load_billing_tables"), dt.date.fromisoformat(run_date)
+    loaded: dict[str, DataFrame] = {}
+    decisions = []
+    for name, table in _tables(spark, data_dir).items():
+        path, key, feed, stored = f"{root}/{name}", PRIMARY_KEYS[name], table.distinct(), None
+        no_reasons = F.array().cast("array<string>").alias("reasons")
+        if dated.exists(spark, path):
+            # Listed now: the files that this run appends are not part of it.
+            stored = spark.read.schema(TABLES[name]).parquet(path)
+            decisions.append(feed.join(stored, key, "left_semi")
+                             .select(F.lit(name).alias("table_name"), Q.row_key(feed).alias("row_key"), no_reasons))
+            feed = feed.join(stored, key, "left_anti")
+        decided_path = fresh_dir(spark, "load_decisions")
+        Q.insert_reasons(feed, stored, name, loaded).write.parquet(decided_path)
+        decided = spark.read.parquet(decided_path)
+        decided.filter(F.size("reasons") == 0).select(*table.columns).write.mode("append").parquet(path)
+        dated.write_dated(decided.filter(F.size("reasons") > 0), f"{root}/refused/{name}", day)
+        loaded[name] = spark.read.schema(TABLES[name]).parquet(path)
+        decisions.append(decided.select(F.lit(name).alias("table_name"), Q.row_key(table).alias("row_key"), "reasons"))
+    return (reduce(DataFrame.unionByName, decisions)
+            .select("table_name", "row_key", (F.size("reasons") == 0).alias("accepted"), "reasons"))
