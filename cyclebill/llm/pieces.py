@@ -13,8 +13,10 @@ from __future__ import annotations
 import os
 import re
 import string
+from array import array
 from functools import cache
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -43,6 +45,9 @@ class PieceModel:
         self.ranks = {piece: -self.library.get_score(k) for piece, k in self.ids.items()}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.beginnings = {piece[:k] for piece in self.ids for k in range(1, len(piece))}
+        self.prefixes = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for piece in self.ids:
+            self.prefixes.add_word(piece)
         self.longest = max(map(len, self.ids))
         self.spelled = [b""] * n
         for piece, k in self.ids.items():
@@ -50,10 +55,12 @@ class PieceModel:
         for b, k in enumerate(self.bytes):
             self.spelled[k] = bytes([b])
         self.neighbours = Remembered(self._fit)
+        self.fitting = Remembered(self._fitting)
+        self.codes = Remembered(lambda piece: array("i", self.spell(piece)).tobytes())
         # Marks that no piece joins to a letter before them: words are cut there, which leaves fewer different parts.
         marks = "".join(c for c in string.punctuation + "\n" if not any(re.search(LETTER + re.escape(c), p) for p in self.ids))
         self.cuts = re.compile(f"(?<={LETTER})(?=[{re.escape(marks)}])" if marks else "(?!)")
-        self.parts = Remembered(lambda part: self.piece_ids(self.walk(part, (0, 0), len(part)), part, len(part)).tobytes())
+        self.parts = Remembered(lambda part: b"".join(map(self.codes.__getitem__, self.path(part))))
         self.words = Remembered(lambda word: b"".join(map(self.parts.__getitem__, self.cuts.split(word))))
 
     def _fit(self, pair: tuple[str, str]) -> bool:
@@ -81,12 +88,39 @@ class PieceModel:
                     break
         return last
 
+    def _fitting(self, place: tuple[str, str]) -> list[int]:
+        before, ahead = place
+        return [n for n in range(1, len(ahead) + 1) if (n == 1 or ahead[:n] in self.ids)
+                and (not before or self.neighbours[before, ahead[:n]])]
+
+    def path(self, text: str) -> list[str]:
+        """The one path of pieces through a whole text, trying the longest next piece first.
+
+        Only one path leads to any place, so no place is entered twice.
+        """
+        fitting, ahead, longest = self.fitting, self.prefixes.longest_prefix, self.longest
+        at, before, pieces, untried, entered = 0, "", [], [], set()
+        while at < len(text):
+            untried.append(iter(reversed(fitting[before, text[at:at + (ahead(text[at:at + longest]) or 1)]])))
+            while (n := next(untried[-1], None)) is None or at + n in entered:
+                if n is None:
+                    untried.pop()
+                    at -= len(pieces.pop())
+            before = text[at:at + n]
+            at += n
+            pieces.append(before)
+            entered.add(at)
+        return pieces
+
+    def spell(self, piece: str) -> list[int]:
+        """A piece's id, or those of its bytes if it is an unknown character."""
+        return [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "replace")]
+
     def piece_ids(self, last: dict[int, int], text: str, end: int, begin: int = 0) -> np.ndarray:
         """Ids of the pieces between ``begin`` and ``end``, followed back from the end; unknown characters become bytes."""
         found = []
         while end > begin:
-            piece = text[last[end]:end]
-            found.append([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode("utf-8", "replace")])
+            found.append(self.spell(text[last[end]:end]))
             end = last[end]
         return np.array([k for ids in reversed(found) for k in ids], np.int32)
 
