@@ -22,6 +22,10 @@ SIMILARITY = 75
 COORDINATES, BANDS, BAND_WIDTH = 512, 32, 4
 #: Pairs whose sketches agree less are not compared: five standard deviations below 0.75.
 LEAST_AGREEMENT = int(COORDINATES * 0.654)
+#: The last comparison of documents still apart uses more coordinates at two bits each, a quarter of which agree by
+#: chance.  Its bound, again five standard deviations below 0.75, leaves out pairs up to a similarity of about 0.7.
+LONG_COORDINATES = 4096
+LEAST_LONG_AGREEMENT = int(LONG_COORDINATES * 0.8125 - 5 * (LONG_COORDINATES * 0.8125 * 0.1875) ** 0.5)
 #: Texts compared with one other text in one task, and rows of a block of sketches (half a kilobyte each).
 GROUP_ROWS, BLOCK_ROWS = 256, 2048
 
@@ -77,6 +81,26 @@ def _sketch_rows(batches):
             ["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"]) if rows else _no_sketches()
 
 
+def two_bits(filled: np.ndarray) -> np.ndarray:
+    """Two bits per coordinate: the packed low bits of all, then their high bits."""
+    bits = mix(filled).astype(np.uint8)
+    return np.packbits([bits & 1, bits >> 1 & 1], axis=1).view(np.uint64).ravel()
+
+
+def two_bit_agreement(sketches: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """Coordinates at which each row of ``sketches`` agrees with ``one``."""
+    low, high = np.split(sketches ^ one, 2, axis=1)
+    return LONG_COORDINATES - np.bitwise_count(low | high).sum(axis=1, dtype=np.int64)
+
+
+def _long_sketch_rows(batches):
+    for batch in batches:
+        sets = [shingles(t.as_buffer() if t.is_valid else None) for t in batch.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([two_bits(sketch(s, LONG_COORDINATES)).tobytes() if len(s) else bytes(LONG_COORDINATES // 4)
+                                        for s in sets], pa.binary())], ["doc_id", "sketch"])
+
+
 def _no_sketches():
     return pa.RecordBatch.from_pylist([], pa.schema(
         [(n, pa.int64()) for n in ("doc_id", "n_shingles", "set_a", "set_b")]
@@ -141,7 +165,8 @@ def _across_blocks(batches, nearest_only: bool):
         borders = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1), batch is None])
         waiting = None if batch is None else rows.iloc[borders[-1]:]
         rows = rows.iloc[:borders[-1]]
-        sketches = np.frombuffer(b"".join(rows.sketch), np.uint8).reshape(len(rows), -1 if len(rows) else COORDINATES)
+        sketches = np.frombuffer(b"".join(rows.sketch), np.uint8 if nearest_only else np.uint64)
+        sketches = sketches.reshape(len(rows), -1 if len(rows) else COORDINATES)
         ids, comps, blocks = (rows[c].to_numpy() for c in ("doc_id", "component", "block"))
         found = [np.empty((0, 2), np.int64)]
         for begin, end in zip(borders[:-1], borders[1:]):
@@ -159,22 +184,30 @@ def _likely_partners(sketches, ids, comps, blocks, low, high, nearest_only):
         at = np.flatnonzero(other)
         if not len(at):
             continue
-        agreed = (sketches[at] == sketches[i]).sum(axis=1)
         if nearest_only:
-            at, agreed = at[[agreed.argmax()]], agreed.max(keepdims=True)
-        at = at[agreed >= LEAST_AGREEMENT]
+            agreed = (sketches[at] == sketches[i]).sum(axis=1)
+            at = at[[agreed.argmax()]] if agreed.max() >= LEAST_AGREEMENT else at[:0]
+        else:
+            at = at[two_bit_agreement(sketches[at], sketches[i]) >= LEAST_LONG_AGREEMENT]
         if len(at):
             yield np.column_stack([np.maximum(ids[i], ids[at]), np.minimum(ids[i], ids[at])])
 
 
-def unlinked_pairs(buckets: DataFrame, sketches: DataFrame, components: DataFrame, nearest_only: bool) -> DataFrame:
-    """Likely pairs (hub, doc_id) that share a bucket but not yet a component."""
+def split_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several components, dealt to blocks of bounded size."""
     members = (buckets.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
     split = (members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                          F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
              .filter("low < high").select("band", "blocks"))
-    placed = members.join(split, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    return members.join(split, "band").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+
+
+def unlinked_pairs(placed: DataFrame, sketches: DataFrame, nearest_only: bool) -> DataFrame:
+    """Likely pairs (hub, doc_id) that share a split bucket but not yet a component.
+
+    ``sketches`` are those of one byte per coordinate for the nearest partners, else the long ones.
+    """
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (paired.select("band", "doc_id", "component", "block", F.least("block", "other").alias("low"),
                           F.greatest("block", "other").alias("high"))
@@ -193,9 +226,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     Texts with equal sets are grouped first and one of them stands for all.
     In every bucket of every band, each document is then compared with the
     bucket's smallest one; next, again and again, with the most similar one of
-    another component, until that joins nothing more.  Only likely pairs whose
-    documents are still apart are then all compared, so a large group of
-    copies costs a few comparisons per member.  Null, empty and blank texts have no shingles and
+    another component, until that joins nothing more.  Documents still apart get
+    longer sketches, which tell texts that share a long passage from
+    near-duplicates, and all their likely pairs are then compared.  So a large
+    group of copies costs a few comparisons per member.  Null, empty and blank texts have no shingles and
     link with nothing; repeated doc_ids give one row each.
     """
     sketches = stored(documents.select("doc_id", "text").mapInArrow(_sketch_rows, SKETCH_SCHEMA), "sketches")
@@ -214,13 +248,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     edges = stored(verified(documents, compared), "links")
     while True:
         components = connected_components(edges)
-        nearest = unlinked_pairs(buckets, first, components, nearest_only=True)
+        nearest = unlinked_pairs(split_buckets(buckets, components), first, nearest_only=True)
         nearest = stored(nearest.join(compared, ["doc_id", "hub"], "left_anti"), "pairs")
         more = stored(verified(documents, nearest), "links")
         edges, compared = edges.unionByName(more), compared.unionByName(nearest)
         if more.isEmpty():
             break
-    rest = unlinked_pairs(buckets, first, components, nearest_only=False).join(compared, ["doc_id", "hub"], "left_anti")
+    apart = stored(split_buckets(buckets, components), "apart")
+    longer = (documents.select("doc_id", "text").join(apart.select("doc_id").distinct(), "doc_id", "left_semi")
+              .mapInArrow(_long_sketch_rows, "doc_id long, sketch binary"))
+    rest = unlinked_pairs(apart, longer, nearest_only=False).join(compared, ["doc_id", "hub"], "left_anti")
     edges = edges.unionByName(verified(documents, stored(rest, "pairs")))
     components = connected_components(edges).withColumnRenamed("id", "first_id")
 
