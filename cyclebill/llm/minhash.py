@@ -169,15 +169,23 @@ def _across_blocks(batches, nearest_only: bool):
         sketches = sketches.reshape(len(rows), -1 if len(rows) else COORDINATES)
         ids, comps, blocks = (rows[c].to_numpy() for c in ("doc_id", "component", "block"))
         found = [np.empty((0, 2), np.int64)]
+        bands = None if nearest_only or not len(rows) else np.stack(rows.bands)
         for begin, end in zip(borders[:-1], borders[1:]):
-            _, low, high = keys[begin]
-            found += _likely_partners(sketches[begin:end], ids[begin:end], comps[begin:end], blocks[begin:end],
-                                      low, high, nearest_only)
+            band, low, high = keys[begin]
+            pairs = _likely_partners(sketches[begin:end], ids[begin:end], comps[begin:end], blocks[begin:end],
+                                     low, high, nearest_only)
+            for i, at in pairs:
+                if bands is not None:
+                    # A pair is named in the first band it shares only.
+                    shared = (bands[begin + at] == bands[begin + i]).argmax(axis=1)
+                    at = at[bands[begin + i][shared] == band]
+                one, others = ids[begin + i], ids[begin + at]
+                found.append(np.column_stack([np.maximum(one, others), np.minimum(one, others)]))
         yield pd.DataFrame(np.concatenate(found), columns=["doc_id", "hub"]).drop_duplicates()
 
 
 def _likely_partners(sketches, ids, comps, blocks, low, high, nearest_only):
-    """(doc_id, hub) arrays of one pair of blocks, one array per document with partners."""
+    """Row of each document with partners in one pair of blocks, and the rows of its partners."""
     for i in np.arange(len(ids)) if nearest_only else np.flatnonzero(blocks == low):
         other = blocks == (high if blocks[i] == low else low)
         other &= comps != comps[i] if nearest_only or low != high else comps > comps[i]
@@ -190,7 +198,7 @@ def _likely_partners(sketches, ids, comps, blocks, low, high, nearest_only):
         else:
             at = at[two_bit_agreement(sketches[at], sketches[i]) >= LEAST_LONG_AGREEMENT]
         if len(at):
-            yield np.column_stack([np.maximum(ids[i], ids[at]), np.minimum(ids[i], ids[at])])
+            yield i, at
 
 
 def split_buckets(buckets: DataFrame, components: DataFrame) -> DataFrame:
@@ -211,7 +219,7 @@ def unlinked_pairs(placed: DataFrame, sketches: DataFrame, nearest_only: bool) -
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return (paired.select("band", "doc_id", "component", "block", F.least("block", "other").alias("low"),
                           F.greatest("block", "other").alias("high"))
-            .join(sketches.select("doc_id", "sketch"), "doc_id")
+            .join(sketches.select("doc_id", "sketch", *([] if nearest_only else ["bands"])), "doc_id")
             .repartition("band", "low", "high").sortWithinPartitions("band", "low", "high")
             .mapInPandas(partial(_across_blocks, nearest_only=nearest_only), "doc_id long, hub long").distinct())
 
@@ -256,7 +264,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
             break
     apart = stored(split_buckets(buckets, components), "apart")
     longer = (documents.select("doc_id", "text").join(apart.select("doc_id").distinct(), "doc_id", "left_semi")
-              .mapInArrow(_long_sketch_rows, "doc_id long, sketch binary"))
+              .mapInArrow(_long_sketch_rows, "doc_id long, sketch binary").join(first.select("doc_id", "bands"), "doc_id"))
     rest = unlinked_pairs(apart, longer, nearest_only=False).join(compared, ["doc_id", "hub"], "left_anti")
     edges = edges.unionByName(verified(documents, stored(rest, "pairs")))
     components = connected_components(edges).withColumnRenamed("id", "first_id")
