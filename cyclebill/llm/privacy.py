@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,66 +37,132 @@ def entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
 
 
+def is_secret(entity: Column) -> Column:
+    return entity.rlike(f"^(?:{SECRET_NAMED}|[0-9a-f]{{32,}}$)")
+
+
+def is_address(entity: Column) -> Column:
+    return entity.rlike(f"^{PATTERNS['address']}$")
+
+
+def is_number(entity: Column) -> Column:
+    return entity.rlike(r"^[+\d() .-]+$") & ~is_address(entity) & ~is_secret(entity)
+
+
 def canonical(entity: Column) -> Column:
     """The form shared by all spellings of an entity: case and separators do not matter, except in secrets."""
-    return (F.when(entity.contains("@"), F.lower(entity))
-            .when(entity.rlike(f"^{PATTERNS['address']}$"), entity)
-            .when(entity.rlike(r"^[+\d() .-]+$"), F.regexp_replace(entity, r"[() .-]", ""))
-            .when(entity.rlike(f"^{ADDRESSED}"), F.initcap(F.replace(entity, F.lit("."), F.lit(""))))
-            .otherwise(F.regexp_replace(entity, f"^{SECRET_NAMED}", "")))
+    return (F.when(is_secret(entity), F.concat(F.lit("secret="), F.regexp_replace(entity, f"^{SECRET_NAMED}", "")))
+            .when(entity.contains("@"), F.lower(entity))
+            .when(is_address(entity), F.array_join(F.transform(F.split(entity, r"\."), lambda part: part.cast("int").cast("string")), "."))
+            .when(is_number(entity), F.regexp_replace(entity, r"[^+\d]", ""))
+            .otherwise(F.initcap(F.replace(entity, F.lit("."), F.lit("")))))
+
+
+def drawn(digest: Column, place: Column | int, n: int) -> Column:
+    """A number below ``n``, decided by the digest's byte at ``place``."""
+    start = F.pmod(F.lit(place) if isinstance(place, int) else place, F.lit(64)) * 2 + 1
+    return F.pmod(F.conv(F.substring(digest, start, 2), 16, 10).cast("int"), F.lit(n))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def permuted(digits: Column, key: str, kind: Column, base: int = 10) -> Column:
+    """Another digit string of the same length, by a keyed one-to-one function that leaves no string as it is.
+
+    A Feistel network leads to a string whose digits are moved on by one, and
+    the same network leads back.
+    """
+    def added(to: Column, by: Column, step: Column, sign: int) -> Column:
+        def digit(digest: Column) -> Column:
+            return F.array_join(F.transform(F.split(to, ""), lambda c, i: F.conv(
+                F.pmod(F.conv(c, base, 10).cast("int") + sign * drawn(digest, i, base), F.lit(base)).cast("string"), 10, base)), "")
+        return with_value(F.sha2(F.concat_ws("|", F.lit(key), kind, step.cast("string"), by), 512), digit)
+
+    def moved_on(part: Column) -> Column:
+        letters = "0123456789ABCDEF"[:base]
+        return F.translate(part, letters, letters[1:] + letters[0])
+
+    def pair(left: Column, right: Column) -> Column:
+        return F.struct(left.alias("left"), right.alias("right"))
+
+    half = F.floor(F.length(digits) / 2).cast("int")
+    there = F.aggregate(F.array(*map(F.lit, range(4))), pair(F.substring(digits, F.lit(1), half), F.substring(digits, half + 1, F.length(digits))),
+                        lambda s, k: pair(s.right, added(s.left, s.right, k, 1)), lambda s: pair(moved_on(s.right), moved_on(s.left)))
+    return F.aggregate(F.array(*map(F.lit, reversed(range(4)))), there,
+                       lambda s, k: pair(s.right, added(s.left, s.right, k, -1)), lambda s: F.concat(s.right, s.left))
 
 
 def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     """The replacement of an entity: same kind, script, letter case and separators, decided by ``key``.
 
-    Mail addresses keep their last domain label, telephone numbers the first
-    digit after a plus sign; network addresses stay valid; names keep the form
-    of address, get a given name of the same gender, and share the family name
-    with other mentions of it.
+    Numbers keep their first digit; network addresses stay valid; mail
+    addresses keep their last domain label; names keep the form of address, get
+    a given name of the same gender, and share the family name with other
+    mentions of it.  Numbers and network addresses are mapped one to one; all
+    others get longer with each attempt, so that free ones never run out.
     """
-    def drawn(of: Column, place: Column | int, n: int) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), of, attempt), 512)
-        start = F.pmod(F.lit(place) if isinstance(place, int) else place, F.lit(64)) * 2 + 1
-        return F.pmod(F.conv(F.substring(digest, start, 2), 16, 10).cast("int"), F.lit(n))
+    def digest(of: Column) -> Column:
+        return F.sha2(F.concat_ws("|", F.lit(key), of, attempt), 512)
 
     def letter_of(letters: str, place: Column) -> Column:
         return F.substring(F.lit(letters), place + 1, F.lit(1))
 
     def redrawn(part: Column, of: Column, hexadecimal: bool = False) -> Column:
-        """``part`` with every letter and digit drawn anew by its place among letters and digits."""
-        def one(c: Column, i: Column) -> Column:
-            place = F.length(F.regexp_replace(F.substring(part, F.lit(1), i), r"[^\p{L}\p{N}]", ""))
-            lower = F.when(c.rlike(r"\p{IsCyrillic}"), letter_of(CYRILLIC, drawn(of, place, len(CYRILLIC))))
-            if hexadecimal:
-                lower = lower.when(c.rlike("[a-fA-F]"), letter_of(LATIN, drawn(of, place, 6)))
-            lower = lower.otherwise(letter_of(LATIN, drawn(of, place, len(LATIN))))
-            return (F.when(c.rlike(r"\p{N}"), F.when((place == 0) & part.startswith("+"), c).otherwise(drawn(of, place, 10).cast("string")))
-                    .when(c.rlike(r"\p{Lu}"), F.upper(lower)).when(c.rlike(r"\p{L}"), lower).otherwise(c))
-        return F.array_join(F.transform(F.split(part, ""), one), "")
+        """``part`` with every letter and digit drawn anew by its place, after one more digit per attempt."""
+        def all_drawn(digest: Column) -> Column:
+            def one(c: Column, i: Column) -> Column:
+                lower = F.when(c.rlike(r"\p{IsCyrillic}"), letter_of(CYRILLIC, drawn(digest, i, len(CYRILLIC))))
+                if hexadecimal:
+                    lower = lower.when(c.rlike("[a-fA-F]"), letter_of(LATIN, drawn(digest, i, 6)))
+                lower = lower.otherwise(letter_of(LATIN, drawn(digest, i, len(LATIN))))
+                return (F.when(c.rlike(r"\p{N}"), drawn(digest, i, 10).cast("string"))
+                        .when(c.rlike(r"\p{Lu}"), F.upper(lower)).when(c.rlike(r"\p{L}"), lower).otherwise(c))
+            more = F.transform(F.array_repeat(F.lit(0), attempt), lambda _, i: drawn(digest, 63 - i, 10).cast("string"))
+            return F.array_join(F.concat(more, F.transform(F.split(part, ""), one)), "")
+        return with_value(digest(of), all_drawn)
+
+    def number(of: Column) -> Column:
+        kept = F.regexp_extract(of, r"^\+?\d", 0)
+        digits = F.substring(of, F.length(kept) + 1, F.length(of))
+        made = F.concat(F.replace(kept, F.lit("+"), F.lit("")), permuted(digits, key, F.concat(kept, F.length(of).cast("string"))))
+        gaps = F.split(entity, r"\d", -1)
+        return with_value(made, lambda made: F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.substring(made, i + 1, F.lit(1)))), ""))
+
+    def address() -> Column:
+        parts = F.transform(F.split(entity, r"\."), lambda part: F.lpad(F.conv(part, 10, 16), 2, "0"))
+        made = permuted(F.array_join(parts, ""), key, F.lit("address"), 16)
+        return F.array_join(F.transform(F.regexp_extract_all(made, F.lit(".."), F.lit(0)), lambda part: F.conv(part, 16, 10)), ".")
 
     def name() -> Column:
-        address = F.regexp_extract(entity, f"^{ADDRESSED}", 0)
-        words = F.split(F.substring(entity, F.length(address) + 1, F.length(entity)), " ")
-        feminine = F.regexp_replace(address, r"[. ]", "").isin(*ADDRESSES["f"])
+        form = F.regexp_extract(entity, f"^{ADDRESSED}", 0)
+        words = F.split(F.substring(entity, F.length(form) + 1, F.length(entity)), " ")
+        feminine = F.regexp_replace(form, r"[. ]", "").isin(*ADDRESSES["f"])
 
         def one(word: Column, i: Column) -> Column:
             def spelled(letters: str) -> Column:
                 syllables = F.split(F.lit(SYLLABLES[letters]), " ")
-                parts = [F.get(syllables, drawn(F.initcap(word), k, 16)) for k in range(4)]
-                given = F.concat(*parts[:3], F.when(feminine, ENDINGS[letters][0]).otherwise(ENDINGS[letters][1]))
-                return F.when((i == 0) & (F.size(words) > 1), given).otherwise(F.concat(*parts))
+
+                def joined(n: int) -> Column:
+                    return with_value(digest(F.initcap(word)), lambda digest: F.array_join(F.transform(
+                        F.array_repeat(F.lit(0), attempt + n), lambda _, k: F.get(syllables, drawn(digest, k, 16))), ""))
+                given = F.concat(joined(3), F.when(feminine, ENDINGS[letters][0]).otherwise(ENDINGS[letters][1]))
+                return F.when((i == 0) & (F.size(words) > 1), given).otherwise(joined(4))
             made = F.when(word.rlike(r"\p{IsCyrillic}"), spelled(CYRILLIC)).otherwise(spelled(LATIN))
-            return F.when(F.upper(word) == word, F.upper(made)).otherwise(F.initcap(made))
-        return F.concat(address, F.array_join(F.transform(words, one), " "))
+            return with_value(made, lambda made: F.when(F.upper(word) == word, F.upper(made)).otherwise(F.initcap(made)))
+        return F.concat(form, F.array_join(F.transform(words, one), " "))
 
     of = canonical(entity)
     last_label = F.regexp_extract(entity, r"\.\p{L}+$", 0)
-    return (F.when(entity.contains("@"), F.concat(
+    named = F.regexp_extract(entity, f"^{SECRET_NAMED}", 0)
+    return (F.when(is_secret(entity), F.concat(named, redrawn(F.substring(entity, F.length(named) + 1, F.length(entity)), of, hexadecimal=True)))
+            .when(entity.contains("@"), F.concat(
                 redrawn(F.substring(entity, F.lit(1), F.length(entity) - F.length(last_label)), of), last_label))
-            .when(entity.rlike(f"^{PATTERNS['address']}$"), F.concat_ws(".", *(drawn(of, k, 256).cast("string") for k in range(4))))
-            .when(entity.rlike(r"^[+\d() .-]+$"), redrawn(entity, of))
-            .when(entity.rlike(f"^{ADDRESSED}"), name())
-            .otherwise(F.concat(F.regexp_extract(entity, f"^{SECRET_NAMED}", 0), redrawn(of, of, hexadecimal=True))))
+            .when(is_address(entity), address())
+            .when(is_number(entity), with_value(of, number))
+            .otherwise(name()))
 
 
 def settle_collisions(found: DataFrame, key: str) -> DataFrame:
@@ -102,11 +170,13 @@ def settle_collisions(found: DataFrame, key: str) -> DataFrame:
 
     A surrogate is taken if another entity has it already or if it occurs in
     the corpus itself.  Such entities draw again until all surrogates differ.
+    Numbers and network addresses always differ and are not drawn again.
     """
+    found = found.filter(~(is_address(F.col("entity")) | is_number(F.col("entity"))))
     current = found.withColumn("attempt", F.lit(0))
     own = found.withColumnRenamed("entity", "made").withColumn("exists", F.lit(True))
     while True:
-        made = current.withColumn("made", canonical(surrogate(F.col("entity"), key, F.col("attempt"))))
+        made = current.withColumn("made", with_value(surrogate(F.col("entity"), key, F.col("attempt")), canonical))
         order = Window.partitionBy("made").orderBy("attempt", "entity")
         judged = stored(made.withColumn("place", F.row_number().over(order)).join(own, "made", "left")
                         .select("entity", "attempt", (F.col("exists").isNotNull() | (F.col("place") > 1)).alias("taken")), "surrogates")
