@@ -15,15 +15,31 @@ ADDRESSES = {"m": ["Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Don", "
 ADDRESSED = r"(?:" + "|".join(ADDRESSES["m"] + ADDRESSES["f"]) + r")\.? "
 #: What introduces a secret; it stays in the text.
 SECRET_NAMED = r"(?=[aApPsStT])(?i:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?"
-#: What counts as an entity; the first pattern that matches at a place wins.
+NETWORK_ADDRESS = r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
+#: Between the digit groups of a number: blanks, also unbreakable ones, dots and hyphens.
+BLANK, GAP = r"[ \u00a0\u202f]", r"[ \u00a0\u202f.-]"
+#: A group of nine or more digits is a number of its own; shorter ones are joined to a run.
+GROUP = r"\d{1,8}+(?![\p{L}\d@])"
+#: What counts as an entity; the first pattern that matches at a place wins.  Of the numbers, only those that identify someone do.
 PATTERNS = {
-    "address": r"(?=\d)(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "address": r"(?=\d)" + NETWORK_ADDRESS,
     "secret": SECRET_NAMED + r"[\p{L}\p{N}_+/-]{8,512}|(?=[a-f]{0,40}\d)[0-9a-f]{32,128}(?![\p{L}\p{N}])",
-    "number": r"(?=[+(\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}[ .-]\d{3,4}(?:[ .-]\d{2,4}){0,3}(?![\p{L}\d@])"
-              r"|(?=[+\d])\+?\d{9,19}(?![\p{L}\d@])",
+    "number": r"(?=[+(\d])(?=[+(]{0,2}\d(?:[ \u00a0\u202f./()-]{0,3}\d){6})(?![\p{L}\p{N}._%+-]{1,64}+@)"
+              rf"(?:\(?\+\d{{1,3}}\)?{GAP}?)?(?:\(\d{{1,5}}\){GAP}?|0\d{{1,5}} ?/ ?)?"
+              rf"(?:(?:\d{{1,8}}+\.)?\d{{9,}}+(?![\p{{L}}@])|{GROUP}(?:{GAP}(?!{NETWORK_ADDRESS}){GROUP})*+)",
     "name": ADDRESSED + r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40}){0,2}",
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
 }
+DAY, MONTH, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:1\d|20)\d\d"
+#: Dates with or without an hour, years, amounts grouped by thousands, and small numbers.
+COUNTED = (rf"(?:(?:{YEAR}{GAP}{MONTH}{GAP}{DAY}|{DAY}{GAP}{MONTH}{GAP}{YEAR}|{MONTH}{GAP}{DAY}{GAP}{YEAR})(?:{BLANK}[0-2]\d)?"
+           rf"|{YEAR}|[1-9]\d{{0,2}}(?:(?:{BLANK}\d{{3}})+|(?:\.\d{{3}})+)|[1-9]\d?|0)")
+DECIMAL = r"(?:0|[1-9]\d*)\.\d+"
+#: Telephone, card and identity numbers: nine digits or more, or seven after a
+#: plus sign, bracket or leading zero or as 555-0199.  Three blocks of three
+#: from 6 on are a telephone number, not an amount.
+IDENTIFYING = (rf"^(?:[6-9]\d\d(?:{BLANK}\d{{3}}){{2}}$|(?!{COUNTED}(?:{GAP}{COUNTED})*+$|{DECIMAL}(?:{BLANK}{DECIMAL})*+$)"
+               r"(?:(?:\D*\d){9}|(?=(?:\D*\d){7})(?:[+(]|0\d+\D|\d{3}-\d{4}$)))")
 #: Entities start where no letter or digit stands before them.
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
 LATIN, CYRILLIC = "abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщъыьэюя"
@@ -33,7 +49,7 @@ ENDINGS = {LATIN: ("a", "n"), CYRILLIC: ("а", "н")}
 
 
 def entities(text: Column) -> Column:
-    """All entities of a text, in order."""
+    """All entities of a text, in order, and the numbers that only count something."""
     return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
 
 
@@ -46,7 +62,12 @@ def is_address(entity: Column) -> Column:
 
 
 def is_number(entity: Column) -> Column:
-    return entity.rlike(r"^[+\d() .-]+$") & ~is_address(entity) & ~is_secret(entity)
+    return entity.rlike(r"^[+\d() \u00a0\u202f./-]+$") & ~is_address(entity) & ~is_secret(entity)
+
+
+def is_private(entity: Column) -> Column:
+    """False for a date, a year, an amount or another number that identifies nobody."""
+    return ~is_number(entity) | entity.rlike(IDENTIFYING)
 
 
 def canonical(entity: Column) -> Column:
@@ -191,22 +212,24 @@ def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
     Entities are mail addresses, secrets, network addresses, telephone and card
     numbers, and names after a form of address.  The same entity gets the same
     surrogate in all documents, different entities get different ones, and
-    without ``key`` they cannot be traced back.  All other text stays as it is;
+    without ``key`` they cannot be traced back.  All other text stays as it is,
+    also dates, years and amounts grouped by thousands;
     a null text stays null and has no entities.
     """
     same_text = ["doc_id", "_text"]
     marked = documents.withColumn("_text", F.xxhash64("text"))
     found = stored(marked.select(*same_text, entities(F.col("text")).alias("found")).filter(F.size("found") > 0), "entities")
     single = found.select(*same_text, F.posexplode("found").alias("place", "found")).withColumn("entity", canonical(F.col("found")))
-    again = settle_collisions(single.select("entity").distinct(), key)
+    again = settle_collisions(single.filter(is_private(F.col("found"))).select("entity").distinct(), key)
     made = (single.distinct().join(again, "entity", "left")
-            .withColumn("made", surrogate(F.col("found"), key, F.coalesce("attempt", F.lit(0))))
-            .groupBy(*same_text).agg(F.array_sort(F.collect_list(F.struct("place", "made"))).alias("_made")))
+            .withColumn("private", is_private(F.col("found")))
+            .withColumn("made", F.when(F.col("private"), surrogate(F.col("found"), key, F.coalesce("attempt", F.lit(0)))).otherwise(F.col("found")))
+            .groupBy(*same_text).agg(F.array_sort(F.collect_list(F.struct("place", "made"))).alias("_made"), F.count_if("private").cast("int").alias("_private")))
     matches = marked.join(stored(made, "surrogates"), same_text, "left")
     replaced = F.array_join(F.zip_with(F.split("text", ENTITY, -1), F.col("_made")["made"],
                                        lambda text, surrogate: F.concat(text, F.coalesce(surrogate, F.lit("")))), "")
     return (matches.withColumn("text", F.when(F.col("_made").isNotNull(), replaced).otherwise(F.col("text")))
-            .withColumn("n_entities", F.coalesce(F.size("_made"), F.lit(0)))
+            .withColumn("n_entities", F.coalesce("_private", F.lit(0)))
             .select(*documents.columns, "n_entities"))
 
 
