@@ -15,14 +15,12 @@ from cyclebill.llm.storage import stored
 
 #: Characters per n-gram; words are padded with one blank on each side.
 GRAM = 4
-#: Labelled documents used for learning, spread evenly over the corpus.
+#: Documents of each language used for learning, spread evenly over the corpus.
 SAMPLE_ROWS = 20_000
 #: A language holds an n-gram that makes up at least this share of its n-grams, so no language holds more than 1 / 1e-5 ...
 LEAST_RATE = 1e-5
 #: ... and that is at least half as frequent there as in the language where it is most frequent.
 LEAST_RATIO = 0.5
-#: Labels with a smaller share of the labelled documents are not learned.
-LEAST_LABEL_SHARE = 0.001
 #: Hash functions, and filter slots per stored n-gram.
 HASHES, SLOTS_PER_GRAM = 3, 8
 #: Characters looked up at a time.
@@ -106,19 +104,17 @@ class LanguageFilters:
 
 
 def learn_languages(examples: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageFilters:
-    """Filters learned from ``examples`` (doc_id, text, lang), over a sample of about ``sample_rows`` rows.
+    """Filters learned from ``examples`` (doc_id, text, lang), over about ``sample_rows`` rows of each language.
 
-    Rows without a language are ignored.  The n-grams of a language are
+    Every language is learned, however rare; rows without one are ignored.  The n-grams of a language are
     counted on the workers; only those above the least rate, whose number is
     bounded, reach the driver.
     """
     labelled = examples.filter(F.col("lang").isNotNull())
     sizes = labelled.groupBy("lang").count()
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    known = sizes.filter(F.col("count") >= LEAST_LABEL_SHARE * total).select("lang")
-    languages = sorted(r.lang for r in known.collect())
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.lit(total)
-    sample = labelled.filter((place < sample_rows * 1_000_000) & F.col("lang").isin(languages)).select("lang", "text")
+    languages = sorted(r.lang for r in sizes.collect())
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count")
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(place < sample_rows * 1_000_000).select("lang", "text")
 
     def counts(batches):
         for batch in batches:
@@ -135,7 +131,8 @@ def learn_languages(examples: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")
     rates = (counted.join(F.broadcast(counted.groupBy("lang").agg(F.sum("n").alias("total"))), "lang")
              .withColumn("rate", F.col("n") / F.col("total")).filter(F.col("rate") >= LEAST_RATE))
-    best = rates.groupBy("gram").agg(F.max("rate").alias("best"))
+    # Less what chance adds: an n-gram seen once in a rare language is no reason to take it from others.
+    best = rates.groupBy("gram").agg(F.max((F.col("n") - F.sqrt("n")) / F.col("total")).alias("best"))
     held = rates.join(best, "gram").filter(F.col("rate") >= LEAST_RATIO * F.col("best")).select("lang", "gram").toPandas()
     return LanguageFilters.build(languages, [held.gram[held.lang == lang].to_numpy(np.int64).view(np.uint64)
                                              for lang in languages])
