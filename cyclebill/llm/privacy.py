@@ -15,6 +15,9 @@ ADDRESSES = {"m": ["Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Don", "
 ADDRESSED = r"(?:" + "|".join(ADDRESSES["m"] + ADDRESSES["f"]) + r")\.? "
 #: What introduces a secret; it stays in the text.
 SECRET_NAMED = r"(?=[aApPsStT])(?i:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?"
+#: A secret runs to its closing quote, or else to the next blank, without the punctuation before it.
+SECRET_VALUE = (r"""(?:(?<=")[^"\r\n]{8,}+(?=")|(?<=')[^'\r\n]{8,}+(?=')"""
+                r"""|(?!["'])(?!(?<=")[^"\r\n]*+"|(?<=')[^'\r\n]*+')\S{7,}[^\s"'.,;:!?)\]}>])""")
 NETWORK_ADDRESS = r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 #: Between the digit groups of a number: blanks, also unbreakable ones, dots and hyphens.
 BLANK, GAP = r"[ \u00a0\u202f]", r"[ \u00a0\u202f.-]"
@@ -23,7 +26,7 @@ GROUP = r"\d{1,8}+(?![\p{L}\d@])"
 #: What counts as an entity; the first pattern that matches at a place wins.  Of the numbers, only those that identify someone do.
 PATTERNS = {
     "address": r"(?=\d)" + NETWORK_ADDRESS,
-    "secret": SECRET_NAMED + r"[\p{L}\p{N}_+/-]{8,512}|(?=[a-f]{0,40}\d)[0-9a-f]{32,128}(?![\p{L}\p{N}])",
+    "secret": SECRET_NAMED + SECRET_VALUE + r"|(?=[a-f]*+\d)[0-9a-f]{32,}+(?![\p{L}\p{N}])",
     "number": r"(?=[+(\d])(?=[+(]{0,2}\d(?:[ \u00a0\u202f./()-]{0,3}\d){6})(?![\p{L}\p{N}._%+-]{1,64}+@)"
               rf"(?:\(?\+\d{{1,3}}\)?{GAP}?)?(?:\(\d{{1,5}}\){GAP}?|0\d{{1,5}} ?/ ?)?"
               rf"(?:(?:\d{{1,8}}+\.)?\d{{9,}}+(?![\p{{L}}@])|{GROUP}(?:{GAP}(?!{NETWORK_ADDRESS}){GROUP})*+)",
