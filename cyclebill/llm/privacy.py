@@ -228,7 +228,8 @@ def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
             .withColumn("private", is_private(F.col("found")))
             .withColumn("made", F.when(F.col("private"), surrogate(F.col("found"), key, F.coalesce("attempt", F.lit(0)))).otherwise(F.col("found")))
             .groupBy(*same_text).agg(F.array_sort(F.collect_list(F.struct("place", "made"))).alias("_made"), F.count_if("private").cast("int").alias("_private")))
-    matches = marked.join(stored(made, "surrogates"), same_text, "left")
+    made = stored(made.withColumnsRenamed({"doc_id": "_made_id", "_text": "_made_text"}), "surrogates")
+    matches = marked.join(made, F.col("doc_id").eqNullSafe(F.col("_made_id")) & (F.col("_text") == F.col("_made_text")), "left")
     replaced = F.array_join(F.zip_with(F.split("text", ENTITY, -1), F.col("_made")["made"],
                                        lambda text, surrogate: F.concat(text, F.coalesce(surrogate, F.lit("")))), "")
     return (matches.withColumn("text", F.when(F.col("_made").isNotNull(), replaced).otherwise(F.col("text")))
