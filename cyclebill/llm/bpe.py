@@ -57,15 +57,15 @@ def merge_pairs(symbols: list[str | None], rank: Callable[[tuple[str, str]], flo
 
 
 class Remembered(dict):
-    """Results of a function by argument, forgotten when there are too many."""
+    """Results of a function by argument, forgotten when there are more than ``limit``."""
 
-    def __init__(self, function: Callable[[str], float]):
+    def __init__(self, function: Callable[[str], float], limit: int = REMEMBERED):
         super().__init__()
-        self.function = function
+        self.function, self.limit = function, limit
 
     def __missing__(self, key: str) -> float:
         value = self.function(key)
-        if len(self) >= REMEMBERED:
+        if len(self) >= self.limit:
             self.clear()
         self[key] = value
         return value
