@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import os
-import re
+from array import array
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from cyclebill.llm.bpe import BYTE_SYMBOLS, Remembered
+from cyclebill.llm.packing import PATTERN
 from cyclebill.llm.storage import stored
 
-#: Between two characters that are no white space, a single blank starts a token in both vocabularies.
-BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
-
-#: Parts of texts and windows that a worker remembers before it starts anew; an entry takes up to half a kilobyte.
-REMEMBERED = 300_000
+#: Windows that a worker remembers before it starts anew; an entry takes a quarter of a kilobyte.
+WINDOWS = 500_000
+#: Texts aligned at a time.
+ROWS = 500
 
 ALIGNED_SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
 
@@ -31,50 +32,60 @@ class TokenBytes:
 
     def __init__(self, spelled: list[bytes]):
         self.spelled = spelled
-        self.sizes = np.array([len(s) for s in spelled], np.int64)
+        self.lengths = [len(s) for s in spelled]
+        self.sizes = np.array(self.lengths, np.int64)
         self.blank = np.array([s[:1] == b" " for s in spelled])
 
 
 class TokenizerPair:
-    """A byte-level vocabulary (a) and a SentencePiece model (b), both applied to a text after one blank."""
+    """A byte-level vocabulary (a) and a SentencePiece model (b), both applied to a text after one blank.
+
+    The ids of the byte-level vocabulary follow the order of its merges.
+    """
 
     def __init__(self, byte_vocabulary: str, piece_model: str):
-        self.bytes_library = Tokenizer.from_file(byte_vocabulary)
-        self.bytes_library.encode_special_tokens = True
-        self.piece_library = sentencepiece.SentencePieceProcessor(model_file=piece_model)
         as_bytes = {s: b for b, s in BYTE_SYMBOLS.items()} | {chr(b): b for b in range(256) if b not in BYTE_SYMBOLS}
-        names = (self.bytes_library.id_to_token(k) or "" for k in range(self.bytes_library.get_vocab_size()))
-        self.a = TokenBytes([bytes(as_bytes[c] for c in name) for name in names])
-        pieces = range(self.piece_library.get_piece_size())
-        self.b = TokenBytes([bytes([int(self.piece_library.id_to_piece(k)[1:-1], 16)]) if self.piece_library.is_byte(k)
-                             else self.piece_library.id_to_piece(k).replace("▁", " ").encode() for k in pieces])
-        self.parts = Remembered(self.encode_part, REMEMBERED)
-        self.windows = Remembered(self.align_window, REMEMBERED)
-
-    def encode_part(self, part: str) -> tuple[bytes, bytes]:
-        """Ids of a part that starts with a blank; SentencePiece puts that blank there itself."""
-        return (np.array(self.bytes_library.encode(part, add_special_tokens=False).ids, np.int32).tobytes(),
-                np.array(self.piece_library.encode(part[1:]), np.int32).tobytes())
+        with open(byte_vocabulary, encoding="utf-8") as f:
+            content = json.load(f)
+        special = {t["content"] for t in content["added_tokens"]}
+        ranks = {bytes(as_bytes[c] for c in token): k for token, k in content["model"]["vocab"].items() if token not in special}
+        self.byte_encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.a = TokenBytes([token for token, _ in sorted(ranks.items(), key=lambda item: item[1])])
+        self.pieces = model = sentencepiece.SentencePieceProcessor(model_file=piece_model)
+        names = map(model.id_to_piece, range(model.get_piece_size()))
+        self.b = TokenBytes([bytes([int(name[1:-1], 16)]) if model.is_byte(k) else name.replace("▁", " ").encode()
+                             for k, name in enumerate(names)])
+        self.windows = Remembered(self.align_window, WINDOWS)
+        self.results: dict[tuple, tuple] = {}
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the whole text in both vocabularies; none if one of them does not spell the text."""
-        nothing = np.empty(0, np.int32), np.empty(0, np.int32)
-        if not text:
-            return nothing
-        words = text.split(" ")
-        whole = all(w and not w[0].isspace() and not w[-1].isspace() for w in words)
-        parts = [" " + w for w in words] if whole else BEFORE_WORD.split(" " + text)
-        a, b = (b"".join(ids) for ids in zip(*map(self.parts.__getitem__, parts)))
-        a, b = np.frombuffer(a, np.int32), np.frombuffer(b, np.int32)
-        wanted = f" {text}".encode("utf-8", "replace")
-        same = all(b"".join(map(side.spelled.__getitem__, ids.tolist())) == wanted for side, ids in ((self.a, a), (self.b, b)))
-        return (a, b) if same else nothing
+        """Ids of the whole text in both vocabularies; none if the pieces do not spell it.  Byte-level tokens spell any text."""
+        if text:
+            b = self.pieces.encode(text)
+            if b"".join(map(self.b.spelled.__getitem__, b)) == f" {text}".encode("utf-8", "replace"):
+                a = self.byte_encoding.encode_to_numpy(f" {text}", disallowed_special=())
+                return a.astype(np.int32), np.array(b, np.int32)
+        return np.empty(0, np.int32), np.empty(0, np.int32)
 
     def align_window(self, window: tuple[bytes, bytes]) -> tuple[bytes, bytes]:
         """Tokens up to each shared end of a window's two id sequences."""
-        ends = [np.cumsum(side.sizes[np.frombuffer(ids, np.int32)]) for side, ids in zip((self.a, self.b), window)]
-        _, at_a, at_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        return (at_a + 1).astype(np.int32).tobytes(), (at_b + 1).astype(np.int32).tobytes()
+        a, b = (array("i", ids) for ids in window)
+        sizes_a, sizes_b = self.a.lengths, self.b.lengths
+        at_a = at_b = end_a = end_b = 0
+        ends = array("i"), array("i")
+        while at_a < len(a) or at_b < len(b):
+            if end_a <= end_b:
+                end_a += sizes_a[a[at_a]]
+                at_a += 1
+            else:
+                end_b += sizes_b[b[at_b]]
+                at_b += 1
+            if end_a == end_b:
+                ends[0].append(at_a)
+                ends[1].append(at_b)
+        found = ends[0].tobytes(), ends[1].tobytes()
+        # Most windows have one of a few results, kept once.
+        return self.results.setdefault(found, found) if len(a) + len(b) < 9 else found
 
     def align(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tokens of either side up to each shared end, for two id sequences that spell the same.
@@ -94,7 +105,8 @@ class TokenizerPair:
         at_a, at_b = np.append(at_a, len(a)), np.append(at_b, len(b))
         ids_a, ids_b = a.tobytes(), b.tobytes()
         cuts_a, cuts_b = (at_a * 4).tolist(), (at_b * 4).tolist()
-        found = [self.windows[ids_a[i:j], ids_b[k:m]] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
+        windows = self.windows
+        found = [windows[ids_a[i:j], ids_b[k:m]] for i, j, k, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:])]
         groups = [len(ends) // 4 for ends, _ in found]
         return tuple((np.frombuffer(b"".join(ends), np.int32) + np.repeat(at[:-1], groups)).astype(np.int32)
                      for ends, at in zip(zip(*found), (at_a, at_b)))
@@ -116,6 +128,13 @@ def _arrays(column: pa.ListArray) -> list[np.ndarray]:
     return [values[i:j] for i, j in zip(ends, ends[1:])]
 
 
+def _few_rows(batches):
+    """The batches in parts of a few texts, which bounds what a worker holds."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
     """Token ids of each text in both vocabularies and where they can be cut together.
 
@@ -127,7 +146,7 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str) -
     """
     def rows(batches):
         pair = tokenizer_pair(byte_vocabulary, piece_model)
-        for batch in batches:
+        for batch in _few_rows(batches):
             ids = [pair.encode(text.as_py()) for text in batch.column(1)]
             ends = [pair.align(a, b) for a, b in ids]
             yield pa.RecordBatch.from_arrays(
@@ -152,7 +171,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
     are at most as many pairs as the tokens of both vocabularies have bytes.
     """
     def pairs(batches):
-        for batch in batches:
+        for batch in _few_rows(batches):
             codes, n = np.unique(_linked(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array((codes >> 32).astype(np.int32)), pa.array((codes & 0xFFFFFFFF).astype(np.int32)),
                                               pa.array(n.astype(np.int64))], ["a_id", "b_id", "n"])
@@ -160,16 +179,24 @@ def count_links(aligned: DataFrame) -> DataFrame:
     return aligned.mapInArrow(pairs, "a_id int, b_id int, n long").groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
 
 
+@cache
+def _written_ids(size: int) -> list[str]:
+    """Ids below ``size`` with a comma, a bar and a semicolon behind them."""
+    return [f"{k}{mark}" for mark in ",|;" for k in range(size)]
+
+
 def _group_text(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
     """The groups as text: a ids, a bar and b ids, with commas between ids and semicolons between groups."""
-    marks = np.full(len(a) + len(b), ",")
-    groups = np.repeat(np.arange(len(a_ends)), np.diff(a_ends, prepend=0)), np.repeat(np.arange(len(b_ends)), np.diff(b_ends, prepend=0))
-    at_a = np.arange(len(a)) + np.append(0, b_ends)[groups[0]]
-    at_b = np.arange(len(b)) + a_ends[groups[1]]
-    ids = np.empty(len(marks), np.int64)
-    ids[at_a], ids[at_b] = a, b
-    marks[at_a[a_ends - 1]], marks[at_b[b_ends - 1]] = "|", ";"
-    return "".join([x for both in zip(map(str, ids.tolist()), marks.tolist()) for x in both])[:-1]
+    size = 1 << int(max(a.max(), b.max())).bit_length()
+    a, b = a.astype(np.int64), b.astype(np.int64)
+    a[a_ends - 1] += size
+    b[b_ends - 1] += 2 * size
+    # Before an a token stand the b tokens of earlier groups, before a b token also the a tokens of its own.
+    before_a = np.repeat(np.append(0, b_ends[:-1]), np.diff(a_ends, prepend=0))
+    before_b = np.repeat(a_ends, np.diff(b_ends, prepend=0))
+    codes = np.empty(len(a) + len(b), np.int64)
+    codes[np.arange(len(a)) + before_a], codes[np.arange(len(b)) + before_b] = a, b
+    return "".join(map(_written_ids(size).__getitem__, codes.tolist()))[:-1]
 
 
 def alignment_digests(aligned: DataFrame) -> DataFrame:
@@ -186,7 +213,7 @@ def alignment_digests(aligned: DataFrame) -> DataFrame:
 
     def digests(batches):
         codes, n, best = shared.value
-        for batch in batches:
+        for batch in _few_rows(batches):
             links, _, sizes = _linked(batch)
             at = np.searchsorted(codes, links)
             ends = np.cumsum([0] + sizes)

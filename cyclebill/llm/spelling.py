@@ -12,7 +12,9 @@ from cyclebill.llm.storage import stored
 #: Code points are counted modulo this; letters that fall together only add candidates.
 LETTERS = 256
 #: Words on which the division into cells is fitted, words per cell, and words per leaf of a cell's tree.
-SAMPLE_WORDS, CELL_WORDS, LEAF_WORDS = 50_000, 50_000, 32
+SAMPLE_WORDS, CELL_WORDS, LEAF_WORDS = 50_000, 20_000, 32
+#: Words searched at a time.
+VISITORS = 16_384
 
 
 def code_points(words, length: int) -> np.ndarray:
@@ -92,20 +94,24 @@ def near_words(residents: np.ndarray, visitors: np.ndarray) -> tuple[np.ndarray,
     letter by letter.
     """
     letters = np.unique(residents % LETTERS)
-    counts, visiting = letter_counts(residents, letters), letter_counts(visitors, letters)
+    counts = letter_counts(residents, letters)
     most = counts.max(axis=0)
     # One column per letter and times: the product of two rows is the number of letters they share.
     letter = np.repeat(np.arange(len(letters)), most)
     times = np.concatenate([np.arange(1, n + 1) for n in most])
-    held, wanted = ((c[:, letter] >= times).astype(np.float32) for c in (counts, visiting))
+    held = (counts[:, letter] >= times).astype(np.float32)
     tree = LetterTree(counts, LEAF_WORDS)
     found = [np.empty((2, 0), np.int64)]
-    for leaf, rows in tree.visits(visiting, 1, int(visitors.shape[1] == residents.shape[1])):
-        at = tree.leaves[leaf]
-        visitor, resident = np.nonzero(wanted[rows] @ held[at].T >= visitors.shape[1] - 1)
-        visitor, resident = rows[visitor], at[resident]
-        near = one_letter_apart(visitors[visitor], residents[resident])
-        found.append(np.stack([visitor[near], resident[near]]))
+    for start in range(0, len(visitors), VISITORS):
+        part = visitors[start:start + VISITORS]
+        visiting = letter_counts(part, letters)
+        wanted = (visiting[:, letter] >= times).astype(np.float32)
+        for leaf, rows in tree.visits(visiting, 1, int(visitors.shape[1] == residents.shape[1])):
+            at = tree.leaves[leaf]
+            visitor, resident = np.nonzero(wanted[rows] @ held[at].T >= visitors.shape[1] - 1)
+            visitor, resident = rows[visitor], at[resident]
+            near = one_letter_apart(part[visitor], residents[resident])
+            found.append(np.stack([visitor[near] + start, resident[near]]))
     return tuple(np.concatenate(found, axis=1))
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from functools import cache
 
 import numpy as np
@@ -14,9 +16,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cyclebill.llm.bpe import Remembered
+from cyclebill.llm.bpe import BYTE_SYMBOLS, Remembered
 from cyclebill.llm.storage import stored
 
+#: Words of these characters are the same in composed form, hold no special string, and are cut as below.
+PLAIN = re.compile(r"[\n!-;=-~À-ÖØ-öø-ÿ]+")
+#: How vocabularies of this kind cut lower-case text before merging.
+PARTS = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
+
 PIECES_SCHEMA = "doc_id long, piece int, start long, length int, token_ids binary, ids_crc32 long, slice int, place long"
 
 
@@ -25,10 +32,15 @@ class WordIds:
 
     def __init__(self, vocabulary: str):
         self.library = Tokenizer.from_file(vocabulary)
+        self.model = self.library.model
         self.words = Remembered(self.encode_word)
 
     def encode_word(self, word: str) -> bytes:
-        return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        """Ids of a word; most words go straight to the merges, which takes half the time."""
+        if not PLAIN.fullmatch(word):
+            return array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+        parts = (part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_SYMBOLS) for part in PARTS.findall(word.lower()))
+        return array("I", [token.id for part in parts for token in self.model.tokenize(part)]).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.words.__getitem__, (text or "").split(" ")))
