@@ -6,6 +6,7 @@ import hashlib
 import json
 import os
 from array import array
+from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -20,11 +21,11 @@ from cyclebill.llm.packing import PATTERN
 from cyclebill.llm.storage import stored
 
 #: Windows that a worker remembers before it starts anew; an entry takes a quarter of a kilobyte.
-WINDOWS = 500_000
+WINDOWS = 400_000
 #: Texts aligned at a time.
 ROWS = 500
 
-ALIGNED_SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>"
+ALIGNED_SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
 
 
 class TokenBytes:
@@ -135,22 +136,33 @@ def _few_rows(batches):
             yield batch.slice(start, ROWS)
 
 
+@contextmanager
+def _few_rows_sent(spark: SparkSession):
+    """Within this, Spark sends workers a few rows at a time: a row of token ids is many times longer than usual."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
     """Token ids of each text in both vocabularies and where they can be cut together.
 
     Returns doc_id, a_ids and b_ids (of the text after one blank, special
-    strings being plain text), a_ends and b_ends: the tokens on either side up
-    to the end of each group, the smallest stretches that both sides spell with
-    whole tokens.  Null and empty texts, and texts that one vocabulary does not
+    strings being plain text), a_sizes and b_sizes: the tokens on either side in
+    each group, the smallest stretches that both sides spell with whole tokens.  Null and empty texts, and texts that one vocabulary does not
     spell exactly, have no tokens.  Both files must be on every worker.
     """
     def rows(batches):
         pair = tokenizer_pair(byte_vocabulary, piece_model)
         for batch in _few_rows(batches):
             ids = [pair.encode(text.as_py()) for text in batch.column(1)]
-            ends = [pair.align(a, b) for a, b in ids]
+            sizes = [[np.diff(ends, prepend=np.int32(0)) for ends in pair.align(a, b)] for a, b in ids]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(_lists([x[k] for x in found]) for found in (ids, ends) for k in (0, 1))],
+                [batch.column(0), *(_lists([x[k] for x in found]) for found in (ids, sizes) for k in (0, 1))],
                 [c.split()[0] for c in ALIGNED_SCHEMA.split(", ")])
 
     return documents.select("doc_id", "text").mapInArrow(rows, ALIGNED_SCHEMA)
@@ -158,10 +170,10 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str) -
 
 def _linked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[int]]:
     """Ids of the tokens that end together, as one code per link and as b ids, and the links of each row."""
-    a, b, a_ends, b_ends = (_arrays(batch.column(c)) for c in ("a_ids", "b_ids", "a_ends", "b_ends"))
-    left, right = ([ids[e - 1] for ids, e in zip(side, ends)] for side, ends in ((a, a_ends), (b, b_ends)))
+    a, b, a_sizes, b_sizes = (_arrays(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
+    left, right = ([ids[np.cumsum(n) - 1] for ids, n in zip(side, sizes)] for side, sizes in ((a, a_sizes), (b, b_sizes)))
     left, right = (np.concatenate([np.empty(0, np.int64), *side]).astype(np.int64) for side in (left, right))
-    return left << 32 | right, right, [len(e) for e in a_ends]
+    return left << 32 | right, right, [len(n) for n in a_sizes]
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -185,15 +197,16 @@ def _written_ids(size: int) -> list[str]:
     return [f"{k}{mark}" for mark in ",|;" for k in range(size)]
 
 
-def _group_text(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> str:
+def _group_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> str:
     """The groups as text: a ids, a bar and b ids, with commas between ids and semicolons between groups."""
     size = 1 << int(max(a.max(), b.max())).bit_length()
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
     a, b = a.astype(np.int64), b.astype(np.int64)
     a[a_ends - 1] += size
     b[b_ends - 1] += 2 * size
     # Before an a token stand the b tokens of earlier groups, before a b token also the a tokens of its own.
-    before_a = np.repeat(np.append(0, b_ends[:-1]), np.diff(a_ends, prepend=0))
-    before_b = np.repeat(a_ends, np.diff(b_ends, prepend=0))
+    before_a = np.repeat(b_ends - b_sizes, a_sizes)
+    before_b = np.repeat(a_ends, b_sizes)
     codes = np.empty(len(a) + len(b), np.int64)
     codes[np.arange(len(a)) + before_a], codes[np.arange(len(b)) + before_b] = a, b
     return "".join(map(_written_ids(size).__getitem__, codes.tolist()))[:-1]
@@ -204,7 +217,8 @@ def alignment_digests(aligned: DataFrame) -> DataFrame:
     n_groups, n_links (tokens that end together), n_best (links as frequent in
     the whole corpus as any other of their b token), count_sum (of the links'
     frequencies) and groups_sha256 (of the groups written as text; empty without tokens)."""
-    counts = count_links(aligned).toPandas()
+    with _few_rows_sent(aligned.sparkSession):
+        counts = count_links(aligned).toPandas()
     codes = counts.a_id.to_numpy(np.int64) << 32 | counts.b_id.to_numpy(np.int64)
     order = np.argsort(codes)
     best = counts.n.eq(counts.groupby("b_id").n.transform("max")).to_numpy(bool)
@@ -218,13 +232,14 @@ def alignment_digests(aligned: DataFrame) -> DataFrame:
             at = np.searchsorted(codes, links)
             ends = np.cumsum([0] + sizes)
             bests, sums = (np.append(0, np.cumsum(x[at])) if len(at) else np.zeros(1, np.int64) for x in (best.astype(np.int64), n))
-            rows = list(zip(*(_arrays(batch.column(c)) for c in ("a_ids", "b_ids", "a_ends", "b_ends"))))
+            rows = list(zip(*(_arrays(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))))
             found = [[len(r[0]) for r in rows], [len(r[1]) for r in rows], sizes, sizes, np.diff(bests[ends]), np.diff(sums[ends])]
             texts = [hashlib.sha256(_group_text(*r).encode()).hexdigest() if len(r[0]) else "" for r in rows]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in found), pa.array(texts, pa.string())],
                                              ["doc_id", *columns, "groups_sha256"])
 
-    return aligned.mapInArrow(digests, f"doc_id long, {', '.join(f'{c} long' for c in columns)}, groups_sha256 string")
+    with _few_rows_sent(aligned.sparkSession):
+        return stored(aligned.mapInArrow(digests, f"doc_id long, {', '.join(f'{c} long' for c in columns)}, groups_sha256 string"), "digests")
 
 
 def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -23,8 +23,8 @@ LEAST_RATE = 1e-5
 LEAST_RATIO = 0.5
 #: Hash functions, and filter slots per stored n-gram.
 HASHES, SLOTS_PER_GRAM = 3, 8
-#: Characters looked up at a time.
-BLOCK = 1 << 20
+#: Characters looked up at a time, and n-grams counted at a time.
+BLOCK, COUNTED = 1 << 20, 1 << 21
 
 _letters = None
 
@@ -116,16 +116,22 @@ def learn_languages(examples: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lang
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("count")
     sample = labelled.join(F.broadcast(sizes), "lang").filter(place < sample_rows * 1_000_000).select("lang", "text")
 
+    def count(lang: str, grams: list[np.ndarray]) -> pa.RecordBatch:
+        values, n = np.unique(np.concatenate(grams), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(values), pa.string()), pa.array(values.view(np.int64)), pa.array(n)],
+                                          ["lang", "gram", "n"])
+
     def counts(batches):
+        held, grams = 0, {}
         for batch in batches:
-            grams: dict[str, list[np.ndarray]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                grams.setdefault(lang, []).extend(gram_hashes(text.as_py()))
-            for lang, found in grams.items():
-                if found:
-                    values, n = np.unique(np.concatenate(found), return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(values), pa.string()),
-                                                      pa.array(values.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+            for lang, text in zip(batch.column(0), batch.column(1)):
+                for found in gram_hashes(text.as_py()):
+                    grams.setdefault(lang.as_py(), []).append(found)
+                    held += len(found)
+                    if held >= COUNTED:
+                        yield from (count(*item) for item in grams.items())
+                        held, grams = 0, {}
+        yield from (count(*item) for item in grams.items())
 
     counted = stored(sample.mapInArrow(counts, "lang string, gram long, n long")
                      .groupBy("lang", "gram").agg(F.sum("n").alias("n")), "grams")

@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType
 
 from cyclebill.llm.components import connected_components
 from cyclebill.llm.hashing import mix, shingles
+from cyclebill.llm.sieve import sieve, sifted
 from cyclebill.llm.storage import stored
 
 #: Similarity (percent) from which two documents are near-duplicates.
@@ -144,7 +145,8 @@ def verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     places = (pairs.join(parts, "hub").select("doc_id", "hub", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"))
               .unionByName(parts.select(F.col("hub").alias("doc_id"), "hub",
                                         F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))))
-    return (documents.select("doc_id", "text").join(places, "doc_id")
+    # Nothing bounds the number of pairs, so they are not to be broadcast.
+    return (documents.select("doc_id", "text").join(places.hint("merge"), "doc_id")
             .repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("doc_id") != F.col("hub"))
             .mapInArrow(_similar_rows, "a long, b long"))
 
@@ -248,6 +250,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     buckets = first.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
     hubs = buckets.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
     buckets = stored(buckets.join(hubs, "band"), "buckets")
+    # Only texts that share a bucket are ever compared; the others are read once more but not moved.
+    documents = stored(sifted(documents.select("doc_id", "text"), "doc_id", sieve(buckets, "doc_id")).filter("_likely")
+                       .select("doc_id", "text"), "candidates")
 
     one, other = first.select("doc_id", "sketch"), first.select(F.col("doc_id").alias("hub"), F.col("sketch").alias("hub_sketch"))
     pairs = (buckets.filter("doc_id <> hub").select("doc_id", "hub").distinct().join(one, "doc_id").join(other, "hub")

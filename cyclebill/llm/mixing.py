@@ -92,7 +92,7 @@ def route_capacity(patterns: dict[tuple, int], quotas: dict, costs: tuple = REPE
 
 
 def mix_sources(documents: DataFrame, quotas, seed: int = 0) -> DataFrame:
-    """How often the mix takes each document: ``documents`` with a column ``copies``.
+    """How often the mix takes each document: ``documents`` with a column ``copies``, new or replaced.
 
     ``documents`` holds doc_id, sources (the array of sources a document
     belongs to) and words.  ``quotas`` maps a dictionary of source sizes to the
@@ -107,10 +107,10 @@ def mix_sources(documents: DataFrame, quotas, seed: int = 0) -> DataFrame:
     result.
     """
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12)  # 52 bits
-    placed = (documents.withColumn("pattern", F.to_json(F.sort_array(F.array_distinct("sources"))))
-              .withColumn("place", order).withColumn("slice", F.shiftright("place", 40)))
-    slices = stored(placed.groupBy("pattern", "slice").agg(F.sum("words").alias("words")), "slices")
-    sizes = {r.pattern: r.words for r in slices.groupBy("pattern").agg(F.sum("words").alias("words")).collect()}
+    placed = (documents.drop("copies").withColumn("_pattern", F.to_json(F.sort_array(F.array_distinct("sources"))))
+              .withColumn("_place", order).withColumn("_slice", F.shiftright("_place", 40)))
+    slices = stored(placed.groupBy("_pattern", "_slice").agg(F.sum("words").alias("words")), "slices")
+    sizes = {r._pattern: r.words for r in slices.groupBy("_pattern").agg(F.sum("words").alias("words")).collect()}
     members = {p: tuple(json.loads(p)) for p in sizes}
     source_sizes = defaultdict(int)
     for p, words in sizes.items():
@@ -119,21 +119,21 @@ def mix_sources(documents: DataFrame, quotas, seed: int = 0) -> DataFrame:
     taken = route_capacity({members[p]: words for p, words in sorted(sizes.items())}, quotas(dict(source_sizes)))
     cuts = [(p, taken[members[p]] // words, taken[members[p]] % words) if words else (p, 1, 0)
             for p, words in sizes.items()]
-    cuts = documents.sparkSession.createDataFrame(cuts, "pattern string, whole long, rest long")
+    cuts = documents.sparkSession.createDataFrame(cuts, "_pattern string, whole long, rest long")
 
-    earlier = Window.partitionBy("pattern").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    at = (slices.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).join(cuts, "pattern")
-          .filter("before <= rest and rest < before + words").select("pattern", "slice", "before", "rest"))
-    running = Window.partitionBy("pattern", "slice").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
-    last = (placed.join(at, ["pattern", "slice"]).select("pattern", "slice", "place", "before", "rest", "words")
+    earlier = Window.partitionBy("_pattern").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    at = (slices.withColumn("before", F.coalesce(F.sum("words").over(earlier), F.lit(0))).join(cuts, "_pattern")
+          .filter("before <= rest and rest < before + words").select("_pattern", "_slice", "before", "rest"))
+    running = Window.partitionBy("_pattern", "_slice").orderBy("_place").rangeBetween(Window.unboundedPreceding, 0)
+    last = (placed.join(at, ["_pattern", "_slice"]).select("_pattern", "_slice", "_place", "before", "rest", "words")
             .withColumn("until", F.col("before") + F.sum("words").over(running))
-            .groupBy("pattern").agg(F.max(F.when(F.col("until") - F.col("words") / 2 <= F.col("rest"), F.col("place"))).alias("inside"),
-                                    (F.min("slice") * F.lit(1 << 40) - 1).alias("outside"))
-            .select("pattern", F.coalesce("inside", "outside").alias("last")))
-    cuts = stored(cuts.join(last, "pattern", "left"), "cuts")
-    return (placed.join(cuts, "pattern")
-            .withColumn("copies", F.col("whole") + F.when((F.col("rest") > 0) & (F.col("place") <= F.col("last")), 1).otherwise(0))
-            .select(*documents.columns, "copies"))
+            .groupBy("_pattern").agg(F.max(F.when(F.col("until") - F.col("words") / 2 <= F.col("rest"), F.col("_place"))).alias("inside"),
+                                    (F.min("_slice") * F.lit(1 << 40) - 1).alias("outside"))
+            .select("_pattern", F.coalesce("inside", "outside").alias("last")))
+    cuts = stored(cuts.join(last, "_pattern", "left"), "cuts")
+    return (placed.join(cuts, "_pattern")
+            .withColumn("copies", F.col("whole") + F.when((F.col("rest") > 0) & (F.col("_place") <= F.col("last")), 1).otherwise(0))
+            .select(*(c for c in documents.columns if c.lower() != "copies"), "copies"))
 
 
 def target_quotas(sizes: dict) -> dict:

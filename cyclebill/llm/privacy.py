@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cyclebill.llm.sieve import sieve, sifted
 from cyclebill.llm.storage import stored
 
 #: Forms of address before a name, by grammatical gender.
@@ -217,24 +218,31 @@ def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
     surrogate in all documents, different entities get different ones, and
     without ``key`` they cannot be traced back.  All other text stays as it is,
     also dates, years and amounts grouped by thousands;
-    a null text stays null and has no entities.
+    a null text stays null and has no entities.  A column n_entities of ``documents`` is replaced.
     """
-    same_text = ["doc_id", "_text"]
-    marked = documents.withColumn("_text", F.xxhash64("text"))
-    found = stored(marked.select(*same_text, entities(F.col("text")).alias("found")).filter(F.size("found") > 0), "entities")
-    single = found.select(*same_text, F.posexplode("found").alias("place", "found")).withColumn("entity", canonical(F.col("found")))
-    again = settle_collisions(single.filter(is_private(F.col("found"))).select("entity").distinct(), key)
-    made = (single.distinct().join(again, "entity", "left")
-            .withColumn("private", is_private(F.col("found")))
-            .withColumn("made", F.when(F.col("private"), surrogate(F.col("found"), key, F.coalesce("attempt", F.lit(0)))).otherwise(F.col("found")))
-            .groupBy(*same_text).agg(F.array_sort(F.collect_list(F.struct("place", "made"))).alias("_made"), F.count_if("private").cast("int").alias("_private")))
-    made = stored(made.withColumnsRenamed({"doc_id": "_made_id", "_text": "_made_text"}), "surrogates")
-    matches = marked.join(made, F.col("doc_id").eqNullSafe(F.col("_made_id")) & (F.col("_text") == F.col("_made_text")), "left")
-    replaced = F.array_join(F.zip_with(F.split("text", ENTITY, -1), F.col("_made")["made"],
-                                       lambda text, surrogate: F.concat(text, F.coalesce(surrogate, F.lit("")))), "")
-    return (matches.withColumn("text", F.when(F.col("_made").isNotNull(), replaced).otherwise(F.col("text")))
-            .withColumn("n_entities", F.coalesce("_private", F.lit(0)))
-            .select(*documents.columns, "n_entities"))
+    columns = [c for c in documents.columns if c.lower() != "n_entities"]
+    marked = documents.select(*columns).withColumn("_text", F.xxhash64("doc_id", "text"))
+    found = stored(marked.select("_text", entities(F.col("text")).alias("found")).filter(F.size("found") > 0), "entities")
+    single = (found.select("_text", F.explode("found").alias("found")).filter(is_private(F.col("found")))
+              .withColumn("entity", canonical(F.col("found"))))
+    again = settle_collisions(single.select("entity").distinct(), key)
+    redrawn = stored(single.join(again, "entity").select("_text", "entity", "attempt").distinct(), "redrawn")
+
+    # A first surrogate follows from the entity alone.  Only texts that may hold an entity which drew again are moved.
+    split = sifted(marked, "_text", sieve(redrawn, "_text"))
+    attempts = redrawn.groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("entity", "attempt"))).alias("_attempts"))
+    moved = split.filter("_likely").join(attempts.hint("merge"), "_text", "left")
+
+    def replaced(rows: DataFrame, attempt: Callable[[Column], Column]) -> DataFrame:
+        made = F.transform(entities(F.col("text")), lambda e: F.when(is_private(e), surrogate(e, key, attempt(e))).otherwise(e))
+        text = F.array_join(F.zip_with(F.split("text", ENTITY, -1), "_made",
+                                       lambda part, made: F.concat(part, F.coalesce(made, F.lit("")))), "")
+        private = F.size(F.filter(entities(F.col("text")), is_private))
+        return (rows.withColumn("_made", made).withColumn("n_entities", F.when(F.col("text").isNull(), 0).otherwise(private))
+                .withColumn("text", F.when(F.size("_made") > 0, text).otherwise(F.col("text"))).select(*columns, "n_entities"))
+
+    first = replaced(split.filter("not _likely"), lambda e: F.lit(0))
+    return first.unionByName(replaced(moved, lambda e: F.coalesce(F.try_element_at("_attempts", canonical(e)), F.lit(0))))
 
 
 def private_documents(spark: SparkSession, data_dir: str, key: str = "corpus") -> DataFrame:
