@@ -52,6 +52,13 @@ def strict_cycle_start(close: Column) -> Column:
     return F.add_months(close, -1)
 
 
+def next_strict_close(d: Column, day: Column) -> Column:
+    """First strict closing date on or after ``d``; of three months in a row, one
+    has both the day and a close that is not past."""
+    closes = (strict_close(F.add_months(month_start(d), k), day) for k in range(3))
+    return F.coalesce(*(F.when(close >= d, close) for close in closes))
+
+
 def strict_candidates(txn_date: Column, day: Column, first=None, last=None,
                       include_start: bool = True) -> list[Column]:
     """The two strict cycles that can hold ``txn_date``: this month's close and

@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from cyclebill.functions import calendar as cal
+from cyclebill.functions.money import cash_fee, half_up
 from cyclebill.operators.billing import as_date, counted_transactions, dated_positive
 
 
 def transactions_with_cycles(cards: DataFrame, txns: DataFrame, first: str | dt.date,
-                             last: str | dt.date, txn_until: str | dt.date | None = None
-                             ) -> DataFrame:
+                             last: str | dt.date, txn_until: str | dt.date | None = None,
+                             more: tuple[str, ...] = ()) -> DataFrame:
     """Counted transactions of known cards with ``cycles`` (how many strict
     cycles closing in [first, last] hold each one, 0 to 2) and ``last_close``
-    (the latest of their closing dates)."""
+    (the latest of their closing dates).  ``more`` names further transaction columns to keep."""
     a, b = as_date(first), as_date(last)
-    rows = dated_positive(txns.select("txn_id", "card_id", "txn_date", "amount", "created_ts"),
+    rows = dated_positive(txns.select("txn_id", "card_id", "txn_date", "amount", "created_ts", *more),
                           None, as_date(txn_until) if txn_until else None)
     terms = cards.select("card_id", "billing_day")
     c1, c2 = cal.strict_candidates(F.col("txn_date"), F.col("billing_day"), a, b)
@@ -60,6 +61,29 @@ def late_arriving_transactions(cards: DataFrame, txns: DataFrame, first, last) -
                         F.datediff("recorded_date", "bill_date").cast("int")))
 
 
+def missed_transactions(cards: DataFrame, txns: DataFrame, first, last) -> DataFrame:
+    """Transactions that no daily run billed, with the bill date that makes up for it.
+
+    A run bills what is recorded by its date and dated inside its cycle.  What
+    came later, or lies between two cycles, goes to the card's first run date in
+    [first, last] on which it is both dated and recorded; without one it is left out.
+    """
+    t = transactions_with_cycles(cards, txns, first, last, more=("txn_type",))
+    recorded = F.to_date("created_ts")
+    missed = t.filter(F.col("last_close").isNull() | (F.col("last_close") < recorded))
+    known = F.greatest("txn_date", recorded, F.lit(as_date(first)))
+    return (missed.withColumn("bill_date", cal.next_strict_close(known, F.col("billing_day")))
+            .filter(F.col("bill_date") <= F.lit(as_date(last)))
+            .select("txn_id", "card_id", "txn_date", "amount", "txn_type", "bill_date"))
+
+
+def missed_totals(lines: DataFrame) -> DataFrame:
+    """What missed transactions add to each bill: their number, sum and cash fees (rounded once)."""
+    return (lines.groupBy("card_id", "bill_date")
+            .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").cast(DecimalType(20, 2)).alias("total_amount"),
+                 half_up(F.sum(cash_fee(F.col("amount"), F.col("txn_type")))).cast(DecimalType(20, 2)).alias("total_charges")))
+
+
 def daily_card_sums(txns: DataFrame) -> DataFrame:
     """Counted amounts summed per (card, day).
 

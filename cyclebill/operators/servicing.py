@@ -104,23 +104,51 @@ def with_slab_fee(df: DataFrame, amount: Column, slabs: DataFrame, name: str) ->
             .withColumn(name, F.col("_slab.fee").cast(MONEY)).drop("_slab"))
 
 
-def interest(remaining_amount: Column, due_date: Column, as_of: dt.date | Column,
-             annual_rate: Decimal) -> tuple[Column, Column]:
-    """(days_past_due, interest): remaining x rate x days / 365, half-up to cents.
+def interest_on(balance_days: Column, annual_rate: Decimal) -> Column:
+    """Interest on a balance times the days it was open, half-up to cents.
 
     Computed in whole units of the rate's last decimal place, so the only
     rounding is the last step, for a rate of any number of decimals.
     """
-    days = F.greatest(F.datediff(_day(as_of), due_date), F.lit(0)).cast("int")
     rate = Decimal(annual_rate)
     places = max(0, -rate.as_tuple().exponent)
-    whole = DecimalType(38, 0)
     year = F.lit(Decimal(2 * 365 * 10 ** places))
-    doubled = ((remaining_amount * 200).cast(DecimalType(14, 0)) * F.lit(Decimal(int(rate.scaleb(places))))
-               * days.cast(DecimalType(6, 0))).cast(whole) + F.lit(Decimal(365 * 10 ** places))
-    cents = ((doubled - doubled % year) / year).cast(DecimalType(20, 0))
-    value = F.when(days > 0, (cents / F.lit(100)).cast(MONEY)).otherwise(zero_money())
-    return days, value
+    doubled = ((balance_days * 200).cast(DecimalType(24, 0)) * F.lit(Decimal(int(rate.scaleb(places))))
+               ).cast(DecimalType(38, 0)) + F.lit(Decimal(365 * 10 ** places))
+    return (((doubled - doubled % year) / year).cast(DecimalType(20, 0)) / F.lit(100)).cast(PAID)
+
+
+def interest(remaining_amount: Column, due_date: Column, as_of: dt.date | Column,
+             annual_rate: Decimal) -> tuple[Column, Column]:
+    """(days_past_due, interest): remaining x rate x days / 365, half-up to cents."""
+    days = F.greatest(F.datediff(_day(as_of), due_date), F.lit(0)).cast("int")
+    value = interest_on(remaining_amount * days.cast(DecimalType(6, 0)), annual_rate).cast(MONEY)
+    return days, F.when(days > 0, value).otherwise(zero_money())
+
+
+def daily_interest(bills: DataFrame, payments: DataFrame, as_of: dt.date, annual_rate: Decimal) -> DataFrame:
+    """days_charged and interest of each bill, on the balance open on each day after its due date.
+
+    A bill's balance changes only on days with a payment, so each stretch
+    between two of them counts as one row with its length.  Payments are summed
+    per bill and day first, which bounds a bill's rows by its days.
+    """
+    late = (bills.filter(F.col("due_date") < F.lit(as_of))
+            .select("bill_id", F.date_add("due_date", 1).alias("since"), F.col("total_amount").cast(PAID).alias("total")))
+    paid = (counted_payments(payments).filter(F.col("payment_date") <= F.lit(as_of))
+            .groupBy("bill_id", "payment_date").agg(F.sum("amount").cast(PAID).alias("paid")).join(late, "bill_id")
+            .select("bill_id", F.greatest("payment_date", "since").alias("day"), "total", "paid"))
+    changes = (late.select("bill_id", F.col("since").alias("day"), "total", F.lit(0).cast(PAID).alias("paid")).unionByName(paid)
+               .groupBy("bill_id", "day", "total").agg(F.sum("paid").alias("paid")))
+    order = Window.partitionBy("bill_id").orderBy("day")
+    until = F.coalesce(F.lead("day").over(order), F.date_add(F.lit(as_of), 1))
+    balance = F.greatest(F.col("total") - F.sum("paid").over(order), F.lit(0)).cast(PAID)
+    charged = (changes.select("bill_id", F.datediff(until, "day").alias("days"), balance.alias("balance")).filter("balance > 0")
+               .groupBy("bill_id").agg(F.sum("days").cast("int").alias("days_charged"),
+                                       F.sum(F.col("balance") * F.col("days").cast(DecimalType(6, 0))).alias("_weighted")))
+    return (bills.select("bill_id").join(charged, "bill_id", "left")
+            .select("bill_id", F.coalesce("days_charged", F.lit(0)).alias("days_charged"),
+                    F.coalesce(interest_on(F.col("_weighted"), annual_rate), F.lit(0)).cast(PAID).alias("interest")))
 
 
 def classify(paid: Column, overdue: Column) -> Column:
@@ -163,7 +191,7 @@ def post_charges(serviced: DataFrame, as_of: dt.date, start_after: int | Column
         F.explode(F.array(
             F.struct(F.lit("late_fee").alias("charge_type"), F.col("late_fee").alias("amount")),
             F.struct(F.lit("interest").alias("charge_type"), F.col("interest").alias("amount")))
-        ).alias("c")).select("bill_id", "c.charge_type", "c.amount")
+        ).alias("c")).select("bill_id", "c.charge_type", F.col("c.amount").cast(MONEY).alias("amount"))
     if booked is not None:
         sums = booked.groupBy("bill_id", "charge_type").agg(F.sum("amount").alias("_booked"))
         rows = (rows.join(sums, ["bill_id", "charge_type"], "left")

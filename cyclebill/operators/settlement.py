@@ -54,6 +54,45 @@ def settled_bills(bills: DataFrame, settlements: DataFrame) -> DataFrame:
             .select(*bills.columns))
 
 
+def allocate_surplus(settlements: DataFrame, bills: DataFrame) -> DataFrame:
+    """Parts of surplus payments and the open bills of the same card that they settle.
+
+    ``bills`` hold what is open in remaining_amount.  A card's surpluses, oldest
+    first, and its open bills, oldest first, are laid end to end as two rulers
+    of money: where a stretch of the one lies on a stretch of the other, that
+    payment settles that bill.  Returns card_id, payment_id, surplus_amount,
+    place (order of the parts), bill_id (null: credit) and amount.
+    """
+    surplus = (settlements.filter("surplus_amount > 0").join(bills.select("bill_id", F.col("card_id").alias("_card")), "bill_id")
+               .select(F.col("_card").alias("card_id"), F.struct("payment_date", "payment_id").alias("_order"), "payment_id",
+                       F.lit(None).cast("long").alias("bill_id"), F.col("surplus_amount").alias("_size")))
+    still_open = (bills.filter("remaining_amount > 0")
+                  .select("card_id", F.struct("bill_date", "bill_id").alias("_order"), F.lit(None).cast("long").alias("payment_id"),
+                          "bill_id", F.col("remaining_amount").alias("_size")))
+
+    def laid_out(rows: DataFrame) -> DataFrame:
+        end = F.sum("_size").over(Window.partitionBy("card_id").orderBy("_order")).cast(S.PAID)
+        return rows.withColumn("place", end).drop("_order")
+
+    marks = (laid_out(surplus).unionByName(laid_out(still_open)).groupBy("card_id", "place")
+             .agg(F.max("payment_id").alias("payment_id"), F.max("bill_id").alias("bill_id"),
+                  F.max(F.when(F.col("payment_id").isNotNull(), F.col("_size"))).alias("surplus_amount")))
+    order = Window.partitionBy("card_id").orderBy("place")
+    ahead = order.rowsBetween(0, Window.unboundedFollowing)
+    here = {c: F.first(c, ignorenulls=True).over(ahead).alias(c) for c in ("payment_id", "surplus_amount", "bill_id")}
+    amount = F.col("place") - F.coalesce(F.lag("place").over(order), F.lit(0))
+    return marks.select("card_id", "place", *here.values(), amount.cast(MONEY).alias("amount")).filter("payment_id is not null")
+
+
+def surplus_payments(parts: DataFrame) -> DataFrame:
+    """Each surplus payment with the bills it settles, the amounts, and what stays as credit."""
+    settled = F.array_sort(F.collect_list(F.when(F.col("bill_id").isNotNull(), F.struct("place", "bill_id", "amount"))))
+    credit = F.coalesce(F.sum(F.when(F.col("bill_id").isNull(), F.col("amount"))), F.lit(0)).cast(MONEY)
+    return (parts.groupBy("payment_id", "card_id", "surplus_amount").agg(settled.alias("_settled"), credit.alias("credit_amount"))
+            .select("payment_id", "card_id", "surplus_amount", F.col("_settled.bill_id").alias("settled_bill_ids"),
+                    F.col("_settled.amount").alias("settled_amounts"), "credit_amount"))
+
+
 def merged_bills(bills: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per billing cycle: the kept (smallest) bill id, the ids merged into
     it, and what all payments for any of them leave open."""

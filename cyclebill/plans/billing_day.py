@@ -107,14 +107,13 @@ def store_bills_for(spark: SparkSession, cards: DataFrame, txns: DataFrame, stor
     decisions = ST.decide_bills(cands, store.closing(first, last), store.max_id())
     dec_path = f"{root}/bill_decisions"
     dec_df = decisions.withColumn(dated.DATE_COLUMN, F.col("bill_date"))
-    dec_df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(dated.DATE_COLUMN).parquet(dec_path)
+    days = B.date_range(first, last)
+    dated.write_dates(dec_df, dec_path, days)
     stored = (spark.read.schema(DECISIONS).parquet(dec_path)
               .filter(F.col(dated.DATE_COLUMN).between(F.lit(first), F.lit(last))))
     store.append(ST.new_bill_rows(stored))
     rejects = stored.filter(F.col("outcome") == "rejected").drop("bill_id", "outcome")
-    rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(dated.DATE_COLUMN).parquet(f"{root}/bill_rejects")
+    dated.write_dates(rejects, f"{root}/bill_rejects", days)
     return stored.drop(dated.DATE_COLUMN)
 
 

@@ -71,6 +71,19 @@ def interest(spark: SparkSession, data_dir: str, as_of: str = AS_OF, *,
     return paid.select("bill_id", days.alias("days_past_due"), value.alias("interest"))
 
 
+def accrue_daily_interest(spark: SparkSession, data_dir: str, as_of: str = AS_OF, *, annual_rate: str,
+                          out_root: str | None = None) -> DataFrame:
+    """Interest for every day a bill was past due, on the balance open that day.
+
+    The charges ledger at ``<out_root>/charges`` receives what it does not hold
+    yet, so a rerun or a later date charges no day twice."""
+    t = BillingTables(spark, data_dir)
+    charged = S.daily_interest(t.bills, t.payments, _d(as_of), Decimal(annual_rate))
+    _append_charges(spark, charged.withColumn("late_fee", F.lit(0).cast(S.PAID)), _d(as_of),
+                    f"{out_root or fresh_dir(spark, 'accrue_daily_interest')}/charges")
+    return charged
+
+
 def _serviced(t: BillingTables, as_of: dt.date, annual_rate: Decimal) -> DataFrame:
     s = S.service_bills(t.bills, t.cards, t.payments, t.late_fee_config, as_of, annual_rate)
     return s.select("bill_id", fit_money(F.col("paid_amount")).alias("paid_amount"), F.col("_remaining").alias("remaining_amount"),

@@ -38,6 +38,26 @@ def process_payments(spark: SparkSession, data_dir: str, run_date: str = AS_OF,
     return settlements.select("payment_id", "bill_id", "outcome", "applied_amount", "surplus_amount")
 
 
+def allocate_surplus_payments(spark: SparkSession, data_dir: str, run_date: str = AS_OF,
+                              out_root: str | None = None) -> DataFrame:
+    """Settle each card's open bills, oldest first, with what was overpaid on others.
+
+    Writes the bills with what is then open to ``<out_root>/bills`` and the
+    credit left per card to ``<out_root>/credits``.  Both follow from all
+    payments, so a rerun uses no surplus twice.
+    """
+    root, day = out_root or fresh_dir(spark, "allocate_surplus_payments"), dt.date.fromisoformat(run_date)
+    t = BillingTables(spark, data_dir)
+    settlements = _stored(T.settle_payments(t.payments, t.bills), f"{root}/settlements", day)
+    bills = T.settled_bills(t.bills, settlements)
+    parts = _stored(T.allocate_surplus(settlements, bills), f"{root}/parts", day)
+    used = parts.filter("bill_id is not null").select("bill_id", F.col("amount").alias("applied_amount"))
+    dated.write_dated(T.settled_bills(t.bills, settlements.select("bill_id", "applied_amount").unionByName(used)), f"{root}/bills", day)
+    credits = parts.filter("bill_id is null").groupBy("card_id").agg(F.sum("amount").alias("credit_amount"))
+    dated.write_dated(credits, f"{root}/credits", day)
+    return T.surplus_payments(parts)
+
+
 def merge_repeated_bills(spark: SparkSession, data_dir: str, run_date: str = AS_OF,
                          out_root: str | None = None) -> DataFrame:
     """Merge bills stored twice for one cycle.

@@ -1,7 +1,7 @@
 """Dated Parquet folders: one partition per run date, rewritten per date.
 
-Writing uses dynamic partition overwrite, so rewriting one date replaces only
-that date's files and leaves every other date in the folder untouched.
+Rewriting a date replaces only that date's files, also when it has no rows any
+more, and leaves every other date in the folder untouched.
 Reading a date filters on the partition column, which Spark turns into
 partition pruning (only that date's folder is listed and scanned).
 """
@@ -17,11 +17,26 @@ from pyspark.sql.types import DateType, StructField, StructType
 DATE_COLUMN = "run_date"
 
 
+def _date_folder(path: str, date_col: str, day: dt.date) -> str:
+    return f"{path.rstrip('/')}/{date_col}={day.isoformat()}"
+
+
 def write_dated(df: DataFrame, path: str, run_date: dt.date, date_col: str = DATE_COLUMN) -> None:
     """Replace the ``run_date`` partition of the folder at ``path`` with ``df``."""
-    (df.withColumn(date_col, F.lit(run_date).cast(DateType()))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+    df.write.mode("overwrite").parquet(_date_folder(path, date_col, run_date))
+
+
+def write_dates(df: DataFrame, path: str, days: list[dt.date], date_col: str = DATE_COLUMN) -> None:
+    """Replace the partitions of all ``days``; ``df`` holds their rows with ``date_col``.
+
+    Spark replaces only partitions that receive rows, so those that exist are emptied first.
+    """
+    spark = df.sparkSession
+    nothing = spark.createDataFrame([], StructType([f for f in df.schema.fields if f.name != date_col]))
+    for day in days:
+        if exists(spark, _date_folder(path, date_col, day)):
+            write_dated(nothing, path, day, date_col)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(date_col).parquet(path)
 
 
 def read_dated(spark: SparkSession, path: str, schema: StructType,
