@@ -6,7 +6,6 @@ import hashlib
 import json
 import os
 from array import array
-from contextlib import contextmanager
 from functools import cache
 
 import numpy as np
@@ -22,10 +21,11 @@ from cyclebill.llm.storage import stored
 
 #: Windows that a worker remembers before it starts anew; an entry takes a quarter of a kilobyte.
 WINDOWS = 400_000
-#: Texts aligned at a time.
-ROWS = 500
+#: Texts aligned at a time, and texts whose links are counted at a time.
+ROWS, LINKED_ROWS = 500, 2500
 
 ALIGNED_SCHEMA = "doc_id long, a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+SUMMARY_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, a_linked binary, b_linked binary"
 
 
 class TokenBytes:
@@ -119,33 +119,22 @@ def tokenizer_pair(byte_vocabulary: str, piece_model: str) -> TokenizerPair:
     return TokenizerPair(byte_vocabulary, piece_model)
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0] + [len(x) for x in arrays]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *arrays])))
-
-
-def _arrays(column: pa.ListArray) -> list[np.ndarray]:
-    ends, values = column.offsets.to_numpy(), column.values.to_numpy()
-    return [values[i:j] for i, j in zip(ends, ends[1:])]
+def _parts(batches, rows: int):
+    """The batches in parts of at most ``rows`` rows, which bounds what a worker holds."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
-def _few_rows(batches):
-    """The batches in parts of a few texts, which bounds what a worker holds."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, ROWS):
-            yield batch.slice(start, ROWS)
+def _aligned(batches, pair: TokenizerPair):
+    """Of a few texts at a time: their ids, the token ids of both sides, and the tokens of both sides per group."""
+    for rows in _parts(batches, ROWS):
+        ids = [pair.encode(text.as_py()) for text in rows.column(1)]
+        yield rows.column(0), ids, [tuple(np.diff(ends, prepend=np.int32(0)) for ends in pair.align(a, b)) for a, b in ids]
 
 
-@contextmanager
-def _few_rows_sent(spark: SparkSession):
-    """Within this, Spark sends workers a few rows at a time: a row of token ids is many times longer than usual."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, ROWS)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(x) for x in arrays]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *arrays])))
 
 
 def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
@@ -153,42 +142,40 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str) -
 
     Returns doc_id, a_ids and b_ids (of the text after one blank, special
     strings being plain text), a_sizes and b_sizes: the tokens on either side in
-    each group, the smallest stretches that both sides spell with whole tokens.  Null and empty texts, and texts that one vocabulary does not
-    spell exactly, have no tokens.  Both files must be on every worker.
+    each group, the smallest stretches that both sides spell with whole tokens.
+    Null and empty texts, and texts that one vocabulary does not spell exactly,
+    have no tokens.  Both files must be on every worker.
     """
     def rows(batches):
-        pair = tokenizer_pair(byte_vocabulary, piece_model)
-        for batch in _few_rows(batches):
-            ids = [pair.encode(text.as_py()) for text in batch.column(1)]
-            sizes = [[np.diff(ends, prepend=np.int32(0)) for ends in pair.align(a, b)] for a, b in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(_lists([x[k] for x in found]) for found in (ids, sizes) for k in (0, 1))],
-                [c.split()[0] for c in ALIGNED_SCHEMA.split(", ")])
+        for doc_ids, ids, sizes in _aligned(batches, tokenizer_pair(byte_vocabulary, piece_model)):
+            yield pa.RecordBatch.from_arrays([doc_ids, *(_lists([x[k] for x in found]) for found in (ids, sizes) for k in (0, 1))],
+                                             [c.split()[0] for c in ALIGNED_SCHEMA.split(", ")])
 
     return documents.select("doc_id", "text").mapInArrow(rows, ALIGNED_SCHEMA)
 
 
-def _linked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """Ids of the tokens that end together, as one code per link and as b ids, and the links of each row."""
-    a, b, a_sizes, b_sizes = (_arrays(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))
-    left, right = ([ids[np.cumsum(n) - 1] for ids, n in zip(side, sizes)] for side, sizes in ((a, a_sizes), (b, b_sizes)))
-    left, right = (np.concatenate([np.empty(0, np.int64), *side]).astype(np.int64) for side in (left, right))
-    return left << 32 | right, right, [len(n) for n in a_sizes]
+def _linked(batch: pa.RecordBatch) -> np.ndarray:
+    """The links of a batch in order, each as the a id followed by 32 bits of the b id."""
+    n = sum(batch.column("n_groups").to_pylist())
+    a, b = (b"".join(batch.column(c).to_pylist()) for c in ("a_linked", "b_linked"))
+    a, b = (np.frombuffer(ids, f"<u{len(ids) // n if n else 4}").astype(np.int64) for ids in (a, b))
+    return a << 32 | b
 
 
-def count_links(aligned: DataFrame) -> DataFrame:
-    """a_id, b_id and n: how often the two tokens end together in all of ``aligned``.
+def count_links(summaries: DataFrame) -> DataFrame:
+    """a_id, b_id and n: how often the two tokens end together in all texts.
 
     Of two tokens that end together one spells the end of the other, so there
     are at most as many pairs as the tokens of both vocabularies have bytes.
     """
     def pairs(batches):
-        for batch in _few_rows(batches):
-            codes, n = np.unique(_linked(batch)[0], return_counts=True)
+        for batch in _parts(batches, LINKED_ROWS):
+            codes, n = np.unique(_linked(batch), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array((codes >> 32).astype(np.int32)), pa.array((codes & 0xFFFFFFFF).astype(np.int32)),
                                               pa.array(n.astype(np.int64))], ["a_id", "b_id", "n"])
 
-    return aligned.mapInArrow(pairs, "a_id int, b_id int, n long").groupBy("a_id", "b_id").agg(F.sum("n").alias("n"))
+    return (summaries.select("n_groups", "a_linked", "b_linked").mapInArrow(pairs, "a_id int, b_id int, n long")
+            .groupBy("a_id", "b_id").agg(F.sum("n").alias("n")))
 
 
 @cache
@@ -212,39 +199,51 @@ def _group_text(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.n
     return "".join(map(_written_ids(size).__getitem__, codes.tolist()))[:-1]
 
 
-def alignment_digests(aligned: DataFrame) -> DataFrame:
-    """Counts and a digest of every row of ``aligned``: doc_id, n_a, n_b (tokens),
-    n_groups, n_links (tokens that end together), n_best (links as frequent in
-    the whole corpus as any other of their b token), count_sum (of the links'
-    frequencies) and groups_sha256 (of the groups written as text; empty without tokens)."""
-    with _few_rows_sent(aligned.sparkSession):
-        counts = count_links(aligned).toPandas()
+def alignment_summaries(documents: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
+    """Per text, from its alignment: doc_id, n_a, n_b (tokens), n_groups, groups_sha256 (of the groups
+    written as text; empty without tokens), and the ids of the tokens that end together (a_linked,
+    b_linked), in two bytes each where the vocabulary allows it."""
+    def rows(batches):
+        pair = tokenizer_pair(byte_vocabulary, piece_model)
+        kinds = ["<u2" if len(side.spelled) <= 1 << 16 else "<u4" for side in (pair.a, pair.b)]
+        for doc_ids, ids, sizes in _aligned(batches, pair):
+            linked = [[tokens[np.cumsum(n) - 1].astype(kind).tobytes() for tokens, n, kind in zip(*both, kinds)] for both in zip(ids, sizes)]
+            texts = [hashlib.sha256(_group_text(*i, *n).encode()).hexdigest() if len(i[0]) else "" for i, n in zip(ids, sizes)]
+            counts = [[len(i[0]) for i in ids], [len(i[1]) for i in ids], [len(n[0]) for n in sizes]]
+            yield pa.RecordBatch.from_arrays(
+                [doc_ids, *(pa.array(c, pa.int64()) for c in counts), pa.array(texts, pa.string()),
+                 *(pa.array([x[k] for x in linked], pa.binary()) for k in (0, 1))], [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")])
+
+    return documents.select("doc_id", "text").mapInArrow(rows, SUMMARY_SCHEMA)
+
+
+def alignment_digests(documents: DataFrame, byte_vocabulary: str, piece_model: str) -> DataFrame:
+    """How the tokens of each text align: doc_id, n_a, n_b, n_groups, n_links (tokens that end together),
+    n_best (links as frequent in the whole corpus as any other of their b token), count_sum (of the
+    links' frequencies) and groups_sha256.  See ``align_tokens`` for texts without tokens."""
+    summaries = stored(alignment_summaries(documents, byte_vocabulary, piece_model), "alignments")
+    counts = count_links(summaries).toPandas()
     codes = counts.a_id.to_numpy(np.int64) << 32 | counts.b_id.to_numpy(np.int64)
     order = np.argsort(codes)
     best = counts.n.eq(counts.groupby("b_id").n.transform("max")).to_numpy(bool)
-    shared = aligned.sparkSession.sparkContext.broadcast((codes[order], counts.n.to_numpy(np.int64)[order], best[order]))
-    columns = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    shared = documents.sparkSession.sparkContext.broadcast((codes[order], counts.n.to_numpy(np.int64)[order], best[order]))
+    columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
 
     def digests(batches):
         codes, n, best = shared.value
-        for batch in _few_rows(batches):
-            links, _, sizes = _linked(batch)
-            at = np.searchsorted(codes, links)
-            ends = np.cumsum([0] + sizes)
-            bests, sums = (np.append(0, np.cumsum(x[at])) if len(at) else np.zeros(1, np.int64) for x in (best.astype(np.int64), n))
-            rows = list(zip(*(_arrays(batch.column(c)) for c in ("a_ids", "b_ids", "a_sizes", "b_sizes"))))
-            found = [[len(r[0]) for r in rows], [len(r[1]) for r in rows], sizes, sizes, np.diff(bests[ends]), np.diff(sums[ends])]
-            texts = [hashlib.sha256(_group_text(*r).encode()).hexdigest() if len(r[0]) else "" for r in rows]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(c, pa.int64()) for c in found), pa.array(texts, pa.string())],
-                                             ["doc_id", *columns, "groups_sha256"])
+        for batch in _parts(batches, LINKED_ROWS):
+            at = np.searchsorted(codes, _linked(batch))
+            ends = np.cumsum([0] + batch.column("n_groups").to_pylist())
+            found = [np.diff(np.append(0, np.cumsum(values[at]))[ends]) if len(at) else np.zeros(batch.num_rows, np.int64)
+                     for values in (best.astype(np.int64), n)]
+            kept = [batch.column(c) for c in ("doc_id", "n_a", "n_b", "n_groups", "n_groups")]
+            yield pa.RecordBatch.from_arrays([*kept, *(pa.array(x, pa.int64()) for x in found), batch.column("groups_sha256")], columns)
 
-    with _few_rows_sent(aligned.sparkSession):
-        return stored(aligned.mapInArrow(digests, f"doc_id long, {', '.join(f'{c} long' for c in columns)}, groups_sha256 string"), "digests")
+    return summaries.mapInArrow(digests, ", ".join(f"{c} long" for c in columns[:-1]) + ", groups_sha256 string")
 
 
 def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of the alignment of every document of the corpus."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    documents = spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
-    return alignment_digests(stored(align_tokens(documents, os.path.join(folder, "byte_bpe_50k.json"),
-                                                 os.path.join(folder, "piece_bpe_32k.model")), "alignments"))
+    return alignment_digests(spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet"),
+                             os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))

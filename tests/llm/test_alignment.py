@@ -64,8 +64,10 @@ def test_alignment_matches_plain_version(spark):
     words = ["Über", "naïve", "don't", "x_1", "12,345", "<|endoftext|>", "</s>", "tokenizer", "中文", "👍🏽", "é", "\n", "\n\n", "", "", "\t"]
     texts = [None, "", " ", "  a", "a ", "\n", "▁ is no blank", "a" * 400] + [" ".join(r.choice(words) for _ in range(r.randint(1, 60))) for _ in range(60)]
     documents = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string").repartition(4)
-    aligned = alignment.align_tokens(documents, *paths())
-    got = {row.doc_id: tuple(row)[1:] for row in alignment.alignment_digests(aligned).collect()}
+    got = {row.doc_id: tuple(row)[1:] for row in alignment.alignment_digests(documents, *paths()).collect()}
     assert [got[k] for k in range(len(texts))] == brute(texts)
-    assert alignment.alignment_digests(aligned.limit(0)).count() == 0
-    assert alignment.alignment_digests(alignment.align_tokens(documents.limit(1), *paths())).count() == 1
+    for row in alignment.align_tokens(documents, *paths()).collect():
+        assert (len(row.a_ids), len(row.b_ids), len(row.a_sizes)) == got[row.doc_id][:3]
+        assert (sum(row.a_sizes), sum(row.b_sizes), len(row.b_sizes)) == got[row.doc_id][:3]
+    for few in (documents.limit(0), documents.filter("text is null")):
+        assert alignment.alignment_digests(few, *paths()).count() == few.count()
