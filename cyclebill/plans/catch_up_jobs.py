@@ -51,16 +51,10 @@ def run_billing_days(spark: SparkSession, tables: BillingTables, store: BillStor
     if not days:
         return
 
-    def append_decided(day: dt.date) -> None:
-        decided = ST.new_bill_rows(spark.read.schema(DECISIONS).parquet(decisions).filter(F.col(dated.DATE_COLUMN) == F.lit(day)))
-        appended = store.appended()
-        if appended is not None:
-            stored = appended.filter(F.col("bill_date") == F.lit(day)).select("bill_id")
-            decided = decided.join(stored, "bill_id", "left_anti")
-        store.append(decided)
-
     if dated.exists(spark, decisions):
-        append_decided(days[0])
+        decided = spark.read.schema(DECISIONS).parquet(decisions).filter(F.col(dated.DATE_COLUMN) == F.lit(days[0]))
+        stored = store.closing(days[0], days[0]).select("bill_id")
+        store.append(ST.new_bill_rows(decided).join(stored, "bill_id", "left_anti"))
     candidates = B.generate_bills(tables.cards, tables.card_txns, days[0], days[-1])
     decided = ST.decide_bills(candidates, store.closing(days[0], days[-1]), store.max_id())
     dated.write_dates(decided.withColumn(dated.DATE_COLUMN, F.col("bill_date")), decisions, days)
@@ -68,7 +62,7 @@ def run_billing_days(spark: SparkSession, tables: BillingTables, store: BillStor
     with_bills = {r[0] for r in new.select(dated.DATE_COLUMN).distinct().collect()}
     for day in days:
         if day in with_bills:
-            append_decided(day)
+            store.append(ST.new_bill_rows(new.filter(F.col(dated.DATE_COLUMN) == F.lit(day))))
         snapshot.mark_complete(spark, progress, day)
 
 
