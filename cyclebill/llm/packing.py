@@ -8,7 +8,7 @@ from collections import defaultdict
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +21,8 @@ WINDOW_TOKENS = 4_000_000
 
 PACKED_SCHEMA = ("token_ids binary, n_tokens int, segment_ends array<int>, position_resets array<int>, "
                  "doc_ids array<long>, parts array<int>")
+PACKED_TYPES = pa.schema([("token_ids", pa.binary()), ("n_tokens", pa.int32()), ("segment_ends", pa.list_(pa.int32())),
+                          ("position_resets", pa.list_(pa.int32())), ("doc_ids", pa.list_(pa.int64())), ("parts", pa.list_(pa.int32()))])
 
 
 class TokenIds:
@@ -108,23 +110,23 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 2048, pa
     n_tokens (without padding), segment_ends (cumulative lengths, from 0),
     position_resets (where positions start again at 0), and doc_ids and parts
     (of each segment).  A text's parts in order are its tokens; null and empty
-    texts have none.  Packing takes place within each input partition, so
+    texts have none.  A text without an id is packed too; its doc_id stays null.  Packing takes place within each input partition, so
     nothing is shuffled.
     """
-    def rows(segments: list[tuple[int, int, bytes]]) -> pd.DataFrame:
+    def rows(segments: list[tuple[int | None, int, bytes]]) -> pa.RecordBatch:
         out = []
         for row in pack([len(ids) // 4 for _, _, ids in segments], length):
             chosen = [segments[k] for k in row]
             ends = np.cumsum([0] + [len(ids) // 4 for _, _, ids in chosen]).tolist()
             ids = b"".join(ids for _, _, ids in chosen) + np.full(length - ends[-1], padding, "<i4").tobytes()
             out.append((ids, ends[-1], ends, ends[:-1], [d for d, _, _ in chosen], [p for _, p, _ in chosen]))
-        return pd.DataFrame(out, columns=[c.split()[0] for c in PACKED_SCHEMA.split(", ")])
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), PACKED_TYPES.types)], schema=PACKED_TYPES)
 
     def packed(batches):
         encoder = token_ids(vocabulary)
         segments, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.doc_id, batch.text):
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 ids = encoder.encode(text) if text else b""
                 segments.extend((doc_id, k, ids[at:at + 4 * length]) for k, at in enumerate(range(0, len(ids), 4 * length)))
                 held += len(ids) // 4
@@ -134,7 +136,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, length: int = 2048, pa
         if segments:
             yield rows(segments)
 
-    return documents.select("doc_id", "text").mapInPandas(packed, PACKED_SCHEMA)
+    return documents.select("doc_id", "text").mapInArrow(packed, PACKED_SCHEMA)
 
 
 def packed_corpus(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,25 +15,48 @@ from cyclebill.llm.storage import stored
 #: Forms of address before a name, by grammatical gender.
 ADDRESSES = {"m": ["Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Don", "господин"],
              "f": ["Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mademoiselle", "Señora", "Doña", "госпожа"]}
-ADDRESSED = r"(?:" + "|".join(ADDRESSES["m"] + ADDRESSES["f"]) + r")\.? "
+#: Titles that say nothing about gender.
+TITLES = ["Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor"]
+ADDRESSED = r"(?:" + "|".join(ADDRESSES["m"] + ADDRESSES["f"] + TITLES) + r")\.? "
+#: Frequent given names; with a family name they are a name without a form of address.
+GIVEN = {"m": ["Alexander", "Andrew", "Antonio", "Carlos", "Daniel", "David", "Edward", "François", "Hans", "Henry", "James", "Jean", "John",
+               "Jorge", "Jürgen", "Klaus", "Luis", "Matthew", "Michael", "Miguel", "Nicolas", "Pablo", "Paul", "Pedro", "Peter", "Philippe",
+               "Pierre", "Richard", "Robert", "Stefan", "Thomas", "William", "Wolfgang"],
+         "f": ["Alice", "Anna", "Anne", "Barbara", "Carmen", "Catherine", "Claudia", "Elena", "Elizabeth", "Emma", "Hannah", "Isabelle", "Jane",
+               "Jennifer", "Julia", "Karen", "Laura", "Linda", "Lucía", "Margaret", "María", "Mary", "Monika", "Nathalie", "Nicole", "Patricia",
+               "Petra", "Sabine", "Sarah", "Sophie", "Susan", "Ursula"]}
 #: What introduces a secret; it stays in the text.
-SECRET_NAMED = r"(?=[aApPsStT])(?i:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?"
+SECRET_NAMED = (r"(?=[aApPsStT])(?i:(?:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?|(?:password|passwd) is (?=\S*\d))[\"']?")
+#: Beginnings of access keys and bearer tokens, which stay, and what follows them.
+KEY_BEGINS = r"(?:A[KS]IA(?=[A-Z0-9]{16}(?![A-Za-z0-9]))|gh[opsu]_(?=\w{30})|sk-(?=[\w-]{20})|xox[abps]-(?=[\w-]{20})|[Bb]earer (?=[\w.~+/-]{0,99}\d)(?=[\w.~+/-]{16}))"
+KEY_VALUE = r"[\w.~+/-]*[\w~+/-]=*"
 #: A secret runs to its closing quote, or else to the next blank, without the punctuation before it.
 SECRET_VALUE = (r"""(?:(?<=")[^"\r\n]{8,}+(?=")|(?<=')[^'\r\n]{8,}+(?=')"""
                 r"""|(?!["'])(?!(?<=")[^"\r\n]*+"|(?<=')[^'\r\n]*+')\S{7,}[^\s"'.,;:!?)\]}>])""")
 NETWORK_ADDRESS = r"(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
+#: Eight groups of hexadecimal digits, or fewer around a double colon.
+LONG_ADDRESS = (r"(?=[0-9A-Fa-f:]{0,39}\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
+                r"|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\p{L}\p{N}:])")
+#: International bank account numbers: country, check digits and groups of four, 15 letters and digits or more.
+ACCOUNT = r"(?=[A-Z]{2}\d\d(?: ?[A-Z0-9]){11})[A-Z]{2}\d\d(?=(?:[ A-Z]{0,6}\d){8})(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])"
+#: Numbers of books, versions and orders identify nobody.
+THING = r"(?=[iIoOvV])(?i:isbn(?:-1[03])?|version|order(?: number| no\.?)?)(?:: ?| #?)\d(?:[ .-]?\d)*+"
 #: Between the digit groups of a number: blanks, also unbreakable ones, dots and hyphens.
 BLANK, GAP = r"[ \u00a0\u202f]", r"[ \u00a0\u202f.-]"
 #: A group of nine or more digits is a number of its own; shorter ones are joined to a run.
 GROUP = r"\d{1,8}+(?![\p{L}\d@])"
 #: What counts as an entity; the first pattern that matches at a place wins.  Of the numbers, only those that identify someone do.
 PATTERNS = {
+    "thing": THING,
     "address": r"(?=\d)" + NETWORK_ADDRESS,
-    "secret": SECRET_NAMED + SECRET_VALUE + r"|(?=[a-f]*+\d)[0-9a-f]{32,}+(?![\p{L}\p{N}])",
+    "long address": LONG_ADDRESS,
+    "account": ACCOUNT,
+    "secret": SECRET_NAMED + SECRET_VALUE + "|" + KEY_BEGINS + KEY_VALUE + r"|(?=[a-f]*+\d)[0-9a-f]{32,}+(?![\p{L}\p{N}])",
     "number": r"(?=[+(\d])(?=[+(]{0,2}\d(?:[ \u00a0\u202f./()-]{0,3}\d){6})(?![\p{L}\p{N}._%+-]{1,64}+@)"
               rf"(?:\(?\+\d{{1,3}}\)?{GAP}?)?(?:\(\d{{1,5}}\){GAP}?|0\d{{1,5}} ?/ ?)?"
               rf"(?:(?:\d{{1,8}}+\.)?\d{{9,}}+(?![\p{{L}}@])|{GROUP}(?:{GAP}(?!{NETWORK_ADDRESS}){GROUP})*+)",
-    "name": ADDRESSED + r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40}){0,2}",
+    "name": r"(?=\p{Lu}|[гд])(?:" + ADDRESSED + r"\p{Lu}[\p{L}'-]{1,40}(?: \p{Lu}[\p{L}'-]{1,40}){0,2}"
+            r"|(?:" + "|".join(GIVEN["m"] + GIVEN["f"]) + r")(?: \p{Lu}[\p{L}'-]{1,40}){1,2})",
     "email": r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
 }
 DAY, MONTH, YEAR = r"(?:0?[1-9]|[12]\d|3[01])", r"(?:0?[1-9]|1[0-2])", r"(?:1\d|20)\d\d"
@@ -42,7 +67,7 @@ DECIMAL = r"(?:0|[1-9]\d*)\.\d+"
 #: Telephone, card and identity numbers: nine digits or more, or seven after a
 #: plus sign, bracket or leading zero or as 555-0199.  Three blocks of three
 #: from 6 on are a telephone number, not an amount.
-IDENTIFYING = (rf"^(?:[6-9]\d\d(?:{BLANK}\d{{3}}){{2}}$|(?!{COUNTED}(?:{GAP}{COUNTED})*+$|{DECIMAL}(?:{BLANK}{DECIMAL})*+$)"
+IDENTIFYING = (rf"^(?!97[89](?:[ -]?\d){{10}}$)(?:[6-9]\d\d(?:{BLANK}\d{{3}}){{2}}$|(?!{COUNTED}(?:{GAP}{COUNTED})*+$|{DECIMAL}(?:{BLANK}{DECIMAL})*+$)"
                r"(?:(?:\D*\d){9}|(?=(?:\D*\d){7})(?:[+(]|0\d+\D|\d{3}-\d{4}$)))")
 #: Entities start where no letter or digit stands before them.
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(PATTERNS.values()) + ")"
@@ -58,26 +83,36 @@ def entities(text: Column) -> Column:
 
 
 def is_secret(entity: Column) -> Column:
-    return entity.rlike(f"^(?:{SECRET_NAMED}|[0-9a-f]{{32,}}$)")
+    return entity.rlike(f"^(?:{SECRET_NAMED}|{KEY_BEGINS}|[0-9a-f]{{32,}}$)")
 
 
 def is_address(entity: Column) -> Column:
     return entity.rlike(f"^{PATTERNS['address']}$")
 
 
+def is_long_address(entity: Column) -> Column:
+    return entity.rlike(f"^{LONG_ADDRESS}$")
+
+
+def is_account(entity: Column) -> Column:
+    return entity.rlike(f"^{ACCOUNT}$")
+
+
 def is_number(entity: Column) -> Column:
     return entity.rlike(r"^[+\d() \u00a0\u202f./-]+$") & ~is_address(entity) & ~is_secret(entity)
 
 
 def is_private(entity: Column) -> Column:
     """False for a date, a year, an amount or another number that identifies nobody."""
-    return ~is_number(entity) | entity.rlike(IDENTIFYING)
+    return ~entity.rlike(f"^{THING}$") & (~is_number(entity) | entity.rlike(IDENTIFYING))
 
 
 def canonical(entity: Column) -> Column:
     """The form shared by all spellings of an entity: case and separators do not matter, except in secrets."""
-    return (F.when(is_secret(entity), F.concat(F.lit("secret="), F.regexp_replace(entity, f"^{SECRET_NAMED}", "")))
+    return (F.when(is_secret(entity), F.concat(F.lit("secret="), F.regexp_replace(entity, f"^(?:{SECRET_NAMED}|{KEY_BEGINS})", "")))
             .when(entity.contains("@"), F.lower(entity))
+            .when(is_long_address(entity), F.lower(entity))
+            .when(is_account(entity), F.replace(entity, F.lit(" "), F.lit("")))
             .when(is_address(entity), F.array_join(F.transform(F.split(entity, r"\."), lambda part: part.cast("int").cast("string")), "."))
             .when(is_number(entity), F.regexp_replace(entity, r"[^+\d]", ""))
             .otherwise(F.initcap(F.replace(entity, F.lit("."), F.lit("")))))
@@ -126,7 +161,8 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     Numbers keep their first digit; network addresses stay valid; mail
     addresses keep their last domain label; names keep the form of address, get
     a given name of the same gender, and share the family name with other
-    mentions of it.  Numbers and network addresses are mapped one to one; all
+    mentions of it; bank accounts keep their letters.  Numbers, accounts and
+    network addresses are mapped one to one; all
     others get longer with each attempt, so that free ones never run out.
     """
     def digest(of: Column) -> Column:
@@ -161,10 +197,16 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
         made = permuted(F.array_join(parts, ""), key, F.lit("address"), 16)
         return F.array_join(F.transform(F.regexp_extract_all(made, F.lit(".."), F.lit(0)), lambda part: F.conv(part, 16, 10)), ".")
 
+    def remapped(digit: str, base: int) -> Column:
+        """The entity with other digits; what stands between them stays."""
+        made = permuted(F.upper(F.regexp_replace(of, f"[^{digit}]", "")), key, F.regexp_replace(of, f"[{digit}]", "#"), base)
+        gaps = F.split(entity, f"[{digit}]", -1)
+        return with_value(made, lambda made: F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.substring(made, i + 1, F.lit(1)))), ""))
+
     def name() -> Column:
         form = F.regexp_extract(entity, f"^{ADDRESSED}", 0)
         words = F.split(F.substring(entity, F.length(form) + 1, F.length(entity)), " ")
-        feminine = F.regexp_replace(form, r"[. ]", "").isin(*ADDRESSES["f"])
+        feminine = F.regexp_replace(form, r"[. ]", "").isin(*ADDRESSES["f"]) | words[0].isin(*GIVEN["f"])
 
         def one(word: Column, i: Column) -> Column:
             def spelled(letters: str) -> Column:
@@ -181,11 +223,13 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
 
     of = canonical(entity)
     last_label = F.regexp_extract(entity, r"\.\p{L}+$", 0)
-    named = F.regexp_extract(entity, f"^{SECRET_NAMED}", 0)
+    named = F.regexp_extract(entity, f"^(?:{SECRET_NAMED}|{KEY_BEGINS})", 0)
     return (F.when(is_secret(entity), F.concat(named, redrawn(F.substring(entity, F.length(named) + 1, F.length(entity)), of, hexadecimal=True)))
             .when(entity.contains("@"), F.concat(
                 redrawn(F.substring(entity, F.lit(1), F.length(entity) - F.length(last_label)), of), last_label))
             .when(is_address(entity), address())
+            .when(is_long_address(entity), F.lower(remapped("0-9A-Fa-f", 16)))
+            .when(is_account(entity), remapped("0-9", 10))
             .when(is_number(entity), with_value(of, number))
             .otherwise(name()))
 
@@ -195,9 +239,9 @@ def settle_collisions(found: DataFrame, key: str) -> DataFrame:
 
     A surrogate is taken if another entity has it already or if it occurs in
     the corpus itself.  Such entities draw again until all surrogates differ.
-    Numbers and network addresses always differ and are not drawn again.
+    Numbers, accounts and network addresses always differ and are not drawn again.
     """
-    found = found.filter(~(is_address(F.col("entity")) | is_number(F.col("entity"))))
+    found = found.filter(~reduce(or_, (kind(F.col("entity")) for kind in (is_address, is_long_address, is_account, is_number))))
     current = found.withColumn("attempt", F.lit(0))
     own = found.withColumnRenamed("entity", "made").withColumn("exists", F.lit(True))
     while True:
@@ -213,11 +257,11 @@ def settle_collisions(found: DataFrame, key: str) -> DataFrame:
 def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` (doc_id, text and any others) with surrogates in ``text`` and the number of them in n_entities.
 
-    Entities are mail addresses, secrets, network addresses, telephone and card
-    numbers, and names after a form of address.  The same entity gets the same
+    Entities are mail addresses, secrets, access keys, network addresses, telephone,
+    card and bank account numbers, and names after a form of address, a title or with a frequent given name.  The same entity gets the same
     surrogate in all documents, different entities get different ones, and
     without ``key`` they cannot be traced back.  All other text stays as it is,
-    also dates, years and amounts grouped by thousands;
+    also dates, years, amounts grouped by thousands, and numbers of books, versions and orders;
     a null text stays null and has no entities.  A column n_entities of ``documents`` is replaced.
     """
     columns = [c for c in documents.columns if c.lower() != "n_entities"]

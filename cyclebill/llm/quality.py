@@ -161,13 +161,16 @@ def filter_quality(documents: DataFrame, labels: DataFrame, sample_rows: int = S
     """Statistics, base_failed and kept per document of ``documents`` (doc_id, text).
 
     The rules are learned from ``labels`` (doc_id, quality: 1 good, 0 bad), on
-    at most ``sample_rows`` labelled documents that pass the base rules.  With
+    about ``sample_rows`` labelled documents at most, chosen by the hash of their id.  With
     no usable label every document that passes the base rules is kept.
     """
     table = stored(with_statistics(documents), "statistics").withColumn("base_failed", base_failed())
-    examples = (table.filter(~F.col("base_failed")).join(labels.filter("quality is not null").select("doc_id", "quality"), "doc_id")
+    labelled = labels.filter("quality is not null").select("doc_id", "quality")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    sample = labelled.filter(place * labelled.count() < sample_rows * 1_000_000)
+    examples = (table.filter(~F.col("base_failed")).join(sample, "doc_id")
                 .select("doc_id", (F.col("quality") == 0).alias("bad"), *(F.expr(e).alias(m) for m, e in MEASURES.items()))
-                .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toPandas())
+                .orderBy(F.xxhash64("doc_id"), "doc_id").toPandas())
     rules = learn_rules(examples)
     return table.withColumn("kept", ~F.col("base_failed") & verdict(rules))
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from cyclebill.llm.components import connected_components
 from cyclebill.llm.storage import stored
 
-#: Vectors the cells are fitted on, cells per vector length, and fitting rounds.
-SAMPLE_ROWS, CELLS, ROUNDS = 20_000, 32, 10
-#: Rows of one side of a block.
-BLOCK_ROWS = 4096
+#: Vectors per cell, most cells per vector length, most vectors the cells are fitted on (about), and fitting rounds.
+CELL_ROWS, MOST_CELLS, SAMPLE_ROWS, ROUNDS = 200, 4096, 32_768, 10
+#: Width of the border in standard deviations of the step between linked vectors.
+BORDER = 3
+#: Rows of one side of a block, and rows compared with all centres at once.
+BLOCK_ROWS, PART_ROWS = 4096, 1024
 
 
 def unit_rows(vectors) -> np.ndarray:
@@ -23,11 +25,11 @@ def unit_rows(vectors) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
-def spherical_kmeans(rows: np.ndarray, cells: int = CELLS) -> np.ndarray:
+def spherical_kmeans(rows: np.ndarray, cells: int) -> np.ndarray:
     """Unit centres of at most ``cells`` groups of directions."""
     centres = rows[np.linspace(0, len(rows) - 1, min(cells, len(rows))).astype(int)]
     for _ in range(ROUNDS):
-        nearest = (rows @ centres.T).argmax(axis=1)
+        nearest = np.concatenate([(rows[k:k + PART_ROWS] @ centres.T).argmax(axis=1) for k in range(0, len(rows), PART_ROWS)])
         sums = np.zeros_like(centres)
         np.add.at(sums, nearest, rows)
         length = np.sqrt((sums * sums).sum(axis=1, keepdims=True))
@@ -39,18 +41,34 @@ def cells_of(rows: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[n
     """The home cell of each row, and all cells in which it is compared.
 
     Rows x and y with cosine t or more are at most d = sqrt(2 - 2t) apart.  If
-    their home cells i and j differ, then (x - y).(ci - cj) <= d |ci - cj|, so
-    one of the two is within d |ci - cj| / 2 of the border between i and j.  A
-    row that near to a border is also sent across it: no link is lost.
+    their home cells i and j differ, the border between i and j lies between
+    them, so one of the two is within half of their step across it.  A row that
+    near to a border is also sent across it.  Of a step of length d in n
+    dimensions, the part across a given border is at most d, and has standard
+    deviation d / sqrt(n) over all directions.  Up to BORDER of these are
+    allowed for: with up to BORDER ** 2 dimensions no link can be lost, with
+    more, only one whose step is nearly square to a border.
     """
     scores = rows @ centres.T
     home = scores.argmax(axis=1)
-    apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
+    apart = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
     gap = scores[np.arange(len(rows)), home][:, None] - scores
-    return home, gap <= np.sqrt(2 - 2 * threshold) * apart / 2 + 1e-9
+    step = np.sqrt(2 - 2 * threshold) * min(1, BORDER / np.sqrt(rows.shape[1]))
+    reach = gap <= step * apart / 2 + 1e-9
+    reach[np.arange(len(rows)), home] = True
+    return home, reach
 
 
-def compare_block(group: pd.DataFrame, threshold: float, centres: dict[int, np.ndarray]) -> pd.DataFrame:
+def reached(cells: pd.Series, homes: np.ndarray) -> np.ndarray:
+    """Whether each list of ``cells`` holds each of the sorted ``homes``."""
+    row, cell = np.repeat(np.arange(len(cells)), cells.map(len)), np.concatenate(cells.to_numpy())
+    at = np.searchsorted(homes, cell).clip(max=len(homes) - 1)
+    out = np.zeros((len(cells), len(homes)), bool)
+    out[row[homes[at] == cell], at[homes[at] == cell]] = True
+    return out
+
+
+def compare_block(group: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links between the visitors and the residents of one block.
 
     Returns partial link counts (id, n, null) and edges (id, 0, other) that
@@ -64,7 +82,8 @@ def compare_block(group: pd.DataFrame, threshold: float, centres: dict[int, np.n
     right_ids, left_ids = residents.vec_id.to_numpy(), visitors.vec_id.to_numpy()
     right_n, left_n = residents.copies.to_numpy(), visitors.copies.to_numpy()
     home = visitors.home.to_numpy()
-    _, reach = cells_of(right, centres[right.shape[1]], threshold)
+    homes, home_at = np.unique(home, return_inverse=True)
+    reach = reached(residents.reach, homes)
     counts = {"left": np.zeros(len(left), np.int64), "right": np.zeros(len(right), np.int64)}
     root = right_ids.copy()
     edges = []
@@ -72,7 +91,7 @@ def compare_block(group: pd.DataFrame, threshold: float, centres: dict[int, np.n
         part = slice(start, start + 512)
         linked = (left[part] @ right.T >= threshold) & (left_ids[part, None] != right_ids[None, :])
         # A pair from two cells may meet in both: only the smaller one counts it then.
-        linked &= ~(reach[:, home[part]].T & (home[part, None] < cell))
+        linked &= ~(reach[:, home_at[part]].T & (home[part, None] < cell))
         counts["left"][part] = linked @ right_n
         counts["right"] += np.where(home[part] != cell, left_n[part], 0) @ linked
         some = np.flatnonzero(linked.any(axis=1))
@@ -98,27 +117,31 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
     Equal vectors are compared once and counted as often as they occur.  The
     cells are fitted on a bounded sample; all vectors are assigned and compared.
+    There is a cell for every CELL_ROWS vectors, up to MOST_CELLS.
     """
     usable = vectors.filter(F.col("label").isNotNull() & (F.size("embedding") > 0)
                             & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)) & ~F.isnan(x))
                             & F.exists("embedding", lambda x: x != 0))
     same = ["label", "embedding"]
     classes = stored(usable.groupBy(*same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "vectors")
-    sample = classes.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).toPandas().embedding
-    lengths = {r[0] for r in classes.select(F.size("embedding")).distinct().collect()}
+    lengths = {r.n: r["count"] for r in classes.groupBy(F.size("embedding").alias("n")).count().collect()}
+    place = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000))
+    sample = (classes.filter(place * sum(lengths.values()) < SAMPLE_ROWS * 1_000_000).select("vec_id", "embedding")
+              .toPandas().sort_values("vec_id").embedding)
     centres = {}
-    for n in lengths:
+    for n, size in lengths.items():
         rows = [v for v in sample if len(v) == n]
-        centres[n] = spherical_kmeans(unit_rows(rows)) if rows else np.eye(1, n)
+        centres[n] = spherical_kmeans(unit_rows(rows), min(-(-size // CELL_ROWS), MOST_CELLS)) if rows else np.eye(1, n)
 
     def place(batches):
         for batch in batches:
-            for n, rows in batch.groupby(batch.embedding.map(len)):
+            for (n, _), rows in batch.groupby([batch.embedding.map(len), np.arange(len(batch)) // PART_ROWS]):
                 home, reach = cells_of(unit_rows(rows.embedding), centres[n], threshold)
                 at, cell = np.nonzero(reach)
-                yield rows.iloc[at].assign(cell=cell, home=home[at])
+                lists = np.split(cell, np.cumsum(reach.sum(axis=1))[:-1])
+                yield rows.iloc[at].assign(cell=cell, home=home[at], reach=[lists[k] for k in at])
 
-    schema = "vec_id long, embedding array<double>, label string, copies long, cell int, home int"
+    schema = "vec_id long, embedding array<double>, label string, copies long, cell int, home int, reach array<int>"
     placed = stored(classes.select("vec_id", F.col("embedding").cast("array<double>"), F.concat_ws(":", F.size("embedding"), "label").alias("label"), "copies")
                     .mapInPandas(place, schema).withColumn("embedding", F.col("embedding").cast(vectors.schema["embedding"].dataType)), "cells")
     blocks = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
@@ -128,7 +151,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                 .unionByName(sides.filter("cell = home").withColumn("visiting", others).withColumn("visited", F.col("own"))
                              .withColumn("resident", F.lit(True))))
     found = stored(compared.groupBy("label", "cell", "visiting", "visited")
-                   .applyInPandas(lambda group: compare_block(group, threshold, centres), "id long, n long, other long"), "links")
+                   .applyInPandas(lambda group: compare_block(group, threshold), "id long, n long, other long"), "links")
     counts = found.groupBy("id").agg(F.sum("n").alias("linked"))
     components = connected_components(found.filter("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b")))
     groups = (classes.select(F.col("vec_id").alias("id"), "copies", *same).join(counts, "id", "left").join(components, "id", "left")
