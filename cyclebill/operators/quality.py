@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from cyclebill.schema import (BILL_STATUSES, CARD_DEFAULTS, CYCLE_KEY, FOREIGN_KEYS,
                               PRIMARY_KEYS, REQUIRED_COLUMNS, TEXT_LIMITS)
+from cyclebill.session import stored
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key"]
 
@@ -146,23 +147,56 @@ def check_rules(df: DataFrame, table: str) -> DataFrame:
     return _rules_to_rows(df, table, rules)
 
 
+def key_text(*cols: Column) -> Column:
+    """Key columns as one text, in which missing values equal each other."""
+    return F.concat_ws("|", *[F.coalesce(c.cast("string"), F.lit("NULL")) for c in cols])
+
+
+def audit_entries(df: DataFrame, name: str, tables: dict[str, DataFrame]) -> tuple[list[Column], list[Column]]:
+    """What the audit looks at in each row of a table: broken row rules, and keys.
+
+    Both are structs (rule, space, value, owns).  A key's ``space`` is the set
+    it must be unique in, or refer to; ``owns`` tells which.
+    """
+    def entry(rule: str, space: str, value: Column, owns: bool | None) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), F.lit(space).alias("space"), value.alias("value"),
+                        F.lit(owns).cast("boolean").alias("owns"))
+
+    broken = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(name, [])]
+    broken += [(n, _violated(cond)) for n, cond in row_rules(name)]
+    keys = []
+    if name in PRIMARY_KEYS:
+        broken.append(("primary_key", F.col(PRIMARY_KEYS[name]).isNull()))
+        keys.append(entry("primary_key", name, key_text(F.col(PRIMARY_KEYS[name])), True))
+    if alternate_key(name):
+        rule, cols = alternate_key(name)
+        keys.append(entry(rule, f"{name} {rule}", key_text(*cols), True))
+    keys += [F.when(F.col(col).isNotNull(), entry(f"fk:{col}", parent, key_text(F.col(col)), False))
+             for child, col, parent, _ in FOREIGN_KEYS if child == name and parent in tables]
+    return [F.when(cond, entry(rule, "row", row_key(df), None)) for rule, cond in broken], keys
+
+
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every violation of every rule over the given billing tables."""
-    parts = []
-    for name, df in tables.items():
-        # Not-null and row rules of a table are evaluated in one scan.
-        rules = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS.get(name, [])]
-        rules += [(n, _violated(cond)) for n, cond in row_rules(name)]
-        if rules:
-            parts.append(_rules_to_rows(df, name, rules))
-        if name in PRIMARY_KEYS:
-            parts.append(check_primary_key(df, name).select(*VIOLATION_COLUMNS))
-    if "customers" in tables and "bills" in tables:
-        parts.append(check_unique(tables["customers"], tables["bills"]))
-    if "bill_transactions" in tables:
-        parts.append(check_bill_line_pairs(tables["bill_transactions"]))
-    parts.append(check_foreign_keys(tables))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    """Every violation of every rule over the given billing tables.
+
+    Each table is read twice.  The first pass counts the owners of all keys,
+    whether a row has the key or refers to it, in one aggregation that starts
+    before the shuffle; keys without exactly one owner are stored.  The second
+    pass finds the rows that have or refer to these, and evaluates row rules.
+    """
+    entries = {name: audit_entries(df, name, tables) for name, df in tables.items()}
+
+    def exploded(name: str, found: list[Column]) -> DataFrame:
+        df = tables[name]
+        return (df.select(row_key(df).alias("row_key"), F.explode(F.array_compact(F.array(*found))).alias("e"))
+                .select(F.lit(name).alias("table_name"), "row_key", "e.*"))
+
+    keys = reduce(DataFrame.unionByName, [exploded(name, found) for name, (_, found) in entries.items() if found])
+    suspect = stored(keys.groupBy("space", "value").agg(F.count_if("owns").alias("owners")).filter("owners <> 1"), "suspect_keys")
+    rows = reduce(DataFrame.unionByName, [exploded(name, broken + found) for name, (broken, found) in entries.items() if broken + found])
+    return (rows.join(suspect, ["space", "value"], "left")
+            .filter("owns is null or (owns and owners > 1) or (not owns and owners = 0)")
+            .select(*VIOLATION_COLUMNS).distinct())
 
 
 def conform_types(df: DataFrame, table: str, limits: dict[str, int] | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DecimalType, LongType, StringType, Stru
 from cyclebill.functions.text import digits, money_text, or_na, statement_file_name
 from cyclebill.operators.billing import counted_transactions
 from cyclebill.operators.ids import number_within_groups
+from cyclebill.session import stored
 
 FIRST_PAGE_LINES = 28
 LATER_PAGE_LINES = 45
@@ -43,14 +44,18 @@ def bill_lines(bills: DataFrame, txns: DataFrame) -> DataFrame:
 
     Transactions are limited to the overall date span of the bills (one
     scalar aggregate over the bills) before deduplication, so the scan skips
-    the rest of the history; the join is on card_id with the period as a
-    range condition, and AQE splits the partition of a dominant card.
+    the rest of the history.  Each bill is spread over the months its period
+    touches and meets only its card's transactions of these months, however
+    many bills the card has; AQE splits the partition of a dominant card.
     """
     b = bills.select("bill_id", "card_id", "billing_start_date", "billing_end_date")
     lo, hi = b.agg(F.min("billing_start_date"), F.max("billing_end_date")).first()
     t = counted_transactions(txns.select("txn_id", "card_id", "txn_date", "txn_type", "amount"),
-                             lo, hi)
-    j = b.join(t, (b.card_id == t.card_id)
+                             lo, hi).withColumn("month", F.trunc("txn_date", "month"))
+    months = F.sequence(F.trunc("billing_start_date", "month"), F.trunc("billing_end_date", "month"),
+                        F.expr("interval 1 month"))
+    b = b.filter("billing_start_date <= billing_end_date").withColumn("month", F.explode(months))
+    j = b.join(t, (b.card_id == t.card_id) & (b.month == t.month)
                & t.txn_date.between(b.billing_start_date, b.billing_end_date))
     return j.select(b.bill_id, t.txn_id, t.txn_type, t.amount)
 
@@ -187,13 +192,18 @@ def page_elements(headers: DataFrame, laid_out_lines: DataFrame) -> DataFrame:
 
 def statement_pages(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per (bill, page) with its ordered elements, the file name and the
-    bill's page count."""
+    bill's page count.
+
+    The lines are stored once: numbering them and counting pages reads them
+    again, not the transactions.
+    """
+    lines = stored(lines, "statement_lines")
     laid = statement_lines(statement_layout(lines))
     elements = page_elements(headers, laid)
     pages = (elements.groupBy("bill_id", "page_no")
              .agg(F.sort_array(F.collect_list(F.struct("seq", "bold", "size", "y", "text")))
                   .alias("elements")))
-    counts = laid.groupBy("bill_id").agg(F.max("line_no").alias("_lines"))
+    counts = lines.groupBy("bill_id").agg(F.count("*").alias("_lines"))
     meta = (headers.select("bill_id", "card_id").join(counts, "bill_id", "left")
             .select("bill_id", statement_file_name(F.col("bill_id"), F.col("card_id"))
                     .alias("file_name"),

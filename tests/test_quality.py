@@ -153,3 +153,13 @@ def test_a_rerun_admits_what_was_quarantined_for_an_unknown_card(spark, tmp_path
     assert run() == {1: True, 2: True, 3: False}
     assert run() == {1: True, 2: True, 3: False}
     assert QJ.admitted_transactions(spark, out).count() == 2 and QJ.quarantined_transactions(spark, out).count() == 1
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_audit_finds_what_the_single_checks_find(spark, folder, request):
+    data = request.getfixturevalue(folder)
+    single = [getattr(QJ, f"check_{n}")(spark, data).select(*Q.VIOLATION_COLUMNS)
+              for n in ("not_null", "primary_key", "unique", "foreign_keys", "rules")]
+    expected = {tuple(r) for df in single for r in df.collect()}
+    got = [tuple(r) for r in QJ.integrity_audit(spark, data).collect()]
+    assert expected and len(got) == len(set(got)) and set(got) == expected

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 
 from cyclebill.operators import outbox as O
+from cyclebill.operators import statements as ST
 from cyclebill.plans import statement_jobs as SJ
 from cyclebill.schema import BILLS, CARD_TXNS, CARDS, CUSTOMERS
 from cyclebill.sources.statement_files import read_statement_files
@@ -105,3 +106,22 @@ def test_statement_pages_match_layout(spark, sf0001):
         texts = [e.text for e in p.elements]
         header = 17 if p.page_no == 1 else 0
         assert len(texts) == header + lines_per_page.get((p.bill_id, p.page_no), 0)
+
+
+def test_lines_of_periods_of_any_length(spark):
+    day = dt.date(2025, 1, 1)
+    days = [day + dt.timedelta(days=k) for k in range(0, 150, 3)]
+    txns = spark.createDataFrame([(k, 1, d, "POS", D("1.00")) for k, d in enumerate(days)],
+                                 "txn_id long, card_id long, txn_date date, txn_type string, amount decimal(10,2)")
+    periods = {1: (1, 1), 2: (20, 50), 3: (31, 58), 4: (5, 140), 5: (60, 59)}
+    bills = spark.createDataFrame([(b, 1, day + dt.timedelta(days=s), day + dt.timedelta(days=e)) for b, (s, e) in periods.items()]
+                                  + [(6, 1, None, None)],
+                                  "bill_id long, card_id long, billing_start_date date, billing_end_date date")
+    got = sorted((r.bill_id, r.txn_id) for r in ST.bill_lines(bills, txns).collect())
+    assert got == [(b, k) for b, (s, e) in periods.items() for k in range(50) if s <= 3 * k <= e]
+
+
+def test_pages_read_the_transactions_once(spark, sf0001):
+    """Numbering lines and counting pages read the stored lines, not the transactions again."""
+    files = SJ.statement_pages(spark, sf0001).inputFiles()
+    assert any("/statement_lines/" in f for f in files) and not any("card_txns" in f for f in files)
