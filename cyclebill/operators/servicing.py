@@ -177,6 +177,13 @@ def service_bills(bills: DataFrame, cards: DataFrame, payments: DataFrame, slabs
         classify(F.col("paid_amount"), overdue).alias("_status"))
 
 
+def charge_amounts(serviced: DataFrame) -> DataFrame:
+    """``late_fee`` and ``interest`` of each bill as rows of charge_type and amount, beside the other columns."""
+    charge = F.explode(F.array(*(F.struct(F.lit(c).alias("charge_type"), F.col(c).cast(MONEY).alias("amount"))
+                                 for c in ("late_fee", "interest"))))
+    return serviced.withColumn("c", charge).select(*serviced.drop("late_fee", "interest").columns, "c.charge_type", "c.amount")
+
+
 def post_charges(serviced: DataFrame, as_of: dt.date, start_after: int | Column = 0,
                  booked: DataFrame | None = None) -> DataFrame:
     """Ledger rows numbered by (bill_id, type) that bring each bill's late fee
@@ -186,12 +193,7 @@ def post_charges(serviced: DataFrame, as_of: dt.date, start_after: int | Column
     what ``booked`` ledger rows hold is posted; it is negative where a late
     recorded payment lowers a charge.
     """
-    rows = serviced.select(
-        "bill_id",
-        F.explode(F.array(
-            F.struct(F.lit("late_fee").alias("charge_type"), F.col("late_fee").alias("amount")),
-            F.struct(F.lit("interest").alias("charge_type"), F.col("interest").alias("amount")))
-        ).alias("c")).select("bill_id", "c.charge_type", F.col("c.amount").cast(MONEY).alias("amount"))
+    rows = charge_amounts(serviced.select("bill_id", "late_fee", "interest"))
     if booked is not None:
         sums = booked.groupBy("bill_id", "charge_type").agg(F.sum("amount").alias("_booked"))
         rows = (rows.join(sums, ["bill_id", "charge_type"], "left")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclebill.session import fresh_dir
 from cyclebill.sources.tables import BillingTables
 from cyclebill.streaming import jobs as SJ
+from cyclebill.streaming import limits
 
 
 def stream_admit_transactions(spark: SparkSession, data_dir: str,
@@ -29,3 +30,9 @@ def stream_payment_updates(spark: SparkSession, data_dir: str,
     """Paid and remaining amounts of the stored bills from streamed payments."""
     root = out_root or fresh_dir(spark, "stream_payment_updates")
     return SJ.stream_payment_updates(spark, data_dir, BillingTables(spark, data_dir).bills, root)
+
+
+def stream_limit_alerts(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The transaction of each billing cycle that took its card over the credit limit."""
+    root = out_root or fresh_dir(spark, "stream_limit_alerts")
+    return limits.stream_limit_alerts(spark, data_dir, BillingTables(spark, data_dir).cards, root)

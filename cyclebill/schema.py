@@ -145,5 +145,7 @@ MANIFEST = _s(("bill_id", LongType()), ("file_name", StringType()), ("pages", In
 OUTBOX = _s(("bill_id", LongType()), ("recipient", StringType()), ("subject", StringType()),
             ("body", StringType()), ("importance", StringType()),
             ("attachment_name", StringType()), ("attachment_base64", StringType()))
+NOTICES = _s(("customer_id", LongType()), ("recipient", StringType()), ("bill_ids", ArrayType(LongType())),
+             ("amount_owed", DecimalType(20, 2)), ("body", StringType()))
 QUARANTINE = _with(CARD_TXNS, CARD_TXNS.fieldNames(), ("reasons", ArrayType(StringType())))
 CANDIDATES = _with(BILLS, BILL_COLUMNS, ("run_date", DateType()))

@@ -2,12 +2,14 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from compare import rows_of_df
 from cyclebill.operators.billing import cycle_transactions, card_totals
-from cyclebill.plans import quality_jobs, servicing_jobs
+from cyclebill.plans import quality_jobs, servicing_jobs, stream_jobs
 from cyclebill.sources.tables import BillingTables
 from cyclebill.streaming import jobs as SJ
+from cyclebill.streaming import limits
 
 
 def split_feed(src: str, table: str, dst: str, parts: int, repeat_rows: int = 50) -> list[str]:
@@ -81,3 +83,27 @@ def test_payment_stream_equals_batch(spark, odd, tmp_path):
     got = SJ.stream_payment_updates(spark, str(feed), t.bills, root, 1)
     want = servicing_jobs.apply_payments(spark, odd, as_of="2100-01-01")
     assert rows_of_df(got) == rows_of_df(want)
+
+
+def test_limit_alerts_do_not_depend_on_arrival(spark, odd, tmp_path):
+    all_dir, feed, names = staged(odd, "card_txns", tmp_path, parts=4)
+    cards, root = BillingTables(spark, odd).cards, str(tmp_path / "out")
+    # The last file arrives first, so later batches bring transactions recorded before those reported.
+    shutil.copy(all_dir / names[-1], feed / names[-1])
+    first = rows_of_df(limits.stream_limit_alerts(spark, str(feed), cards, root, 1))
+    for name in names[:-1]:
+        shutil.copy(all_dir / name, feed / name)
+    got = rows_of_df(limits.stream_limit_alerts(spark, str(feed), cards, root, 1))
+    want = rows_of_df(stream_jobs.stream_limit_alerts(spark, odd, str(tmp_path / "whole")))
+    assert got == want and got and first != got
+
+
+def test_a_repeated_batch_changes_no_alert(spark, sf0001, tmp_path):
+    t = BillingTables(spark, sf0001)
+    watch = limits.LimitAlerts(spark, t.cards.withColumn("credit_limit", F.lit(500).cast("decimal(10,2)")), str(tmp_path))
+    halves = [t.card_txns.filter(f"txn_id % 2 = {k}") for k in range(2)]
+    for batch_id in (0, 1):
+        watch.apply(halves[batch_id], batch_id)
+    once = rows_of_df(limits.latest(watch.alerts.stored()))
+    watch.apply(halves[1], 1)
+    assert once and rows_of_df(limits.latest(watch.alerts.stored())) == once
