@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cyclebill.session import fresh_dir
 from cyclebill.sources.tables import BillingTables
 from cyclebill.streaming import jobs as SJ
-from cyclebill.streaming import limits
+from cyclebill.streaming import limits, suspicion
 
 
 def stream_admit_transactions(spark: SparkSession, data_dir: str,
@@ -36,3 +36,9 @@ def stream_limit_alerts(spark: SparkSession, data_dir: str, out_root: str | None
     """The transaction of each billing cycle that took its card over the credit limit."""
     root = out_root or fresh_dir(spark, "stream_limit_alerts")
     return limits.stream_limit_alerts(spark, data_dir, BillingTables(spark, data_dir).cards, root)
+
+
+def fraud_scoring(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Transactions unlike what their card did before, flagged as they arrive."""
+    root = out_root or fresh_dir(spark, "fraud_scoring")
+    return suspicion.flag_transactions(spark, data_dir, BillingTables(spark, data_dir).cards, root)

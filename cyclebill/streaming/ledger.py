@@ -73,6 +73,29 @@ class KeyedLedger:
         return stored.select(*self.schema.fieldNames())
 
 
+class MonthLedger(KeyedLedger):
+    """A ledger whose blocks are the months of ``date_column``.
+
+    A key must always come with the same date, as copies of a transaction do.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, date_column: str):
+        super().__init__(spark, path, key, schema)
+        self.date_column = date_column
+
+    def _block(self) -> F.Column:
+        day = F.col(self.date_column)
+        return (F.year(day) * 12 + F.month(day)).cast("long")
+
+    def until(self, batch_id: int, near: DataFrame, months_before: int = 0) -> DataFrame:
+        """Rows stored up to ``batch_id`` in the months of ``near`` and as many before each."""
+        stored = self.stored()
+        if stored is None:
+            return self.rows().withColumn("batch_id", F.lit(batch_id).cast("long"))
+        months = {r[0] - k for r in near.select(self._block().alias("b")).distinct().collect() for k in range(months_before + 1)}
+        return stored.filter(F.col("id_block").isin(sorted(months)) & (F.col("batch_id") <= batch_id)).drop("id_block")
+
+
 def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Replace the output of ``batch_id`` in a folder partitioned by batch."""
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))

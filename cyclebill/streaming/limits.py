@@ -15,7 +15,7 @@ from cyclebill.functions import calendar as cal
 from cyclebill.functions.money import MONEY
 from cyclebill.schema import BILLS, CARD_TXNS, CYCLE_KEY
 from cyclebill.streaming.jobs import read_table_stream, run_available
-from cyclebill.streaming.ledger import KeyedLedger
+from cyclebill.streaming.ledger import MonthLedger
 
 SPENDING = StructType([StructField("txn_id", LongType())] + [BILLS[c] for c in CYCLE_KEY]
                       + [StructField("amount", MONEY), StructField("credit_limit", MONEY)])
@@ -27,25 +27,6 @@ ALERTS = StructType([BILLS[c] for c in CYCLE_KEY]
 TXN_RANGE = 1 << 20
 
 
-class CycleLedger(KeyedLedger):
-    """A ledger whose blocks are the months in which billing cycles close.
-
-    Copies of a transaction carry its card and date, so they meet in one block.
-    """
-
-    def _block(self) -> F.Column:
-        end = F.col("billing_end_date")
-        return (F.year(end) * 12 + F.month(end)).cast("long")
-
-    def until(self, batch_id: int, cycles: DataFrame) -> DataFrame:
-        """Rows stored up to ``batch_id`` in the months of ``cycles``."""
-        stored = self.stored()
-        if stored is None:
-            return self.rows()
-        months = [r[0] for r in cycles.select(self._block().alias("b")).distinct().collect()]
-        return stored.filter(F.col("id_block").isin(months) & (F.col("batch_id") <= batch_id))
-
-
 def limit_crossings(spending: DataFrame) -> DataFrame:
     """The transaction of each cycle, in order of id, that takes its card over the limit.
 
@@ -70,8 +51,8 @@ class LimitAlerts:
 
     def __init__(self, spark: SparkSession, cards: DataFrame, root: str):
         self.terms = cards.filter("credit_limit is not null").select("card_id", "billing_day", "credit_limit")
-        self.spending = CycleLedger(spark, f"{root}/spending", "txn_id", SPENDING)
-        self.alerts = CycleLedger(spark, f"{root}/alerts", "txn_id", ALERTS)
+        self.spending = MonthLedger(spark, f"{root}/spending", "txn_id", SPENDING, "billing_end_date")
+        self.alerts = MonthLedger(spark, f"{root}/alerts", "txn_id", ALERTS, "billing_end_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         cycle = cal.clamped_cycle(F.col("txn_date"), F.col("billing_day"))
@@ -88,11 +69,14 @@ class LimitAlerts:
         self.alerts.write(limit_crossings(spending), batch_id)
         new.unpersist()
 
+    def current(self) -> DataFrame:
+        """The alert of each card and cycle after all batches so far."""
+        stored = self.alerts.stored()
+        return self.alerts.rows() if stored is None else latest(stored)
+
 
 def latest(alerts: DataFrame) -> DataFrame:
     """The last alert of each cycle: transactions that arrive late can move it."""
-    if "batch_id" not in alerts.columns:
-        return alerts
     last = F.max_by(F.struct("txn_id", "spent_amount", "credit_limit"), "batch_id").alias("_last")
     return alerts.groupBy(*CYCLE_KEY).agg(last).select(*CYCLE_KEY, "_last.*")
 
@@ -107,5 +91,4 @@ def stream_limit_alerts(spark: SparkSession, source_dir: str, cards: DataFrame,
     watch = LimitAlerts(spark, cards, root)
     run_available(read_table_stream(spark, source_dir, "card_txns", CARD_TXNS, files_per_trigger),
                   watch.apply, f"{root}/_checkpoints/limits")
-    stored = watch.alerts.stored()
-    return latest(watch.alerts.rows() if stored is None else stored)
+    return watch.current()

@@ -1,5 +1,7 @@
+import datetime as dt
 import os
 import shutil
+from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -7,9 +9,10 @@ from pyspark.sql import functions as F
 from compare import rows_of_df
 from cyclebill.operators.billing import cycle_transactions, card_totals
 from cyclebill.plans import quality_jobs, servicing_jobs, stream_jobs
+from cyclebill.schema import CARD_TXNS
 from cyclebill.sources.tables import BillingTables
 from cyclebill.streaming import jobs as SJ
-from cyclebill.streaming import limits
+from cyclebill.streaming import limits, suspicion
 
 
 def split_feed(src: str, table: str, dst: str, parts: int, repeat_rows: int = 50) -> list[str]:
@@ -104,6 +107,41 @@ def test_a_repeated_batch_changes_no_alert(spark, sf0001, tmp_path):
     halves = [t.card_txns.filter(f"txn_id % 2 = {k}") for k in range(2)]
     for batch_id in (0, 1):
         watch.apply(halves[batch_id], batch_id)
-    once = rows_of_df(limits.latest(watch.alerts.stored()))
+    once = rows_of_df(watch.current())
     watch.apply(halves[1], 1)
-    assert once and rows_of_df(limits.latest(watch.alerts.stored())) == once
+    assert once and rows_of_df(watch.current()) == once
+
+
+def transactions(spark, rows):
+    return spark.createDataFrame([(k, card, day, D(amount), "purchase", None, None) for k, card, day, amount in rows], CARD_TXNS)
+
+
+def test_transactions_unlike_the_card_are_flagged(spark, tmp_path):
+    # Made up for the test: card 1 pays about 20.00 every other day, card 2 is blocked and card 3 unknown.
+    cards = spark.createDataFrame([(1, " active"), (2, "BLOCKED")], "card_id long, card_status string")
+    start = dt.date(2025, 1, 1)
+    habit = [(k, 1, start + dt.timedelta(2 * k), f"{18 + k % 5}.00") for k in range(30)]
+    day = start + dt.timedelta(61)
+    new = [(100, 1, day, "21.00"), (101, 1, day, "900.00"), (102, 2, day, "5.00"), (103, 3, day, "5.00"), (104, 1, day, "-900.00")]
+    burst = [(200 + k, 1, day + dt.timedelta(1), "20.00") for k in range(6)]
+    watch = suspicion.SuspicionWatch(spark, cards, str(tmp_path))
+    for batch_id, rows in enumerate([habit[:15], habit[10:], new, new + burst[:3], burst]):
+        watch.apply(transactions(spark, rows), batch_id)
+    want = {101: ["unusual_amount"], 102: ["card_not_active"], 103: ["unknown_card"], 204: ["many_in_a_day"], 205: ["many_in_a_day"]}
+    assert {r.txn_id: r.reasons for r in watch.flagged.rows().collect()} == want
+    watch.apply(transactions(spark, burst), 4)
+    assert {r.txn_id: r.reasons for r in watch.flagged.rows().collect()} == want
+
+
+def test_flags_do_not_depend_on_batch_borders(spark, sf0001, tmp_path):
+    t = BillingTables(spark, sf0001)
+    # In order of date, as a feed without late rows would bring them.
+    txns = t.card_txns.dropDuplicates(["txn_id"]).filter("txn_date < '2025-07-01'")
+    found = []
+    for name, borders in (("one", ["2025-07-01"]), ("three", ["2025-02-11", "2025-05-03", "2025-07-01"])):
+        watch, since = suspicion.SuspicionWatch(spark, t.cards, str(tmp_path / name)), "2000-01-01"
+        for batch_id, until in enumerate(borders):
+            watch.apply(txns.filter(f"txn_date >= '{since}' and txn_date < '{until}'"), batch_id)
+            since = until
+        found.append(rows_of_df(watch.flagged.rows()))
+    assert found[0] and found[0] == found[1]
