@@ -32,9 +32,9 @@ from cyclebill.operators import outbox as O
 from cyclebill.operators import store as ST
 from cyclebill.operators.billing import as_date
 from cyclebill.plans.statement_jobs import render_bills, write_outbox
-from cyclebill.schema import (BILLS, CANDIDATES, CYCLE_KEY, DATED_BILL_LINES, DECISIONS,
+from cyclebill.schema import (BILL_COLUMNS, BILLS, CANDIDATES, CYCLE_KEY, DATED_BILL_LINES, DECISIONS,
                               MANIFEST, OUTBOX, REJECTS)
-from cyclebill.session import fresh_dir
+from cyclebill.session import fresh_dir, stored
 from cyclebill.sources import dated, snapshot
 from cyclebill.sources.statement_files import read_statement_files
 from cyclebill.sources.tables import BillingTables
@@ -103,18 +103,20 @@ def store_bills_for(spark: SparkSession, cards: DataFrame, txns: DataFrame, stor
     Returns the decisions of the run.
     """
     last = last or first
-    cands = candidates if candidates is not None else B.generate_bills(cards, txns, first, last)
-    decisions = ST.decide_bills(cands, store.closing(first, last), store.max_id())
+    if candidates is None:
+        # Deciding reads them twice: for the new bills and for all others.
+        candidates = stored(B.generate_bills(cards, txns, first, last), "candidates")
+    decisions = ST.decide_bills(candidates, store.closing(first, last), store.max_id())
     dec_path = f"{root}/bill_decisions"
     dec_df = decisions.withColumn(dated.DATE_COLUMN, F.col("bill_date"))
     days = B.date_range(first, last)
     dated.write_dates(dec_df, dec_path, days)
-    stored = (spark.read.schema(DECISIONS).parquet(dec_path)
-              .filter(F.col(dated.DATE_COLUMN).between(F.lit(first), F.lit(last))))
-    store.append(ST.new_bill_rows(stored))
-    rejects = stored.filter(F.col("outcome") == "rejected").drop("bill_id", "outcome")
+    decided = (spark.read.schema(DECISIONS).parquet(dec_path)
+               .filter(F.col(dated.DATE_COLUMN).between(F.lit(first), F.lit(last))))
+    store.append(ST.new_bill_rows(decided))
+    rejects = decided.filter(F.col("outcome") == "rejected").drop("bill_id", "outcome")
     dated.write_dates(rejects, f"{root}/bill_rejects", days)
-    return stored.drop(dated.DATE_COLUMN)
+    return decided.drop(dated.DATE_COLUMN)
 
 
 class BillingDay:
@@ -130,6 +132,7 @@ class BillingDay:
         self.store = BillStore(spark, base_bills if base_bills is not None else self.source.bills,
                                self.root)
         self.statement_root = f"{self.root}/statements/{self.run_date.isoformat()}"
+        self._cycle_txns: DataFrame | None = None
 
     # -- steps ---------------------------------------------------------------
     def due_cards(self) -> DataFrame:
@@ -143,6 +146,7 @@ class BillingDay:
         complete snapshot of the day is reused unless it is to be replaced."""
         if not replace and snapshot.is_complete(self.spark, self.snap_root, self.run_date):
             return
+        self._cycle_txns = None
         due = self.due_cards()
         keys = due.select("card_id", "customer_id")
         customers = self.source.customers.join(keys.select("customer_id").distinct(),
@@ -156,10 +160,19 @@ class BillingDay:
     def snap(self, entity: str) -> DataFrame:
         return snapshot.read_snapshot(self.spark, self.snap_root, entity, self.run_date)
 
+    def cycle_transactions(self) -> DataFrame:
+        """The transactions billed today, taken once from the cards' whole history
+        in the snapshot; both the bills and their lines follow from them."""
+        if self._cycle_txns is None:
+            self._cycle_txns = stored(B.cycle_transactions(self.snap("cards"), self.snap("transactions"), self.run_date),
+                                      "cycle_transactions")
+        return self._cycle_txns
+
     def bills(self) -> DataFrame:
         """Decide and store the day's bills from the snapshot."""
+        candidates = stored(B.bills_from_totals(B.card_totals(self.cycle_transactions())).select(*BILL_COLUMNS), "candidates")
         return store_bills_for(self.spark, self.snap("cards"), self.snap("transactions"),
-                               self.store, self.root, self.run_date)
+                               self.store, self.root, self.run_date, candidates=candidates)
 
     def decisions(self) -> DataFrame:
         return (self.spark.read.schema(DECISIONS).parquet(f"{self.root}/bill_decisions")
@@ -175,8 +188,7 @@ class BillingDay:
         have = existing.filter(F.col(dated.DATE_COLUMN) == F.lit(self.run_date)) \
             if existing is not None else None
         start = ST.max_id(existing, "bill_txn_id") if existing is not None else 0
-        cyc = B.cycle_transactions(self.snap("cards"), self.snap("transactions"), self.run_date)
-        new = ST.bill_lines(cyc, self.decisions(), have, start)
+        new = ST.bill_lines(self.cycle_transactions(), self.decisions(), have, start)
         new.write.mode("append").parquet(day)
 
     def day_bills(self) -> DataFrame:
