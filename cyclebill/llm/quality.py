@@ -23,12 +23,13 @@ LEAST_PRECISION = 0.9
 THRESHOLDS = 64
 
 #: What the rules compare: sizes, and shares that do not depend on the length.
+#: Spark may compute a share that occurs twice in the rules for every row, also for texts without words.
 MEASURES = {
     "n_words": "cast(n_words as double)",
-    "chars_per_word": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "repeated_lines_per_word": "n_dup_lines / n_words",
-    "repeated_words_share": "n_repeat_words / n_words",
+    "chars_per_word": "word_chars / greatest(n_words, 1)",
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "repeated_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
+    "repeated_words_share": "n_repeat_words / greatest(n_words, 1)",
 }
 
 
