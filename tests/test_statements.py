@@ -4,11 +4,13 @@ import json
 import os
 from decimal import Decimal
 
+import pyarrow as pa
 
 from cyclebill.operators import outbox as O
 from cyclebill.operators import statements as ST
 from cyclebill.plans import statement_jobs as SJ
 from cyclebill.schema import BILLS, CARD_TXNS, CARDS, CUSTOMERS
+from cyclebill.sources import statement_files
 from cyclebill.sources.statement_files import read_statement_files
 from pdf_reader import check_structure, page_texts
 
@@ -78,6 +80,34 @@ def test_payload_and_outbox(spark, tmp_path):
     assert box[3].recipient is None
 
 
+def test_files_are_read_by_name_without_listing_the_folder(spark, tmp_path):
+    bills, cards, customers, txns = _bills(spark, {1: 1, 2: 40, 3: 2})
+    out = SJ.render_bills(spark, bills, cards, customers, txns, str(tmp_path))
+    assert not any(f.endswith(".pdf") for f in out.inputFiles())
+    folder = tmp_path / "pdfs"
+    os.remove(folder / "bill_3_103.pdf")
+    (folder / "other.pdf").write_bytes(b"made up")
+    mailing = O.mailing_list(bills, cards, customers)
+    files = read_statement_files(spark, str(folder), mailing.unionByName(mailing))
+    got = {r.file_name: (r.length, bytes(r.content)) for r in files.collect()}
+    stored = {n: (folder / n).read_bytes() for n in ("bill_1_101.pdf", "bill_2_102.pdf")}
+    assert got == {n: (len(c), c) for n, c in stored.items()} and files.count() == 2
+    named = read_statement_files(spark, str(folder), mailing, content=False)
+    assert {(r.file_name, r.length) for r in named.collect()} == {(n, len(c)) for n, c in stored.items()}
+    assert [r.bill_id for r in O.missing_statements(mailing, named).collect()] == [3]
+
+
+def test_statements_larger_than_a_batch_are_read_whole(monkeypatch, tmp_path):
+    monkeypatch.setattr(statement_files, "HELD_BYTES", 10)
+    contents = {f"{k}.pdf": bytes([k]) * k for k in (3, 4, 25, 5, 6)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    names = pa.RecordBatch.from_arrays([pa.array([*contents, "missing.pdf"])], ["file_name"])
+    batches = [b.to_pylist() for b in statement_files._contents([names], str(tmp_path))]
+    assert [len(b) for b in batches] == [2, 1, 1, 1]
+    assert {r["file_name"]: r["content"] for b in batches for r in b} == contents
+
+
 def test_render_sf0001(spark, sf0001, tmp_path):
     out = SJ.render_statements(spark, sf0001, str(tmp_path))
     rows = out.collect()
