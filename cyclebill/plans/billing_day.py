@@ -205,7 +205,7 @@ class BillingDay:
 
     def outbox_rows(self) -> DataFrame:
         mailing = O.mailing_list(self.day_bills(), self.snap("cards"), self.snap("customers"))
-        return O.mail_outbox(mailing, read_statement_files(self.spark, self.pdf_folder))
+        return O.mail_outbox(mailing, read_statement_files(self.spark, self.pdf_folder, mailing))
 
     @property
     def pdf_folder(self) -> str:
@@ -219,7 +219,7 @@ class BillingDay:
         """Append e-mails for statements not in the outbox yet; list missing files."""
         write_outbox(self.spark, self.outbox_rows(), self.outbox_path)
         mailing = O.mailing_list(self.day_bills(), self.snap("cards"), self.snap("customers"))
-        O.missing_statements(mailing, read_statement_files(self.spark, self.pdf_folder)) \
+        O.missing_statements(mailing, read_statement_files(self.spark, self.pdf_folder, mailing, content=False)) \
             .write.mode("overwrite").parquet(
                 f"{self.root}/missing_statements/{dated.DATE_COLUMN}={self.run_date.isoformat()}")
 
