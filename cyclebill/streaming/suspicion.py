@@ -60,6 +60,24 @@ def suspicion_reasons(deviation: Column, nth: Column, usual: Column) -> Column:
         F.when((nth >= BUSY_DAY) & (nth > BUSY_FACTOR * usual), "many_in_a_day")))
 
 
+def judged(new: DataFrame, days: DataFrame, cards: DataFrame, batch_id: int) -> DataFrame:
+    """The transactions ``new`` of a micro-batch with their figures and the reasons against them.
+
+    ``days`` are the card days stored up to this batch.  Cards are met by their
+    days, not by their transactions: those of a busy card would all go to one task.
+    """
+    same_day = (days.filter(F.col("batch_id") < batch_id).groupBy("card_id", "txn_date").agg(F.sum("txns").alias("_earlier")))
+    mean = F.col("logs") / F.col("txns")
+    spread = F.sqrt(F.greatest(F.col("squares") / F.col("txns") - mean * mean, F.lit(LEAST_SPREAD ** 2)))
+    deviation = F.when(F.col("txns") >= LEAST_HISTORY, F.round((F.ln(F.col("amount").cast("double")) - mean) / spread, 3))
+    usual = F.when(F.col("active_days") > 0, F.col("txns") / F.col("active_days")).otherwise(1.0)
+    nth = F.coalesce("_earlier", F.lit(0)) + F.row_number().over(Window.partitionBy("card_id", "txn_date").orderBy("txn_id"))
+    histories = card_histories(days).join(cards, "card_id", "left")
+    return (new.join(histories, ["card_id", "txn_date"]).join(same_day, ["card_id", "txn_date"], "left")
+            .withColumns({"deviation": deviation, "nth_of_day": nth.cast("long"), "usual_per_day": usual})
+            .withColumn("reasons", suspicion_reasons(F.col("deviation"), F.col("nth_of_day"), F.col("usual_per_day"))))
+
+
 class SuspicionWatch:
     """Flagged transactions, fed by micro-batches.
 
@@ -83,17 +101,7 @@ class SuspicionWatch:
 
         touched = new.select("card_id").distinct()
         days = self.days.until(batch_id, new, months_before=HISTORY_DAYS // 28 + 1).join(touched, "card_id", "left_semi")
-        same_day = (days.filter(F.col("batch_id") < batch_id).groupBy("card_id", "txn_date").agg(F.sum("txns").alias("_earlier")))
-        mean = F.col("logs") / F.col("txns")
-        spread = F.sqrt(F.greatest(F.col("squares") / F.col("txns") - mean * mean, F.lit(LEAST_SPREAD ** 2)))
-        deviation = F.when(F.col("txns") >= LEAST_HISTORY, F.round((F.ln(F.col("amount").cast("double")) - mean) / spread, 3))
-        usual = F.when(F.col("active_days") > 0, F.col("txns") / F.col("active_days")).otherwise(1.0)
-        nth = F.coalesce("_earlier", F.lit(0)) + F.row_number().over(Window.partitionBy("card_id", "txn_date").orderBy("txn_id"))
-        judged = (new.join(card_histories(days), ["card_id", "txn_date"]).join(same_day, ["card_id", "txn_date"], "left")
-                  .join(self.cards, "card_id", "left")
-                  .withColumns({"deviation": deviation, "nth_of_day": nth.cast("long"), "usual_per_day": usual})
-                  .withColumn("reasons", suspicion_reasons(F.col("deviation"), F.col("nth_of_day"), F.col("usual_per_day"))))
-        self.flagged.write(judged.filter(F.size("reasons") > 0), batch_id)
+        self.flagged.write(judged(new, days, self.cards, batch_id).filter(F.size("reasons") > 0), batch_id)
         new.unpersist()
 
 

@@ -3,9 +3,11 @@
 import contextlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import rows_of_df
 from cyclebill.plans import billing_jobs, report_jobs, statement_jobs
+from cyclebill.streaming import suspicion
 
 
 @contextlib.contextmanager
@@ -58,3 +60,22 @@ def test_a_busy_card_is_split(spark, sf001, tmp_path, job):
 def test_silent_cards_join_one_row_per_card(spark, sf001):
     plan = report_jobs.silent_due_cards(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [card_id" in plan
+
+
+def test_transactions_of_a_busy_card_are_judged_in_many_tasks(spark):
+    new = spark.range(600).select("id", F.expr("if(id = 0, 8L, 7L)").alias("card_id"), F.expr("date_add(date'2025-01-01', int(id % 60))").alias("txn_date"),
+                                  F.lit(5).cast("decimal(10,2)").alias("amount")).withColumnRenamed("id", "txn_id")
+    cards = spark.createDataFrame([(7, "BLOCKED", True), (8, None, True)], "card_id long, card_status string, known boolean")
+    days = suspicion.card_days(new).withColumn("batch_id", F.lit(0).cast("long"))
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    with no_broadcast(spark):
+        before = spark.conf.get(merging)
+        spark.conf.set(merging, "false")
+        try:
+            rows = suspicion.judged(new, days, cards, 0).withColumn("task", F.spark_partition_id()).collect()
+        finally:
+            spark.conf.set(merging, before)
+    busy = [r for r in rows if r.card_id == 7]
+    assert len(rows) == 600 and len(busy) == 599
+    assert all(("card_not_active" in r.reasons) == (r.card_id == 7) for r in rows)
+    assert len({r.task for r in busy}) > 4
