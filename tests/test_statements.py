@@ -5,6 +5,7 @@ import os
 from decimal import Decimal
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cyclebill.operators import outbox as O
 from cyclebill.operators import statements as ST
@@ -155,3 +156,19 @@ def test_pages_read_the_transactions_once(spark, sf0001):
     """Numbering lines and counting pages read the stored lines, not the transactions again."""
     files = SJ.statement_pages(spark, sf0001).inputFiles()
     assert any("/statement_lines/" in f for f in files) and not any("card_txns" in f for f in files)
+
+
+def test_many_tasks_write_small_statements(spark, tmp_path):
+    """Statements hold little text, but writing their files is work for every core."""
+    bills, cards, customers, txns = _bills(spark, {b: 1 for b in range(1, 65)})
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    for name, limit in (("small", before), ("large", "-1")):  # large tables are not broadcast
+        spark.conf.set(threshold, limit)
+        try:
+            SJ.render_bills(spark, bills, cards, customers, txns, str(tmp_path / name))
+        finally:
+            spark.conf.set(threshold, before)
+        written = spark.read.parquet(str(tmp_path / name / "manifest"))
+        assert written.count() == 64
+        assert written.select(F.input_file_name()).distinct().count() > 4
