@@ -172,3 +172,10 @@ def test_many_tasks_write_small_statements(spark, tmp_path):
         written = spark.read.parquet(str(tmp_path / name / "manifest"))
         assert written.count() == 64
         assert written.select(F.input_file_name()).distinct().count() > 4
+
+
+def test_whole_tables_never_pass_through_the_driver(spark, sf0001):
+    for job in (SJ.statement_header, SJ.mailing_list, SJ.statement_lines):
+        df = job(spark, sf0001)
+        df.collect()
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
