@@ -14,7 +14,7 @@ import os
 import re
 import string
 from array import array
-from functools import cache
+from functools import cache, partial
 
 import ahocorasick
 import numpy as np
@@ -30,6 +30,8 @@ from cyclebill.llm.storage import stored
 BLANK = "▁"
 #: Texts longer than this are encoded in chunks of this many characters.
 CHUNK = 50_000
+#: Texts encoded at a time, and encoded parts of words that a worker remembers: together they bound its memory.
+ENCODED_ROWS, REMEMBERED_PARTS = 256, 500_000
 NEVER = -np.inf
 LETTER = "[A-Za-zÀ-ÿ]"
 
@@ -57,11 +59,11 @@ class PieceModel:
         self.neighbours = Remembered(self._fit)
         self.fitting = Remembered(self._fitting)
         self.codes = Remembered(lambda piece: array("i", self.spell(piece)).tobytes())
-        # Marks that no piece joins to a letter before them: words are cut there, which leaves fewer different parts.
+        # No piece holds a blank after another character, and some marks are joined to no letter before them: texts are
+        # cut there into independent parts, few of them different.
         marks = "".join(c for c in string.punctuation + "\n" if not any(re.search(LETTER + re.escape(c), p) for p in self.ids))
-        self.cuts = re.compile(f"(?<={LETTER})(?=[{re.escape(marks)}])" if marks else "(?!)")
-        self.parts = Remembered(lambda part: b"".join(map(self.codes.__getitem__, self.path(part))))
-        self.words = Remembered(lambda word: b"".join(map(self.parts.__getitem__, self.cuts.split(word))))
+        self.cuts = re.compile(f"(?<=[^{BLANK}])(?={BLANK})" + (f"|(?<={LETTER})(?=[{re.escape(marks)}])" if marks else ""))
+        self.parts = Remembered(lambda part: b"".join(map(self.codes.__getitem__, self.path(part))), REMEMBERED_PARTS)
 
     def _fit(self, pair: tuple[str, str]) -> bool:
         symbols = list(pair[0] + pair[1])
@@ -125,9 +127,8 @@ class PieceModel:
         return np.array([k for ids in reversed(found) for k in ids], np.int32)
 
     def encode(self, text: str | None) -> np.ndarray:
-        """Piece ids of a text.  No piece holds a blank after another character, so words are independent."""
-        words = re.findall(f"{BLANK}*[^{BLANK}]+|{BLANK}+", self.normalized(text or ""))
-        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
+        """Piece ids of a text."""
+        return np.frombuffer(b"".join(map(self.parts.__getitem__, self.cuts.split(self.normalized(text or "")))), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the blank that encoding puts in front."""
@@ -169,6 +170,17 @@ def piece_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
+def _encode_rows(batches, model_path: str):
+    """Encode whole texts, a few rows at a time: the ids take more memory than their texts."""
+    model = piece_model(model_path)
+    for batch in batches:
+        for start in range(0, batch.num_rows, ENCODED_ROWS):
+            rows = batch.slice(start, ENCODED_ROWS)
+            texts = rows.column(1).to_pylist()
+            ids = [model.encode(t) for t in texts]
+            yield encoded(rows.column(0), ids, [model.decode(i) == (t or "") for i, t in zip(ids, texts)])
+
+
 def encode_pieces(documents: DataFrame, model_path: str, chunk: int = CHUNK) -> DataFrame:
     """doc_id, piece_ids, and restored (whether decoding gives the text back) per document.
 
@@ -179,13 +191,6 @@ def encode_pieces(documents: DataFrame, model_path: str, chunk: int = CHUNK) ->
     text are chained to find the piece at every border, and each chunk is then
     followed back independently.
     """
-    def whole(batches):
-        model = piece_model(model_path)
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            ids = [model.encode(t) for t in texts]
-            yield encoded(batch.column(0), ids, [model.decode(i) == (t or "") for i, t in zip(ids, texts)])
-
     def cut(batches):
         model = piece_model(model_path)
         for batch in batches:
@@ -220,13 +225,14 @@ def encode_pieces(documents: DataFrame, model_path: str, chunk: int = CHUNK) ->
     def restored(batches):
         model = piece_model(model_path)
         for batch in batches:
-            ids = [np.array(i.as_py(), np.int32) for i in batch.column(1)]
-            yield encoded(batch.column(0), ids, [model.decode(i) == t for i, t in zip(ids, batch.column(2).to_pylist())])
+            for k in range(batch.num_rows):
+                ids = batch.column(1)[k].values.to_numpy(zero_copy_only=False)
+                yield encoded(batch.column(0).slice(k, 1), [ids], [model.decode(ids) == batch.column(2)[k].as_py()])
 
     schema = "doc_id long, piece_ids array<int>, restored boolean"
     texts = documents.select("doc_id", "text")
     giant = F.coalesce(F.char_length("text"), F.lit(0)) > chunk
-    short = texts.filter(~giant).mapInArrow(whole, schema)
+    short = texts.filter(~giant).mapInArrow(partial(_encode_rows, model_path=model_path), schema)
     numbered = stored(texts.filter(giant).withColumn("row", F.monotonically_increasing_id()), "giants")
     chunks = stored(numbered.mapInPandas(cut, "doc_id long, row long, chunk int, before int, size int, text string")
                     .repartition("row", "chunk"), "chunks")
