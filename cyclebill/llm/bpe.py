@@ -57,15 +57,16 @@ def merge_pairs(symbols: list[str | None], rank: Callable[[tuple[str, str]], flo
 
 
 class Remembered(dict):
-    """Results of a function by argument, forgotten when there are more than ``limit``."""
+    """Results of a function by argument, at most ``limit`` of them: those not used lately are forgotten first."""
 
     def __init__(self, function: Callable[[str], float], limit: int = REMEMBERED):
         super().__init__()
-        self.function, self.limit = function, limit
+        self.function, self.limit, self.older = function, limit, {}
 
     def __missing__(self, key: str) -> float:
-        value = self.function(key)
-        if len(self) >= self.limit:
+        value = self.older.pop(key) if key in self.older else self.function(key)
+        if len(self) >= self.limit // 2:
+            self.older = dict(self)
             self.clear()
         self[key] = value
         return value

@@ -30,8 +30,9 @@ from cyclebill.llm.storage import stored
 BLANK = "▁"
 #: Texts longer than this are encoded in chunks of this many characters.
 CHUNK = 50_000
-#: Texts encoded at a time, and encoded parts of words that a worker remembers: together they bound its memory.
-ENCODED_ROWS, REMEMBERED_PARTS = 256, 500_000
+#: Texts encoded at a time, and encoded parts of words and pairs of neighbours that a worker remembers: together they
+#: bound its memory, which it keeps while other steps run.
+ENCODED_ROWS, REMEMBERED_PARTS, REMEMBERED_PAIRS = 256, 300_000, 300_000
 NEVER = -np.inf
 LETTER = "[A-Za-zÀ-ÿ]"
 
@@ -56,19 +57,23 @@ class PieceModel:
             self.spelled[k] = piece.replace(BLANK, " ").encode()
         for b, k in enumerate(self.bytes):
             self.spelled[k] = bytes([b])
-        self.neighbours = Remembered(self._fit)
-        self.fitting = Remembered(self._fitting)
-        self.codes = Remembered(lambda piece: array("i", self.spell(piece)).tobytes())
+        # Both are asked with one string, the length of the piece before and then the text: a tuple of strings takes thrice
+        # the memory.
+        self.neighbours = Remembered(self._fit, REMEMBERED_PAIRS)
+        self.fitting = Remembered(self._fitting, REMEMBERED_PAIRS)
+        self.lengths: dict[tuple[int, ...], tuple[int, ...]] = {}  # one object for equal answers, of which there are few
+        self.codes = Remembered(lambda piece: array("i", self.spell(piece)).tobytes(), REMEMBERED_PARTS)
         # No piece holds a blank after another character, and some marks are joined to no letter before them: texts are
         # cut there into independent parts, few of them different.
         marks = "".join(c for c in string.punctuation + "\n" if not any(re.search(LETTER + re.escape(c), p) for p in self.ids))
         self.cuts = re.compile(f"(?<=[^{BLANK}])(?={BLANK})" + (f"|(?<={LETTER})(?=[{re.escape(marks)}])" if marks else ""))
         self.parts = Remembered(lambda part: b"".join(map(self.codes.__getitem__, self.path(part))), REMEMBERED_PARTS)
 
-    def _fit(self, pair: tuple[str, str]) -> bool:
-        symbols = list(pair[0] + pair[1])
+    def _fit(self, pair: str) -> bool:
+        """Whether two neighbouring pieces are the encoding of their text."""
+        border, symbols = ord(pair[0]) + 1, list(pair[1:])
         merge_pairs(symbols, lambda p: self.ranks.get(p[0] + p[1]))
-        return [s for s in symbols if s is not None] == list(pair)
+        return [s for s in symbols if s is not None] == [pair[1:border], pair[border:]]
 
     def normalized(self, text: str) -> str:
         return self.library.normalize(text)
@@ -84,16 +89,18 @@ class PieceModel:
             before = text[last[start]:start]
             for end in range(start + 1, min(start + self.longest, len(text)) + 1):
                 piece = text[start:end]
-                if end not in last and (piece in ids or end == start + 1) and (not before or neighbours[before, piece]):
+                if end not in last and (piece in ids or end == start + 1) and (not before or neighbours[chr(len(before)) + before + piece]):
                     last[end] = start
                 if piece not in beginnings:
                     break
         return last
 
-    def _fitting(self, place: tuple[str, str]) -> list[int]:
-        before, ahead = place
-        return [n for n in range(1, len(ahead) + 1) if (n == 1 or ahead[:n] in self.ids)
-                and (not before or self.neighbours[before, ahead[:n]])]
+    def _fitting(self, place: str) -> tuple[int, ...]:
+        """Lengths of the pieces that can follow the piece before, longest first."""
+        border = ord(place[0]) + 1
+        fitting = tuple(n for n in range(len(place) - border, 0, -1) if (n == 1 or place[border:border + n] in self.ids)
+                        and (border == 1 or self.neighbours[place[:border + n]]))
+        return self.lengths.setdefault(fitting, fitting)
 
     def path(self, text: str) -> list[str]:
         """The one path of pieces through a whole text, trying the longest next piece first.
@@ -103,7 +110,7 @@ class PieceModel:
         fitting, ahead, longest = self.fitting, self.prefixes.longest_prefix, self.longest
         at, before, pieces, untried, entered = 0, "", [], [], set()
         while at < len(text):
-            untried.append(iter(reversed(fitting[before, text[at:at + (ahead(text[at:at + longest]) or 1)]])))
+            untried.append(iter(fitting[chr(len(before)) + before + text[at:at + (ahead(text[at:at + longest]) or 1)]]))
             while (n := next(untried[-1], None)) is None or at + n in entered:
                 if n is None:
                     untried.pop()
