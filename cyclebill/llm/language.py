@@ -24,7 +24,7 @@ LEAST_RATIO = 0.5
 #: Hash functions, and filter slots per stored n-gram.
 HASHES, SLOTS_PER_GRAM = 3, 8
 #: Characters looked up at a time, and n-grams counted at a time.
-BLOCK, COUNTED = 1 << 20, 1 << 21
+BLOCK, COUNTED = 1 << 20, 1 << 20
 
 _letters = None
 

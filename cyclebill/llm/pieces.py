@@ -32,7 +32,7 @@ BLANK = "▁"
 CHUNK = 50_000
 #: Texts encoded at a time, and encoded parts of words and pairs of neighbours that a worker remembers: together they
 #: bound its memory, which it keeps while other steps run.
-ENCODED_ROWS, REMEMBERED_PARTS, REMEMBERED_PAIRS = 256, 300_000, 300_000
+ENCODED_ROWS, REMEMBERED_PARTS, REMEMBERED_PAIRS = 256, 500_000, 500_000
 NEVER = -np.inf
 LETTER = "[A-Za-zÀ-ÿ]"
 
@@ -108,9 +108,9 @@ class PieceModel:
         Only one path leads to any place, so no place is entered twice.
         """
         fitting, ahead, longest = self.fitting, self.prefixes.longest_prefix, self.longest
-        at, before, pieces, untried, entered = 0, "", [], [], set()
+        at, n, before, pieces, untried, entered = 0, 0, "", [], [], set()
         while at < len(text):
-            untried.append(iter(fitting[chr(len(before)) + before + text[at:at + (ahead(text[at:at + longest]) or 1)]]))
+            untried.append(iter(fitting[chr(n) + before + text[at:at + (ahead(text[at:at + longest]) or 1)]]))
             while (n := next(untried[-1], None)) is None or at + n in entered:
                 if n is None:
                     untried.pop()
